@@ -8,11 +8,21 @@ These functions only wire inputs to operators; the operators do the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import datetime as dt
+
+from ridelake.operators import analytics as AN
 from ridelake.operators import dimensions as dims
+from ridelake.operators import drivers as DR
 from ridelake.operators import facts
+from ridelake.operators import quality as QU
+from ridelake.operators import regions as RG
+from ridelake.operators import reports as RP
 from ridelake.operators import silver as silver_ops
 from ridelake.session import read_table, use_utc
+from ridelake.sources import landing as LA
+from ridelake.sources import topic as TP
 
 
 def bronze(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +85,197 @@ def fact_user_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_surge_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.fact_surge_events(silver(spark, base_dir))
+
+
+
+
+def report_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_revenue_trend(silver(spark, base_dir), "day")
+
+
+def report_revenue_trend_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_revenue_trend(silver(spark, base_dir), "week")
+
+
+def report_revenue_trend_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_revenue_trend(silver(spark, base_dir), "month")
+
+
+def report_region_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_region_demand(silver(spark, base_dir))
+
+
+def report_driver_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_driver_performance(facts.driver_day_region_sums(silver(spark, base_dir)))
+
+
+def report_surge_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.report_surge_intensity(silver(spark, base_dir))
+
+
+def revenue_by_payment_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.revenue_by_payment_type(silver(spark, base_dir))
+
+
+def revenue_by_vehicle_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.revenue_by_vehicle_type(silver(spark, base_dir))
+
+
+def hourly_demand_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.hourly_demand_heatmap(silver(spark, base_dir))
+
+
+def daily_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.daily_active_riders(silver(spark, base_dir))
+
+
+def trip_stage_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.trip_stage_funnel_daily(silver(spark, base_dir))
+
+
+def user_first_last_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.user_first_last_seen(silver(spark, base_dir))
+
+
+def top_drivers_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.top_drivers_by_region(silver(spark, base_dir))
+
+
+def top_riders_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RP.top_riders_by_spend(silver(spark, base_dir))
+
+
+def fare_percentiles_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.fare_percentiles_by_region(silver(spark, base_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.approx_fare_quantiles(silver(spark, base_dir))
+
+
+def approx_distinct_riders_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.approx_distinct_riders_daily(silver(spark, base_dir))
+
+
+def heavy_hitter_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.heavy_hitter_drivers(silver(spark, base_dir))
+
+
+def fare_rate_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.fare_rate_regression(silver(spark, base_dir))
+
+
+def fare_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.fare_rule_violations(silver(spark, base_dir))
+
+
+def trip_distance_vs_straight_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.trip_distance_vs_straight_line(silver(spark, base_dir))
+
+
+def pickup_grid_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.pickup_grid_demand(silver(spark, base_dir))
+
+
+def origin_destination_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.origin_destination_matrix(silver(spark, base_dir))
+
+
+def driver_rolling_7day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.driver_rolling_7day_revenue(silver(spark, base_dir))
+
+
+def region_cumulative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.region_cumulative_revenue(silver(spark, base_dir))
+
+
+def user_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.user_weekly_retention(silver(spark, base_dir))
+
+
+def surge_demand_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.surge_demand_correlation(silver(spark, base_dir))
+
+
+def trip_surge_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.trip_surge_asof(silver(spark, base_dir))
+
+
+def driver_last_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DR.driver_last_location(silver(spark, base_dir))
+
+
+def driver_status_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DR.driver_status_share(silver(spark, base_dir))
+
+
+def driver_online_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DR.driver_online_sessions(silver(spark, base_dir))
+
+
+def driver_vehicle_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DR.driver_vehicle_conflicts(silver(spark, base_dir), read_table(spark, base_dir, "driver_roster"))
+
+
+def driver_rating_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    decoded = TP.decode_driver_ratings(read_table(spark, base_dir, "topic_messages"))
+    return DR.driver_rating_recovery(decoded, read_table(spark, base_dir, "driver_roster"))
+
+
+def duplicate_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QU.duplicate_event_report(bronze(spark, base_dir))
+
+
+def conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QU.conflicting_duplicates(bronze(spark, base_dir))
+
+
+def timestamp_format_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QU.timestamp_format_profile(bronze(spark, base_dir))
+
+
+def unknown_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QU.unknown_event_types(bronze(spark, base_dir))
+
+
+def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Freshness as of ``as_of`` (default: the end of the last UTC day holding silver events)."""
+    s = silver(spark, base_dir)
+    if as_of is None:
+        last = s.agg(F.max("event_ts").alias("m")).first()["m"]
+        as_of = dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time()) if last else dt.datetime(1970, 1, 1)
+    return QU.freshness_check(spark, s, as_of)
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return QU.late_arrival_report(TP.events_decode(read_table(spark, base_dir, "topic_messages")))
+
+
+def schema_drift_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return QU.schema_drift_keys(read_table(spark, base_dir, "topic_messages"))
+
+
+def region_name_conform(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RG.region_name_conform(silver(spark, base_dir))
+
+
+def report_region_demand_conformed(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = silver(spark, base_dir)
+    return RG.report_region_demand_conformed(s, RG.region_name_conform(s))
+
+
+def events_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TP.events_encode(bronze(spark, base_dir))
+
+
+def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return LA.landing_file_inventory(read_table(spark, base_dir, "landing_lines"))
+
+
+def landing_malformed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return LA.landing_malformed_quarantine(read_table(spark, base_dir, "landing_lines"))
