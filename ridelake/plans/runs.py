@@ -279,3 +279,110 @@ def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_malformed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return LA.landing_malformed_quarantine(read_table(spark, base_dir, "landing_lines"))
+
+
+# ------------------------------------------------------------------------
+# Jobs that write: each run uses a fresh folder under the checkpoint root.
+
+def _scratch(spark: SparkSession, label: str) -> str:
+    from ridelake.session import scratch_dir
+    return scratch_dir(spark, label)
+
+
+def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.session import table_path
+    from ridelake.streaming.common import stream_glob
+    use_utc(spark)
+    return TP.message_table_stream(spark, stream_glob(table_path(base_dir, "topic_messages")))
+
+
+def events_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode the recorded topic as a stream into a checkpointed Parquet sink and read it back."""
+    from ridelake.streaming.common import run_available
+    work = _scratch(spark, "events_decode")
+    q = (TP.events_decode(_topic_stream(spark, base_dir)).writeStream.format("parquet")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+         .start(f"{work}/decoded"))
+    run_available(q)
+    return spark.read.parquet(f"{work}/decoded")
+
+
+def land_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the accepted topic messages by arrival hour and read the landed lines back."""
+    from ridelake.streaming.jobs import topic_to_landing as job
+    work = _scratch(spark, "land_partitioned")
+    job(_topic_stream(spark, base_dir), f"{work}/landing", f"{work}/checkpoint")
+    return LA.read_landed(spark, f"{work}/landing")
+
+
+def topic_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return land_partitioned(spark, base_dir)
+
+
+def topic_to_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic straight into a bronze table and read the table back."""
+    from ridelake.sources.bronze import read_bronze
+    from ridelake.streaming.jobs import topic_to_bronze
+    work = _scratch(spark, "topic_to_bronze")
+    topic_to_bronze(_topic_stream(spark, base_dir), f"{work}/bronze", f"{work}/checkpoint")
+    return read_bronze(spark, f"{work}/bronze")
+
+
+def bronze_conform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conform the accepted lines of the landing zone's .json objects to bronze columns."""
+    use_utc(spark)
+    lines = read_table(spark, base_dir, "landing_lines").where(F.col("object_key").endswith(".json"))
+    return LA.bronze_conform(LA.accept_lines(lines))
+
+
+def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.plans.gold import gold_refresh as job
+    return job(spark, bronze(spark, base_dir), _scratch(spark, "gold"))
+
+
+def gold_refresh_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.plans.gold import gold_refresh as job
+    return job(spark, bronze(spark, base_dir), _scratch(spark, "gold_dedup"), dedup=True)
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality checks of bronze and of the gold tables built from it."""
+    from ridelake.plans.gold import BUILDERS
+    b = bronze(spark, base_dir)
+    s = silver_ops.silver_events(b).checkpoint(eager=True)
+    gold = {name: build(s) for name, build in BUILDERS.items()}
+    return QU.quality_report(b, gold)
+
+
+def silver_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write silver partitioned by day, rerun a one-week range, and read the table back."""
+    from ridelake.plans.gold import silver_partitioned_write as job
+    path = _scratch(spark, "silver_by_day")
+    s = silver(spark, base_dir)
+    job(s, path)
+    first = s.agg(F.min("event_ts").alias("m")).first()["m"]
+    if first is not None:
+        start = first.date()
+        job(s, path, str(start), str(start + dt.timedelta(days=6)))
+    return spark.read.parquet(path)
+
+
+def surge_sliding_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch form of the sliding-window surge level (every window, nothing dropped)."""
+    from ridelake.streaming.jobs import surge_sliding
+    return surge_sliding(silver(spark, base_dir), watermark=None)
+
+
+def trip_minutes_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.operators.models import trip_minutes_model as model
+    return model(silver(spark, base_dir))
+
+
+def surge_forecast_next_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.operators.models import surge_forecast_next_hour as model
+    return model(silver(spark, base_dir))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ridelake.operators.models import pickup_hotspot_clusters as model
+    return model(silver(spark, base_dir))

@@ -108,3 +108,18 @@ def event_type_hourly_counts(bronze_stream: DataFrame, path: str, checkpoint: st
     return run_available(counts.writeStream.outputMode("complete").foreachBatch(write)
                          .option("checkpointLocation", checkpoint)
                          .trigger(availableNow=True).start())
+
+
+def topic_to_gold(spark, messages: DataFrame, store: str, checkpoint: str):
+    """Decode, conform and merge every micro-batch of the topic into the stored gold facts."""
+    from ridelake.plans.incremental import merge_batch
+
+    accepted = events_decode(messages).select(F.col("message").alias("payload"))
+    rows = bronze_rows(bronze_conform(accepted, keep=()))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, store, batch_id)
+
+    return run_available(rows.writeStream.foreachBatch(apply)
+                         .option("checkpointLocation", checkpoint)
+                         .trigger(availableNow=True).start())
