@@ -293,3 +293,79 @@ def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60) -> DataFrame:
                          F.lit(None).cast("double").alias("surge_multiplier"),
                          F.lit(None).cast("timestamp").alias("surge_ts")))
     return matched.unionByName(no_region)
+
+
+# Reference SQL (DuckDB dialect); each expects a view named silver.
+_DONE = "(SELECT * FROM silver WHERE event_type = 'trip_completed')"
+
+FARE_PERCENTILES_BY_REGION_SQL = f"""
+WITH f AS (SELECT region, fare_amount,
+                  row_number() OVER (PARTITION BY region ORDER BY fare_amount) AS rk,
+                  count(*) OVER (PARTITION BY region) AS n
+           FROM {_DONE} WHERE fare_amount IS NOT NULL)
+SELECT region, max(n) AS fares,
+       min(fare_amount) FILTER (WHERE rk = (n * 50 + 99) // 100) AS p50,
+       min(fare_amount) FILTER (WHERE rk = (n * 90 + 99) // 100) AS p90,
+       min(fare_amount) FILTER (WHERE rk = (n * 99 + 99) // 100) AS p99
+FROM f GROUP BY region
+"""
+HEAVY_HITTER_DRIVERS_SQL = """
+SELECT driver_id, count(*) AS est_rows,
+       count(*) / (SELECT count(*) FROM silver WHERE driver_id IS NOT NULL) AS est_share
+FROM silver WHERE driver_id IS NOT NULL GROUP BY driver_id
+HAVING count(*) >= 0.05 * (SELECT count(*) FROM silver WHERE driver_id IS NOT NULL)
+"""
+FARE_RATE_REGRESSION_SQL = f"""
+SELECT vehicle_type, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(trip_distance) > 0 THEN regr_intercept(fare_amount, trip_distance) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(trip_distance) > 0 THEN regr_slope(fare_amount, trip_distance) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(trip_distance) > 0 AND var_pop(fare_amount) > 0
+            THEN regr_r2(fare_amount, trip_distance) END AS r2
+FROM {_DONE} WHERE fare_amount IS NOT NULL AND trip_distance IS NOT NULL AND vehicle_type IS NOT NULL
+GROUP BY vehicle_type
+"""
+FARE_RULE_VIOLATIONS_SQL = f"""
+SELECT * FROM (
+  SELECT event_id, event_ts, driver_id, trip_distance, trip_minutes, fare_amount,
+    list_filter([
+      CASE WHEN trip_distance IS NULL OR trip_minutes IS NULL OR fare_amount IS NULL THEN 'missing_measure' END,
+      CASE WHEN trip_distance < 1 - 0.005 OR trip_distance > 15 + 0.005 THEN 'distance_out_of_range' END,
+      CASE WHEN trip_minutes < 5 - 0.005 OR trip_minutes > 35 + 0.005 THEN 'minutes_out_of_range' END,
+      CASE WHEN fare_amount IS NOT NULL AND trip_distance IS NOT NULL AND
+                (fare_amount < 3 + 1.2 * trip_distance - 0.005 OR fare_amount > 3 + 2.0 * trip_distance + 0.005)
+           THEN 'fare_out_of_range' END], lambda x: x IS NOT NULL) AS violations
+  FROM {_DONE})
+WHERE len(violations) > 0
+"""
+PICKUP_GRID_DEMAND_SQL = """
+SELECT CAST(event_ts AS DATE) AS day,
+       CAST(floor(CAST(round(pickup_lat * 1000000) AS BIGINT) / 10000) AS BIGINT) AS lat_cell,
+       CAST(floor(CAST(round(pickup_lng * 1000000) AS BIGINT) / 10000) AS BIGINT) AS lng_cell,
+       count(*) AS requests, count(DISTINCT user_id) AS riders
+FROM silver WHERE event_type = 'trip_requested' AND pickup_lat IS NOT NULL AND pickup_lng IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+ORIGIN_DESTINATION_MATRIX_SQL = f"""
+SELECT CAST(floor(CAST(round(pickup_lat * 1000000) AS BIGINT) / 10000) AS BIGINT) AS origin_lat_cell,
+       CAST(floor(CAST(round(pickup_lng * 1000000) AS BIGINT) / 10000) AS BIGINT) AS origin_lng_cell,
+       CAST(floor(CAST(round(dropoff_lat * 1000000) AS BIGINT) / 10000) AS BIGINT) AS dest_lat_cell,
+       CAST(floor(CAST(round(dropoff_lng * 1000000) AS BIGINT) / 10000) AS BIGINT) AS dest_lng_cell,
+       count(*) AS trips, avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare
+FROM {_DONE} WHERE pickup_lat IS NOT NULL AND pickup_lng IS NOT NULL
+  AND dropoff_lat IS NOT NULL AND dropoff_lng IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+DRIVER_ROLLING_7DAY_REVENUE_SQL = f"""
+WITH d AS (SELECT driver_id, CAST(event_ts AS DATE) AS day, count(*) AS trips, sum(fare_amount) AS revenue
+           FROM {_DONE} WHERE driver_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.driver_id, a.day, CAST(sum(b.trips) AS BIGINT) AS trips_7d, sum(b.revenue) AS revenue_7d
+FROM d a JOIN d b ON a.driver_id = b.driver_id AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day
+GROUP BY 1, 2
+"""
+REGION_CUMULATIVE_REVENUE_SQL = f"""
+WITH d AS (SELECT region, CAST(event_ts AS DATE) AS day, coalesce(sum(fare_amount), 0.0) AS day_revenue
+           FROM {_DONE} GROUP BY 1, 2)
+SELECT region, day, day_revenue,
+       sum(day_revenue) OVER (PARTITION BY region ORDER BY day ROWS UNBOUNDED PRECEDING) AS cumulative_revenue
+FROM d
+"""

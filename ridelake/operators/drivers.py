@@ -111,3 +111,45 @@ def driver_rating_recovery(decoded: DataFrame, roster: DataFrame) -> DataFrame:
             .select("driver_id", "ratings_seen",
                     F.col("_last.driver_rating").alias("message_rating"), "roster_rating",
                     (F.col("_last.driver_rating") == F.col("roster_rating")).alias("matches")))
+
+
+# Reference SQL (DuckDB dialect); each expects a view named silver (and driver_roster where used).
+_LOC = "(SELECT * FROM silver WHERE event_type = 'driver_location_update' AND driver_id IS NOT NULL)"
+
+DRIVER_LAST_LOCATION_SQL = f"""
+SELECT driver_id, event_ts AS last_ts, lat, lng, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY event_ts DESC, lat ASC NULLS FIRST,
+                               lng ASC NULLS FIRST, status ASC NULLS FIRST) AS rn
+  FROM {_LOC}) WHERE rn = 1
+"""
+DRIVER_STATUS_SHARE_SQL = f"""
+SELECT driver_id, CAST(event_ts AS DATE) AS day, count(*) AS pings,
+       count(*) FILTER (WHERE lower(trim(status)) = 'online') AS online,
+       count(*) FILTER (WHERE lower(trim(status)) = 'offline') AS offline,
+       count(*) FILTER (WHERE lower(trim(status)) = 'on_trip') AS on_trip,
+       count(*) - count(*) FILTER (WHERE lower(trim(status)) IN ('online', 'offline', 'on_trip')) AS other,
+       count(*) FILTER (WHERE lower(trim(status)) = 'on_trip') / count(*) AS on_trip_share
+FROM {_LOC} GROUP BY 1, 2
+"""
+DRIVER_ONLINE_SESSIONS_SQL = f"""
+WITH g AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY driver_id ORDER BY event_ts) IS NULL
+                   OR event_ts >= lag(event_ts) OVER (PARTITION BY driver_id ORDER BY event_ts) + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM {_LOC}),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY driver_id ORDER BY event_ts
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT driver_id, min(event_ts) AS session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS pings, count(*) FILTER (WHERE lower(trim(status)) = 'on_trip') AS on_trip_pings
+FROM s GROUP BY driver_id, sid
+"""
+DRIVER_VEHICLE_CONFLICTS_SQL = """
+WITH t AS (SELECT driver_id, vehicle_type, count(*) AS n FROM silver
+           WHERE driver_id IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT t.driver_id, list_sort(list(t.vehicle_type)) AS vehicle_types, r.vehicle_type AS roster_vehicle_type,
+             CAST(coalesce(sum(t.n) FILTER (WHERE r.vehicle_type IS NOT NULL AND t.vehicle_type <> r.vehicle_type), 0) AS BIGINT)
+               AS rows_off_roster
+      FROM t LEFT JOIN driver_roster r ON r.driver_id = t.driver_id GROUP BY t.driver_id, r.vehicle_type)
+SELECT * FROM d WHERE len(vehicle_types) > 1
+   OR (roster_vehicle_type IS NOT NULL AND vehicle_types[1] <> roster_vehicle_type)
+"""

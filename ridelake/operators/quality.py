@@ -210,3 +210,34 @@ def schema_drift_keys(messages: DataFrame, text_col: str = "message") -> DataFra
             .select(F.col("e.key").alias("key_name"), J.json_kind(F.col("e.value")).alias("json_type"))
             .groupBy("key_name", "json_type").agg(F.count(F.lit(1)).alias("messages"))
             .withColumn("known", F.col("key_name").isin(*WIRE_FIELDS)))
+
+
+# Reference SQL (DuckDB dialect) over a view named bronze_events (and silver where used).
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS versions FROM (
+  SELECT event_id, count(*) AS n FROM bronze_events WHERE event_id IS NOT NULL GROUP BY ALL_COLUMNS)
+GROUP BY event_id HAVING sum(n) >= 2
+""".replace("GROUP BY ALL_COLUMNS", "GROUP BY " + ", ".join(BRONZE_NAMES))
+CONFLICTING_DUPLICATES_SQL = """
+WITH u AS (
+  SELECT event_id, column_name, v FROM (
+    SELECT event_id, """ + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" for c in BRONZE_NAMES if c != "event_id") + """
+    FROM bronze_events WHERE event_id IS NOT NULL)
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (""" + ", ".join(c for c in BRONZE_NAMES if c != "event_id") + """)))
+SELECT event_id, column_name,
+       CAST(count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values
+FROM u GROUP BY 1, 2
+HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 1
+"""
+FRESHNESS_CHECK_SQL = """
+WITH a AS (SELECT CAST(CAST(max(event_ts) AS DATE) + 1 AS TIMESTAMP) AS as_of FROM silver),
+t AS (SELECT unnest(['trip_requested', 'driver_assigned', 'trip_started', 'trip_completed',
+                     'surge_pricing', 'driver_location_update']) AS event_type)
+SELECT t.event_type, max(s.event_ts) AS last_event_ts,
+       count(s.event_ts) FILTER (WHERE s.event_ts > a.as_of - INTERVAL 1 HOUR) AS recent_events,
+       (epoch_us(a.as_of) - epoch_us(max(s.event_ts))) / 1e6 AS lag_seconds
+FROM t CROSS JOIN a
+LEFT JOIN silver s ON s.event_type = t.event_type AND s.event_ts <= a.as_of
+GROUP BY t.event_type, a.as_of
+"""

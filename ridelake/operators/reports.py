@@ -198,3 +198,84 @@ def top_riders_by_spend(silver: DataFrame, k: int = 100) -> DataFrame:
              .groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare")))
     return spend.orderBy(F.col("total_fare").desc_nulls_last(), "user_id").limit(k)
+
+
+# Reference SQL (DuckDB dialect); each expects a view named silver.
+_DONE = "(SELECT * FROM silver WHERE event_type = 'trip_completed')"
+
+REPORT_REVENUE_TREND_DAY_SQL = f"""
+SELECT CAST(event_ts AS DATE) AS period, count(*) AS trips, sum(fare_amount) AS revenue,
+       avg(fare_amount) AS avg_fare, sum(trip_distance) AS total_distance
+FROM {_DONE} GROUP BY 1
+"""
+REPORT_REVENUE_TREND_WEEK_SQL = REPORT_REVENUE_TREND_DAY_SQL.replace(
+    "CAST(event_ts AS DATE) AS period", "CAST(date_trunc('week', CAST(event_ts AS DATE)) AS DATE) AS period")
+REPORT_REVENUE_TREND_MONTH_SQL = REPORT_REVENUE_TREND_DAY_SQL.replace(
+    "CAST(event_ts AS DATE) AS period", "CAST(date_trunc('month', CAST(event_ts AS DATE)) AS DATE) AS period")
+REPORT_REGION_DEMAND_SQL = f"""
+SELECT region, count(*) AS trips, count(DISTINCT user_id) AS riders, sum(fare_amount) AS revenue
+FROM {_DONE} GROUP BY region
+"""
+REPORT_DRIVER_PERFORMANCE_SQL = f"""
+SELECT driver_id, count(*) AS trips, count(DISTINCT CAST(event_ts AS DATE)) AS active_days,
+       sum(fare_amount) AS revenue, sum(fare_amount) / count(*) AS avg_fare,
+       CASE WHEN sum(trip_minutes) <> 0 THEN sum(fare_amount) / sum(trip_minutes) END AS revenue_per_minute
+FROM {_DONE} WHERE driver_id IS NOT NULL GROUP BY driver_id
+"""
+REPORT_SURGE_INTENSITY_SQL = """
+SELECT region, CAST(hour(event_ts) AS INTEGER) AS hour_of_day, count(*) AS surge_events,
+       max(surge_multiplier) AS max_surge, avg(surge_multiplier) AS avg_surge
+FROM silver WHERE event_type = 'surge_pricing' GROUP BY 1, 2
+"""
+REVENUE_BY_PAYMENT_TYPE_SQL = f"""
+SELECT payment_type, count(*) AS trips, sum(fare_amount) AS revenue,
+       CASE WHEN (SELECT sum(fare_amount) FROM {_DONE}) <> 0
+            THEN sum(fare_amount) / (SELECT sum(fare_amount) FROM {_DONE}) END AS revenue_share
+FROM {_DONE} GROUP BY payment_type
+"""
+REVENUE_BY_VEHICLE_TYPE_SQL = f"""
+SELECT region, vehicle_type, count(*) AS trips, sum(fare_amount) AS revenue,
+       avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+FROM {_DONE} GROUP BY region, vehicle_type
+"""
+HOURLY_DEMAND_HEATMAP_SQL = f"""
+SELECT region, CAST(dayofweek(event_ts) AS INTEGER) AS weekday, CAST(hour(event_ts) AS INTEGER) AS hour_of_day,
+       count(*) AS trips, sum(fare_amount) AS revenue
+FROM {_DONE} GROUP BY 1, 2, 3
+"""
+DAILY_ACTIVE_RIDERS_SQL = """
+SELECT CAST(event_ts AS DATE) AS day, count(DISTINCT user_id) AS riders,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'trip_requested') AS requesting_riders,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'trip_completed') AS completing_riders
+FROM silver WHERE user_id IS NOT NULL GROUP BY 1
+"""
+TRIP_STAGE_FUNNEL_DAILY_SQL = """
+SELECT CAST(event_ts AS DATE) AS day,
+       count(*) FILTER (WHERE event_type = 'trip_requested') AS requested,
+       count(*) FILTER (WHERE event_type = 'driver_assigned') AS assigned,
+       count(*) FILTER (WHERE event_type = 'trip_started') AS started,
+       count(*) FILTER (WHERE event_type = 'trip_completed') AS completed,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'trip_requested') > 0 THEN
+         count(*) FILTER (WHERE event_type = 'trip_completed') / count(*) FILTER (WHERE event_type = 'trip_requested') END
+         AS completion_ratio
+FROM silver GROUP BY 1
+"""
+USER_FIRST_LAST_SEEN_SQL = """
+SELECT user_id, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+       count(DISTINCT CAST(event_ts AS DATE)) AS active_days,
+       count(*) FILTER (WHERE event_type = 'trip_completed') AS completed_trips,
+       sum(fare_amount) FILTER (WHERE event_type = 'trip_completed') AS lifetime_fare
+FROM silver WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+TOP_DRIVERS_BY_REGION_SQL = f"""
+SELECT region, rank, driver_id, trips, revenue FROM (
+  SELECT region, driver_id, count(*) AS trips, sum(fare_amount) AS revenue,
+         CAST(row_number() OVER (PARTITION BY region ORDER BY sum(fare_amount) DESC NULLS LAST, driver_id) AS INTEGER) AS rank
+  FROM {_DONE} WHERE driver_id IS NOT NULL GROUP BY region, driver_id)
+WHERE rank <= 10
+"""
+TOP_RIDERS_BY_SPEND_SQL = f"""
+SELECT user_id, count(*) AS trips, sum(fare_amount) AS total_fare
+FROM {_DONE} WHERE user_id IS NOT NULL GROUP BY user_id
+ORDER BY total_fare DESC NULLS LAST, user_id LIMIT 100
+"""

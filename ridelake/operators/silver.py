@@ -113,3 +113,12 @@ SELECT * EXCLUDE (rn) FROM (
   FROM silver)
 WHERE rn = 1
 """
+
+
+def over_silver(sql: str) -> str:
+    """Prefix reference SQL with silver as a common table expression over bronze_events."""
+    body = sql.lstrip()
+    head = "WITH silver AS (" + SILVER_EVENTS_SQL + ")"
+    if body[:5].upper() == "WITH ":
+        return head + ",\n" + body[5:]
+    return head + "\n" + body
