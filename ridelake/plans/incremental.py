@@ -85,9 +85,10 @@ def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store:
 def _append_dimension(spark: SparkSession, name: str, build, key: str, silver: DataFrame, store: str) -> None:
     path = f"{store.rstrip('/')}/{name}"
     new = build(silver)
+    cols = new.columns
     if storage.exists(spark, path):
-        new = new.join(spark.read.parquet(path).select(key), key, "left_anti")
-    new = new.checkpoint(eager=True)
+        # Appending while reading the same folder is safe: the listing is fixed at planning.
+        new = new.join(spark.read.parquet(path).select(key), key, "left_anti").select(*cols)
     new.write.mode("append").parquet(path)
 
 

@@ -79,3 +79,33 @@ def assert_matches_sql(df, con, sql: str, tol: float = 1e-9, label: str = ""):
     expected = [tuple(r) for r in con.execute(sql).fetchall()]
     assert list(df.columns) == [d[0] for d in con.execute(sql).description], label
     assert_same_rows(rows_of(df), expected, tol, label)
+
+
+def write_chunks(spark, df, folder: str, parts: int) -> str:
+    """Write ``df`` (in its row order) as ``parts`` consecutive single-file chunks; returns folder."""
+    import time as _time
+
+    from pyspark.sql import functions as F
+
+    rows = df.select("*", F.monotonically_increasing_id().alias("_pos"))
+    n = rows.count()
+    order = rows.select("_pos").orderBy("_pos").collect()
+    bounds = [order[(n * i) // parts]["_pos"] if (n * i) // parts < n else None for i in range(parts)] + [None]
+    for i in range(parts):
+        part = rows
+        if bounds[i] is not None:
+            part = part.where(F.col("_pos") >= bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("_pos") < bounds[i + 1])
+        part.orderBy("_pos").drop("_pos").coalesce(1).write.parquet(f"{folder}/chunk={i:03d}")
+        _time.sleep(0.05)
+    return folder
+
+
+def write_objects(root: str, objects: dict[str, list[str]]) -> None:
+    """Write landing objects (key -> lines) under a local root, lines joined by newlines."""
+    for key, lines in objects.items():
+        path = os.path.join(root, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
