@@ -44,9 +44,11 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "landing", suffix
     The listing is recursive and unpaged; ``pathGlobFilter`` keeps the suffix
     exactly (``.json.tmp`` and ``.txt`` objects are not read).
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    # format("text").load(): DataFrameReader.text() would reset wholetext to false.
+    files = (spark.read.format("text").option("wholetext", "true")
+             .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", f"*{suffix}")
-             .text(f"{root.rstrip('/')}/{prefix}")
+             .load(f"{root.rstrip('/')}/{prefix}")
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     return split_objects(files, qualified(spark, root))
 
@@ -145,7 +147,7 @@ def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows:
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Lines written by :func:`land_partitioned` or :func:`landing_compaction`: date, hour, line."""
-    df = spark.read.option("lineSep", "\n").option("basePath", path).text(path)
+    df = spark.read.format("text").option("lineSep", "\n").option("basePath", path).load(path)
     return df.select(F.col("date").cast("date"), F.col("hour").cast("int"), F.col("value").alias("line"))
 
 
