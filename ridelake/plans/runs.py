@@ -386,3 +386,9 @@ def surge_forecast_next_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     from ridelake.operators.models import pickup_hotspot_clusters as model
     return model(silver(spark, base_dir))
+
+
+def trip_stage_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stitch trips from deduplicated silver, so replayed copies do not open phantom trips."""
+    from ridelake.operators.trips import trip_stage_stitching as stitch
+    return stitch(silver_ops.silver_dedup(silver(spark, base_dir)))
