@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Strict JSON apart from NaN/Infinity tokens: Spark's reader would otherwise
@@ -59,6 +59,26 @@ def parse_object(stripped: Column, keys: Iterable[str]) -> Column:
     return F.when(single, wrapped.getItem(0))
 
 
+def object_rows(df: DataFrame, stripped: Column, keys: Iterable[str], keep: Iterable) -> DataFrame:
+    """Rows of ``df`` whose text is one JSON object, with ``_o``: the struct of VARIANT fields.
+
+    The parse runs once per row in a projection, and rejected rows are dropped
+    by exploding a zero- or one-element array instead of a filter: a filter on
+    the parsed value would be pushed below projections and repartitions and
+    would parse every line twice, the first time before the work is spread.
+    """
+    keep = list(keep)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("_t"), F.lit("]")),
+                          f"array<{_struct_ddl(keys)}>", JSON_OPTIONS)
+    closed = F.from_json(F.concat(F.lit('{"k":'), F.col("_t"), F.lit("}")),
+                         "struct<k:string>", JSON_OPTIONS)
+    step = df.select(*keep, stripped.alias("_t")).select(*keep, "_t", wrapped.alias("_w"))
+    single = (F.col("_t").startswith("{")
+              & (F.coalesce(F.size("_w"), F.lit(0)) == 1)
+              & (~F.col("_t").contains("]") | closed["k"].isNotNull()))
+    return step.select(*keep, "_t", F.explode(F.when(single, F.col("_w"))).alias("_o"))
+
+
 def is_object(stripped: Column) -> Column:
     """True when the text is exactly one JSON object (the acceptance rule)."""
     return parse_object(stripped, ("_",)).isNotNull()
@@ -73,10 +93,12 @@ def parse_entries(stripped: Column) -> Column:
     m = F.from_json(stripped, "map<string,variant>", JSON_OPTIONS)
     entries = F.map_entries(m)
     # A key repeated later in the object is dropped here: its last value wins.
+    # Repeats are rare, so the quadratic filter only runs when one exists.
     last = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
         lambda x: x["key"] == e["key"]) | (i + 1 == F.size(entries)))
-    return F.when(is_object(stripped), last)
+    unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+    return F.when(is_object(stripped), F.when(unique, entries).otherwise(last))
 
 
 def json_kind(v: Column) -> Column:

@@ -20,11 +20,21 @@ from ridelake.operators import quality as QU
 from ridelake.operators import regions as RG
 from ridelake.operators import reports as RP
 from ridelake.operators import silver as silver_ops
-from ridelake.session import read_table, use_utc
+from ridelake.session import read_table, spread, use_utc
 from ridelake.sources import landing as LA
 from ridelake.sources import topic as TP
 
 
+def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spread(read_table(spark, base_dir, "topic_messages"), spark)
+
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spread(read_table(spark, base_dir, "landing_lines"), spark)
+
+
 def bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, base_dir, "bronze_events")
@@ -219,7 +229,7 @@ def driver_vehicle_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driver_rating_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    decoded = TP.decode_driver_ratings(read_table(spark, base_dir, "topic_messages"))
+    decoded = TP.decode_driver_ratings(_messages(spark, base_dir))
     return DR.driver_rating_recovery(decoded, read_table(spark, base_dir, "driver_roster"))
 
 
@@ -250,12 +260,12 @@ def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime | Non
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return QU.late_arrival_report(TP.events_decode(read_table(spark, base_dir, "topic_messages")))
+    return QU.late_arrival_report(TP.events_decode(_messages(spark, base_dir)))
 
 
 def schema_drift_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return QU.schema_drift_keys(read_table(spark, base_dir, "topic_messages"))
+    return QU.schema_drift_keys(_messages(spark, base_dir))
 
 
 def region_name_conform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,12 +283,12 @@ def events_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return LA.landing_file_inventory(read_table(spark, base_dir, "landing_lines"))
+    return LA.landing_file_inventory(_lines(spark, base_dir))
 
 
 def landing_malformed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return LA.landing_malformed_quarantine(read_table(spark, base_dir, "landing_lines"))
+    return LA.landing_malformed_quarantine(_lines(spark, base_dir))
 
 
 # ------------------------------------------------------------------------
@@ -331,7 +341,7 @@ def topic_to_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def bronze_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conform the accepted lines of the landing zone's .json objects to bronze columns."""
     use_utc(spark)
-    lines = read_table(spark, base_dir, "landing_lines").where(F.col("object_key").endswith(".json"))
+    lines = _lines(spark, base_dir).where(F.col("object_key").endswith(".json"))
     return LA.bronze_conform(LA.accept_lines(lines))
 
 

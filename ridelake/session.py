@@ -43,3 +43,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str):
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df, spark: SparkSession):
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    Parsing JSON text is CPU-bound; a table stored as one large row group is
+    read by one task.  When the input has fewer partitions than the default
+    parallelism, a round-robin repartition lets every core parse.  On large
+    inputs (more splits than cores) it is a no-op and adds no shuffle.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -55,9 +55,8 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "landing", suffix
 
 def accept_lines(lines: DataFrame) -> DataFrame:
     """Lines that are exactly one JSON object: object_key, line_no, payload (stripped line)."""
-    payload = J.strip_ws(F.col("line"))
-    return (lines.select("object_key", "line_no", payload.alias("payload"))
-            .where(J.is_object(F.col("payload"))))
+    rows = J.object_rows(lines, J.strip_ws(F.col("line")), ("_",), ("object_key", "line_no"))
+    return rows.select("object_key", "line_no", F.col("_t").alias("payload"))
 
 
 def scan_landing(spark: SparkSession, root: str, prefix: str = "landing", suffix: str = ".json") -> DataFrame:
@@ -125,7 +124,7 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
 
 
 def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10,
-                     clock: Column | None = None):
+                     clock: Column | None = None, writers: int = 16):
     """Stream accepted messages into NDJSON files by arrival date and hour.
 
     Each message is written unchanged as one line under
@@ -138,6 +137,10 @@ def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows:
     out = messages.select(F.col("message").alias("value"),
                           F.date_format(arrival, "yyyy-MM-dd").alias("date"),
                           F.date_format(arrival, "HH").alias("hour"))
+    # Files are small by design, so spread each hour over several writer tasks
+    # (salted by message hash): a busy hour is not written by one task.
+    salt = F.pmod(F.xxhash64("value"), F.lit(writers))
+    out = out.repartition(writers, "date", "hour", salt)
     return (out.writeStream.format("text").partitionBy("date", "hour")
             .option("maxRecordsPerFile", max_rows)
             .option("checkpointLocation", checkpoint)

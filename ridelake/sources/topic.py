@@ -68,17 +68,14 @@ def events_decode(messages: DataFrame) -> DataFrame:
     timestamp are the JSON string values of those keys (NULL when absent, null
     or not a string).  Re-sent copies are distinct records and are kept.
     """
-    obj = J.parse_object(J.strip_ws(F.col("message")), ("event_id", "event_type", "timestamp"))
-    return (messages.select("part_no", "msg_offset", "broker_ts", "message", obj.alias("_o"))
-            .where(F.col("_o").isNotNull())
-            .select("part_no", "msg_offset", "broker_ts", "message",
-                    *[J.as_string_only(F.col("_o")[k]).alias(k)
-                      for k in ("event_id", "event_type", "timestamp")]))
+    keys = ("event_id", "event_type", "timestamp")
+    keep = ("part_no", "msg_offset", "broker_ts", "message")
+    rows = J.object_rows(messages, J.strip_ws(F.col("message")), keys, keep)
+    return rows.select(*keep, *[J.as_string_only(F.col("_o")[k]).alias(k) for k in keys])
 
 
 def decode_driver_ratings(messages: DataFrame) -> DataFrame:
     """Accepted messages with driver_id (JSON string) and driver_rating (JSON number)."""
-    obj = J.parse_object(J.strip_ws(F.col("message")), ("driver_id", "driver_rating"))
-    return (messages.select("broker_ts", obj.alias("_o")).where(F.col("_o").isNotNull())
-            .select("broker_ts", J.as_string_only(F.col("_o.driver_id")).alias("driver_id"),
-                    J.as_number_only(F.col("_o.driver_rating")).alias("driver_rating")))
+    rows = J.object_rows(messages, J.strip_ws(F.col("message")), ("driver_id", "driver_rating"), ("broker_ts",))
+    return rows.select("broker_ts", J.as_string_only(F.col("_o.driver_id")).alias("driver_id"),
+                       J.as_number_only(F.col("_o.driver_rating")).alias("driver_rating"))
