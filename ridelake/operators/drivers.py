@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.timestamps import utc_day
 from ridelake.schemas import LOCATION_EVENT
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
+
+
+def _session_window(ts: str, gap_minutes: int) -> F.Column:
+    """Spark's session_window with a strict gap.
+
+    ``session_window`` also merges windows that only touch, so a ping exactly
+    one gap after the previous one would join its session.  A gap one
+    microsecond shorter makes exactly-one-gap start a new session; callers add
+    the microsecond back to the session end.
+    """
+    return F.session_window(ts, f"{gap_minutes * 60_000_000 - 1} microseconds")
+
+
+def _one_us() -> F.Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
 
 
 def location_rows(silver: DataFrame) -> DataFrame:
@@ -58,19 +73,58 @@ def driver_status_share(silver: DataFrame) -> DataFrame:
             .withColumn("on_trip_share", F.col("on_trip") / F.col("pings")))
 
 
-def driver_online_sessions(silver: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Activity sessions of each driver: pings less than ``gap`` apart belong together.
 
-    Built on Spark's ``session_window``: each ping opens [ts, ts + gap) and
-    overlapping windows merge, so a ping exactly ``gap`` after the previous one
-    starts a new session.  session_end is the last ping plus the gap.
+    A ping exactly ``gap`` after the previous one starts a new session;
+    session_end is the last ping plus the gap.
+
+    Skew-safe in two levels, because one fleet account can hold a large share
+    of all pings:
+
+    1. Sessions are first built inside each (driver, UTC day) with Spark's
+       ``session_window``, so a busy driver is spread over all its days.
+    2. Only the first and last partial session of each driver-day can continue
+       across midnight.  Those boundary pieces (at most two per driver-day) are
+       chained per driver: a piece continues the previous one when it starts
+       before the previous piece's end.  Inner pieces are already complete.
+
+    The result equals sessionising each driver's whole ping history at once.
     """
-    rows = location_rows(silver)
-    return (rows.groupBy("driver_id", F.session_window("event_ts", gap).alias("s"))
+    rows = location_rows(silver).select(
+        "driver_id", "event_ts", F.when(_status_norm() == "on_trip", 1).otherwise(0).alias("on_trip"),
+        utc_day(F.col("event_ts")).alias("day"))
+    pieces = (rows.groupBy("driver_id", "day", _session_window("event_ts", gap_minutes).alias("s"))
+              .agg(F.count(F.lit(1)).alias("pings"), F.sum("on_trip").alias("on_trip_pings"))
+              .select("driver_id", "day", F.col("s.start").alias("session_start"),
+                      (F.col("s.end") + _one_us()).alias("session_end"), "pings", "on_trip_pings"))
+    in_day = Window.partitionBy("driver_id", "day")
+    pieces = (pieces.withColumn("_first", F.col("session_start") == F.min("session_start").over(in_day))
+              .withColumn("_last", F.col("session_start") == F.max("session_start").over(in_day)))
+    inner = pieces.where(~F.col("_first") & ~F.col("_last"))
+    edge = pieces.where(F.col("_first") | F.col("_last"))
+    chain = Window.partitionBy("driver_id").orderBy("session_start")
+    starts = F.coalesce((F.col("session_start") >= F.lag("session_end").over(chain)).cast("int"), F.lit(1))
+    chained = (edge.withColumn("_new", starts)
+               .withColumn("_sid", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("driver_id", "_sid")
+               .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                    F.sum("pings").alias("pings"), F.sum("on_trip_pings").alias("on_trip_pings")))
+    cols = ["driver_id", "session_start", "session_end", "pings", "on_trip_pings"]
+    return (inner.select(*cols).unionByName(chained.select(*cols))
+            .select("driver_id", "session_start", "session_end",
+                    F.col("pings").cast("bigint").alias("pings"),
+                    F.col("on_trip_pings").cast("bigint").alias("on_trip_pings")))
+
+
+def driver_online_sessions_direct(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The same sessions from one ``session_window`` per driver (simpler, but a hot driver is one task)."""
+    return (location_rows(silver)
+            .groupBy("driver_id", _session_window("event_ts", gap_minutes).alias("s"))
             .agg(F.count(F.lit(1)).alias("pings"),
                  F.count_if(_status_norm() == "on_trip").alias("on_trip_pings"))
             .select("driver_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "pings", "on_trip_pings"))
+                    (F.col("s.end") + _one_us()).alias("session_end"), "pings", "on_trip_pings"))
 
 
 def driver_vehicle_conflicts(silver: DataFrame, roster: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
 
 
 def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10,
-                     clock: Column | None = None, writers: int = 16):
+                     clock: Column | None = None, writers_per_hour: int = 1):
     """Stream accepted messages into NDJSON files by arrival date and hour.
 
     Each message is written unchanged as one line under
@@ -137,10 +137,10 @@ def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows:
     out = messages.select(F.col("message").alias("value"),
                           F.date_format(arrival, "yyyy-MM-dd").alias("date"),
                           F.date_format(arrival, "HH").alias("hour"))
-    # Files are small by design, so spread each hour over several writer tasks
-    # (salted by message hash): a busy hour is not written by one task.
-    salt = F.pmod(F.xxhash64("value"), F.lit(writers))
-    out = out.repartition(writers, "date", "hour", salt)
+    # One writer task per folder keeps files full; ``writers_per_hour`` > 1
+    # salts a busy hour over several tasks (at the cost of more short files).
+    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_hour))
+    out = out.repartition("date", "hour", salt)
     return (out.writeStream.format("text").partitionBy("date", "hour")
             .option("maxRecordsPerFile", max_rows)
             .option("checkpointLocation", checkpoint)
@@ -170,21 +170,34 @@ def landing_compaction(spark: SparkSession, root: str, target: str, prefix: str
                        F.regexp_extract("object_key", _KEY_PARTS, 1).alias("date"),
                        F.lpad(F.regexp_extract("object_key", _KEY_PARTS, 2), 2, "0").alias("hour"))
     # REBALANCE lets adaptive execution split a hot folder and merge small ones.
+    # The target is a fresh folder that readers use only after this returns, so
+    # the single-rename (v2) committer is safe and halves the file moves.
     (out.hint("rebalance", "date", "hour").write.mode("errorifexists")
-     .option("maxRecordsPerFile", lines_per_file).partitionBy("date", "hour").text(target))
+     .option("maxRecordsPerFile", lines_per_file)
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("date", "hour").format("text").save(target))
     _rename_suffix(spark, target, ".txt", suffix)
     return read_landed(spark, target)
 
 
-def _rename_suffix(spark: SparkSession, path: str, old: str, new: str) -> None:
-    """Rename the data files a Spark text write just produced (metadata only)."""
+def _rename_suffix(spark: SparkSession, path: str, old: str, new: str, depth: int = 2,
+                   threads: int = 8) -> None:
+    """Rename the data files a Spark text write just produced (metadata only).
+
+    One glob call lists the files ``depth`` folders down; renames run from a
+    small thread pool because each is a separate file-system round trip.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(path)
     fs = base.getFileSystem(conf)
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if name.endswith(old) and not name.startswith((".", "_")):
-            fs.rename(p, jvm.org.apache.hadoop.fs.Path(p.getParent(), name[: -len(old)] + new))
+    pattern = "/".join([path.rstrip("/")] + ["*"] * depth + [f"part-*{old}"])
+    names = [st.getPath().toString() for st in (fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or [])]
+
+    def rename(src: str) -> None:
+        fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(src[: -len(old)] + new))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(rename, names))

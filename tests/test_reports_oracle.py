@@ -61,3 +61,31 @@ def test_bronze_checks_match_reference_sql(spark, folder, name, sql):
     base = data_dir(folder)
     df = getattr(runs, name)(spark, base)
     assert_matches_sql(df, duck(base), sql, label=f"{name}@{folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_two_level_sessions_equal_direct(spark, folder):
+    from ridelake.operators.drivers import driver_online_sessions, driver_online_sessions_direct
+    from tests.support import assert_same_rows, rows_of
+    s = runs.silver(spark, data_dir(folder))
+    assert_same_rows(rows_of(driver_online_sessions(s)), rows_of(driver_online_sessions_direct(s)))
+
+
+def test_sessions_cross_midnight(spark):
+    import datetime as dt
+    from ridelake.operators.drivers import driver_online_sessions
+    from ridelake.operators.silver import SILVER_NAMES
+    # Made-up pings: a session running across two midnights, one ping exactly 30 minutes later.
+    ts = [dt.datetime(2025, 12, 1, 23, 50), dt.datetime(2025, 12, 2, 0, 10), dt.datetime(2025, 12, 2, 23, 45),
+          dt.datetime(2025, 12, 3, 0, 5), dt.datetime(2025, 12, 3, 0, 35), dt.datetime(2025, 12, 3, 0, 35)]
+    rows = [{c: None for c in SILVER_NAMES} | {"event_id": f"e{i}", "event_type": "driver_location_update",
+                                               "event_ts": t, "driver_id": "d", "status": "on_trip"}
+            for i, t in enumerate(ts)]
+    schema = ("event_id string, event_type string, event_ts timestamp, user_id string, driver_id string, "
+              "vehicle_type string, pickup_lat double, pickup_lng double, dropoff_lat double, dropoff_lng double, "
+              "trip_distance double, trip_minutes double, fare_amount double, payment_type string, "
+              "surge_multiplier double, lat double, lng double, status string, region string")
+    df = spark.createDataFrame([tuple(r[c] for c in SILVER_NAMES) for r in rows], schema)
+    got = sorted(tuple(r) for r in driver_online_sessions(df).collect())
+    m30 = dt.timedelta(minutes=30)
+    assert got == [("d", ts[0], ts[1] + m30, 2, 2), ("d", ts[2], ts[3] + m30, 2, 2), ("d", ts[4], ts[5] + m30, 2, 2)]
