@@ -33,7 +33,7 @@ DIMENSION_OF = {"user_sk": "dim_user", "driver_sk": "dim_driver",
                 "region_sk": "dim_region", "date_sk": "dim_date"}
 
 
-def _checks(df: DataFrame, table: str, pairs: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
+def _check_rows(df: DataFrame, table: str, pairs: list[tuple[str, F.Column, F.Column]]) -> DataFrame:
     """One aggregation pass computing several (check, checked, failed) triples, as rows."""
     aggs = []
     for i, (_, checked, failed) in enumerate(pairs):
@@ -55,18 +55,18 @@ def quality_report(bronze: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
     """
     ts = parse_event_ts(F.col("timestamp"))
     n = F.count(F.lit(1))
-    parts = [_checks(bronze, "bronze", [
+    parts = [_check_rows(bronze, "bronze", [
         ("null_event_id", n, F.count_if(F.col("event_id").isNull())),
         ("null_event_type", n, F.count_if(F.col("event_type").isNull())),
         ("bad_timestamp", n, F.count_if(ts.isNull())),
     ])]
     for table, key in GOLD_PRIMARY_KEYS:
         k = F.col(key)
-        parts.append(_checks(gold[table], table, [
+        parts.append(_check_rows(gold[table], table, [
             ("duplicate_key", F.count(k), F.count(k) - F.count_distinct(k))]))
     for table, fks in FACT_FOREIGN_KEYS:
         fact = gold[table]
-        parts.append(_checks(fact, table, [(f"null_{c}", n, F.count_if(F.col(c).isNull())) for c in fks]))
+        parts.append(_check_rows(fact, table, [(f"null_{c}", n, F.count_if(F.col(c).isNull())) for c in fks]))
         for c in fks:
             dim = (gold[DIMENSION_OF[c]].select(F.col(c).alias("_k")).distinct()
                    .withColumn("_hit", F.lit(True)))
@@ -231,7 +231,7 @@ FROM u GROUP BY 1, 2
 HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 1
 """
 FRESHNESS_CHECK_SQL = """
-WITH a AS (SELECT CAST(CAST(max(event_ts) AS DATE) + 1 AS TIMESTAMP) AS as_of FROM silver),
+WITH a AS (SELECT max(event_ts) AS as_of FROM silver),
 t AS (SELECT unnest(['trip_requested', 'driver_assigned', 'trip_started', 'trip_completed',
                      'surge_pricing', 'driver_location_update']) AS event_type)
 SELECT t.event_type, max(s.event_ts) AS last_event_ts,

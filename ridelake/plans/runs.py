@@ -250,11 +250,10 @@ def unknown_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Freshness as of ``as_of`` (default: the end of the last UTC day holding silver events)."""
+    """Freshness as of ``as_of`` (default: the newest silver event time, i.e. "as of the data")."""
     s = silver(spark, base_dir)
     if as_of is None:
-        last = s.agg(F.max("event_ts").alias("m")).first()["m"]
-        as_of = dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time()) if last else dt.datetime(1970, 1, 1)
+        as_of = s.agg(F.max("event_ts").alias("m")).first()["m"] or dt.datetime(1970, 1, 1)
     return QU.freshness_check(spark, s, as_of)
 
 
