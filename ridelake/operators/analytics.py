@@ -134,22 +134,18 @@ def fare_rule_violations(silver: DataFrame, tolerance: float = 0.005) -> DataFra
 def trip_distance_vs_straight_line(silver: DataFrame) -> DataFrame:
     """Reported distance of each completed trip against the great-circle distance.
 
-    detour_ratio = trip_distance / straight_line_km; NULL when a coordinate is
-    missing or the points coincide.  Zero coordinates are treated as missing.
+    Rows need all four coordinates.  ratio = trip_distance / straight_km, NULL
+    when the points coincide or the distance is missing; below 1 the reported
+    distance is shorter than physically possible.
     """
     coords = ["pickup_lat", "pickup_lng", "dropoff_lat", "dropoff_lng"]
-    valid = F.lit(True)
+    rows = completed_rows(silver)
     for c in coords:
-        valid = valid & F.col(c).isNotNull()
-    valid = valid & ~((F.col("pickup_lat") == 0) & (F.col("pickup_lng") == 0)) \
-        & ~((F.col("dropoff_lat") == 0) & (F.col("dropoff_lng") == 0))
-    km = F.when(valid, haversine_km(*[F.col(c) for c in coords]))
-    return (completed_rows(silver)
-            .select("event_id", "event_ts", "driver_id", "region", "trip_distance",
-                    km.alias("straight_line_km"))
-            .withColumn("detour_ratio",
-                        F.when(F.col("straight_line_km") > 0,
-                               F.col("trip_distance") / F.col("straight_line_km"))))
+        rows = rows.where(F.col(c).isNotNull())
+    km = haversine_km(*[F.col(c) for c in coords])
+    return (rows.select("event_id", "event_ts", "trip_distance", km.alias("straight_km"))
+            .withColumn("ratio", F.when(F.col("straight_km") != 0,
+                                        F.col("trip_distance") / F.col("straight_km"))))
 
 
 def pickup_grid_demand(silver: DataFrame) -> DataFrame:
@@ -208,8 +204,10 @@ def user_weekly_retention(silver: DataFrame) -> DataFrame:
     """Weekly rider retention by cohort.
 
     A rider's cohort is the ISO week (its Monday) of their first completed trip.
-    For every cohort and week offset >= 0: riders of the cohort with a completed
-    trip that week, the cohort size, and their ratio.
+    For every cohort and week offset >= 0 with activity: the cohort size and
+    the cohort's riders with a completed trip that week.  Rows are first
+    reduced to distinct (rider, week) pairs, so a frequent rider costs one row
+    per active week in the join.
     """
     weeks = (completed_rows(silver).where(F.col("user_id").isNotNull())
              .select("user_id", F.date_trunc("week", F.col("event_ts")).cast("date").alias("week"))
@@ -219,9 +217,9 @@ def user_weekly_retention(silver: DataFrame) -> DataFrame:
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     counts = (active.groupBy("cohort_week",
                              (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-              .agg(F.count(F.lit(1)).alias("riders")))
+              .agg(F.count(F.lit(1)).alias("active_riders")))
     return (counts.join(sizes, "cohort_week")
-            .withColumn("retention", F.col("riders") / F.col("cohort_size")))
+            .select("cohort_week", "week_offset", "cohort_size", "active_riders"))
 
 
 def surge_demand_correlation(silver: DataFrame) -> DataFrame:
@@ -263,7 +261,7 @@ def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60) -> DataFrame:
     if lookback_minutes > 60:
         raise ValueError("buckets are one hour wide; the lookback must not exceed 60 minutes")
     trips = (completed_rows(silver)
-             .select("event_id", "event_ts", "region", "driver_id", "fare_amount")
+             .select("event_id", "event_ts", "region", "fare_amount")
              .withColumn("_kind", F.lit(1))
              .withColumn("_bucket", utc_hour(F.col("event_ts")))
              .withColumn("_surge", F.lit(None).cast("struct<ts:timestamp,m:double>")))
@@ -272,7 +270,7 @@ def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60) -> DataFrame:
               .select(F.col("event_ts"), "region", "surge_multiplier"))
     shifted = surges.select(
         F.lit(None).cast("string").alias("event_id"), "event_ts", "region",
-        F.lit(None).cast("string").alias("driver_id"), F.lit(None).cast("double").alias("fare_amount"),
+        F.lit(None).cast("double").alias("fare_amount"),
         F.lit(0).alias("_kind"),
         F.explode(F.array(utc_hour(F.col("event_ts")),
                           utc_hour(F.col("event_ts")) + F.expr("INTERVAL 1 HOUR"))).alias("_bucket"),
@@ -285,11 +283,11 @@ def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60) -> DataFrame:
               .where(F.col("_kind") == 1))
     fresh = F.col("_last.ts") >= F.col("event_ts") - F.expr(f"INTERVAL {lookback_minutes} MINUTES")
     matched = tagged.select(
-        "event_id", "event_ts", "region", "driver_id", "fare_amount",
+        "event_id", "event_ts", "region", "fare_amount",
         F.when(fresh, F.col("_last.m")).alias("surge_multiplier"),
         F.when(fresh, F.col("_last.ts")).alias("surge_ts"))
     no_region = (completed_rows(silver).where(F.col("region").isNull())
-                 .select("event_id", "event_ts", "region", "driver_id", "fare_amount",
+                 .select("event_id", "event_ts", "region", "fare_amount",
                          F.lit(None).cast("double").alias("surge_multiplier"),
                          F.lit(None).cast("timestamp").alias("surge_ts")))
     return matched.unionByName(no_region)
@@ -369,3 +367,43 @@ SELECT region, day, day_revenue,
        sum(day_revenue) OVER (PARTITION BY region ORDER BY day ROWS UNBOUNDED PRECEDING) AS cumulative_revenue
 FROM d
 """
+TRIP_DISTANCE_VS_STRAIGHT_LINE_SQL = f"""
+SELECT event_id, event_ts, trip_distance, straight_km,
+       CASE WHEN straight_km <> 0 THEN trip_distance / straight_km END AS ratio
+FROM (SELECT *, 2 * 6371.0088 * asin(sqrt(least(1.0,
+        pow(sin((radians(dropoff_lat) - radians(pickup_lat)) / 2), 2)
+        + cos(radians(pickup_lat)) * cos(radians(dropoff_lat))
+          * pow(sin((radians(dropoff_lng) - radians(pickup_lng)) / 2), 2)))) AS straight_km
+      FROM {_DONE} WHERE pickup_lat IS NOT NULL AND pickup_lng IS NOT NULL
+        AND dropoff_lat IS NOT NULL AND dropoff_lng IS NOT NULL)
+"""
+USER_WEEKLY_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', CAST(event_ts AS DATE)) AS DATE) AS week
+           FROM {_DONE} WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
+SELECT f.cohort_week, CAST((w.week - f.cohort_week) // 7 AS INTEGER) AS week_offset, s.cohort_size,
+       count(*) AS active_riders
+FROM w JOIN f USING (user_id) JOIN s USING (cohort_week)
+GROUP BY f.cohort_week, week_offset, s.cohort_size
+"""
+SURGE_DEMAND_CORRELATION_SQL = f"""
+WITH x AS (SELECT region, date_trunc('hour', event_ts) AS hour, avg(surge_multiplier) AS avg_surge
+           FROM silver WHERE event_type = 'surge_pricing' AND region IS NOT NULL AND surge_multiplier IS NOT NULL
+           GROUP BY 1, 2),
+y AS (SELECT region, date_trunc('hour', event_ts) AS hour, count(*) AS trips
+      FROM {_DONE} WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT region, count(*) AS hours,
+       CASE WHEN count(*) >= 2 AND var_pop(avg_surge) > 0 AND var_pop(coalesce(trips, 0)) > 0
+            THEN corr(avg_surge, coalesce(trips, 0)) END AS correlation
+FROM x LEFT JOIN y USING (region, hour) GROUP BY region
+"""
+TRIP_SURGE_ASOF_SQL = f"""
+WITH s AS (SELECT region, event_ts AS surge_ts, max(surge_multiplier) AS surge_multiplier
+           FROM silver WHERE event_type = 'surge_pricing' AND region IS NOT NULL AND surge_multiplier IS NOT NULL
+           GROUP BY 1, 2)
+SELECT t.event_id, t.event_ts, t.region, t.fare_amount,
+       CASE WHEN s.surge_ts >= t.event_ts - INTERVAL 1 HOUR THEN s.surge_multiplier END AS surge_multiplier,
+       CASE WHEN s.surge_ts >= t.event_ts - INTERVAL 1 HOUR THEN s.surge_ts END AS surge_ts
+FROM {_DONE} t ASOF LEFT JOIN s ON t.region = s.region AND t.event_ts >= s.surge_ts
+"""

@@ -126,44 +126,37 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
 
 
 def timestamp_format_profile(bronze: DataFrame) -> DataFrame:
-    """How bronze event times are written.
+    """How bronze event times are written: rows per format class.
 
-    Each text is reduced to its shape (digits become 9, letters kept), and
-    classed as ``null``, ``zoned_z`` (ends in Z), ``zoned_offset`` (+HH:MM or
-    -HH:MM), ``unzoned`` (valid without a zone) or ``invalid`` (anything the
-    silver rule rejects, including impossible dates).  One row per
-    (format_class, shape) with row counts and the smallest example.
+    Classes: ``null``; ``invalid`` (rejected by the silver rule, impossible
+    dates included); ``zulu_fraction`` and ``zulu_whole`` (valid, ending in Z,
+    with or without a fraction); ``offset`` (valid, +HH:MM or -HH:MM);
+    ``no_zone`` (valid without a zone).  Rows sum to the bronze row count.
     """
     t = F.col("timestamp")
     ok = parse_event_ts(t).isNotNull()
     cls = (F.when(t.isNull(), "null").when(~ok, "invalid")
-           .when(t.endswith("Z"), "zoned_z")
-           .when(t.rlike(r"[+-][0-9]{2}:[0-9]{2}$"), "zoned_offset")
-           .otherwise("unzoned"))
-    return (bronze.groupBy(cls.alias("format_class"),
-                           F.regexp_replace(t, "[0-9]", "9").alias("shape"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.min(t).alias("example")))
+           .when(t.endswith("Z") & t.contains("."), "zulu_fraction")
+           .when(t.endswith("Z"), "zulu_whole")
+           .when(t.rlike(r"[+-][0-9]{2}:[0-9]{2}$"), "offset")
+           .otherwise("no_zone"))
+    return bronze.groupBy(cls.alias("format_class")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def unknown_event_types(bronze: DataFrame) -> DataFrame:
-    """Bronze rows whose event_type is not one of the six known types.
+    """Bronze rows whose event_type is not one of the six known types, per raw value.
 
-    One row per raw value (NULL included) with its row count, the known type
-    it most resembles (by Levenshtein distance after trimming and lower-casing;
-    ties to the first in the known list) and that distance.  Distinct raw
-    values are few, so the comparison runs after the aggregation.
+    NULL is its own row.  near_type is the known type equal to the value after
+    trimming and lower-casing (so ' Surge_Pricing' resembles surge_pricing),
+    else NULL.
     """
-    counts = (bronze.where(F.col("event_type").isNull()
-                           | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES))
-              .groupBy("event_type").agg(F.count(F.lit(1)).alias("rows")))
+    known = F.array(*[F.lit(k) for k in KNOWN_EVENT_TYPES])
     norm = F.lower(F.trim(F.col("event_type")))
-    cands = F.array(*[F.struct(F.levenshtein(norm, F.lit(k)).alias("d"),
-                               F.lit(i).alias("i"), F.lit(k).alias("k"))
-                      for i, k in enumerate(KNOWN_EVENT_TYPES)])
-    best = F.array_min(cands)
-    return counts.select("event_type", "rows",
-                         F.when(F.col("event_type").isNotNull(), best["k"]).alias("resembles"),
-                         F.when(F.col("event_type").isNotNull(), best["d"]).alias("distance"))
+    return (bronze.where(F.col("event_type").isNull()
+                         | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES))
+            .groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
+            .select("event_type", "rows",
+                    F.when(F.array_contains(known, norm), norm).alias("near_type")))
 
 
 def freshness_check(spark: SparkSession, silver: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -241,3 +234,26 @@ FROM t CROSS JOIN a
 LEFT JOIN silver s ON s.event_type = t.event_type AND s.event_ts <= a.as_of
 GROUP BY t.event_type, a.as_of
 """
+TIMESTAMP_FORMAT_PROFILE_SQL = r"""
+WITH c AS (
+  SELECT timestamp AS t,
+    CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+         THEN try_cast(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp
+                            ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS ts
+  FROM bronze_events)
+SELECT CASE WHEN t IS NULL THEN 'null' WHEN ts IS NULL THEN 'invalid'
+            WHEN t LIKE '%Z' AND t LIKE '%.%' THEN 'zulu_fraction' WHEN t LIKE '%Z' THEN 'zulu_whole'
+            WHEN regexp_matches(t, '[+-][0-9]{2}:[0-9]{2}$') THEN 'offset' ELSE 'no_zone' END AS format_class,
+       count(*) AS rows
+FROM c GROUP BY 1
+"""
+UNKNOWN_EVENT_TYPES_SQL = """
+SELECT event_type, count(*) AS rows,
+       CASE WHEN lower(trim(event_type)) IN ('trip_requested', 'driver_assigned', 'trip_started', 'trip_completed',
+                                             'surge_pricing', 'driver_location_update')
+            THEN lower(trim(event_type)) END AS near_type
+FROM bronze_events
+WHERE event_type IS NULL OR event_type NOT IN ('trip_requested', 'driver_assigned', 'trip_started',
+                                               'trip_completed', 'surge_pricing', 'driver_location_update')
+GROUP BY event_type
+"""

@@ -138,14 +138,15 @@ def daily_active_riders(silver: DataFrame) -> DataFrame:
 
 
 def trip_stage_funnel_daily(silver: DataFrame) -> DataFrame:
-    """Per UTC day: rows of each trip stage and completed / requested.
+    """Per UTC day with trip-stage rows: rows of each stage and completed / requested.
 
     Stages are matched exactly; odd spellings are not counted.  The ratio is
-    NULL on days without requests.  Stages are not linked into trips (the
-    events carry no trip id), so the ratio can exceed 1.
+    NULL on days without requests.  Stages are counted, not linked (the events
+    carry no trip id), so the ratio can exceed 1.
     """
     et = F.col("event_type")
-    return (silver.groupBy(utc_day(F.col("event_ts")).alias("day"))
+    return (silver.where(et.isin("trip_requested", "driver_assigned", "trip_started", "trip_completed"))
+            .groupBy(utc_day(F.col("event_ts")).alias("day"))
             .agg(F.count_if(et == "trip_requested").alias("requested"),
                  F.count_if(et == "driver_assigned").alias("assigned"),
                  F.count_if(et == "trip_started").alias("started"),
@@ -167,7 +168,7 @@ def user_first_last_seen(silver: DataFrame) -> DataFrame:
                     F.count_if(done).alias("done"),
                     F.sum(F.when(done, F.col("fare_amount"))).alias("fare")))
     return (per_day.groupBy("user_id")
-            .agg(F.min("first_ts").alias("first_seen"), F.max("last_ts").alias("last_seen"),
+            .agg(F.min("first_ts").alias("first_event_ts"), F.max("last_ts").alias("last_event_ts"),
                  F.count(F.lit(1)).alias("active_days"),
                  F.sum("done").cast("bigint").alias("completed_trips"),
                  F.sum("fare").alias("lifetime_fare")))
@@ -176,28 +177,35 @@ def user_first_last_seen(silver: DataFrame) -> DataFrame:
 def top_drivers_by_region(silver: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-earning drivers of each region by completed-trip revenue.
 
-    Ties in revenue go to the smaller driver_id.  Revenue is aggregated per
-    (region, driver) first; the per-region rank then runs on that small result,
-    and Spark applies the rank limit inside each task before the shuffle.
+    Revenue is the sum of non-NULL fares (0 when all are NULL); ties go to the
+    smaller driver_id.  Revenue is aggregated per (region, driver) first; the
+    per-region rank then runs on that small result, and Spark applies the rank
+    limit inside each task before the shuffle.
     """
-    rev = (completed_rows(silver).where(F.col("driver_id").isNotNull())
+    rev = (completed_rows(silver).where(F.col("driver_id").isNotNull() & F.col("region").isNotNull())
            .groupBy("region", "driver_id")
-           .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
-    w = Window.partitionBy("region").orderBy(F.col("revenue").desc_nulls_last(), "driver_id")
+           .agg(F.count(F.lit(1)).alias("trips"),
+                F.coalesce(F.sum("fare_amount"), F.lit(0.0)).alias("revenue")))
+    w = Window.partitionBy("region").orderBy(F.col("revenue").desc(), "driver_id")
     return (rev.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("region", "rank", "driver_id", "trips", "revenue"))
 
 
 def top_riders_by_spend(silver: DataFrame, k: int = 100) -> DataFrame:
-    """The k riders with the highest total fare on completed trips (ties: smaller user_id).
+    """The k riders with the highest total completed-trip fare (0 when all NULL), ties to the smaller user_id.
 
     A per-rider aggregate followed by a top-k, which Spark runs as a per-task
     top-k plus a final merge rather than a full sort.
     """
     spend = (completed_rows(silver).where(F.col("user_id").isNotNull())
              .groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare")))
-    return spend.orderBy(F.col("total_fare").desc_nulls_last(), "user_id").limit(k)
+             .agg(F.count(F.lit(1)).alias("trips"),
+                  F.coalesce(F.sum("fare_amount"), F.lit(0.0)).alias("spend")))
+    order = [F.col("spend").desc(), F.col("user_id")]
+    top = spend.orderBy(*order).limit(k)
+    # Ranking runs on the k rows that survive the top-k, never on the whole table.
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+            .select("rank", "user_id", "trips", "spend"))
 
 
 # Reference SQL (DuckDB dialect); each expects a view named silver.
@@ -258,10 +266,11 @@ SELECT CAST(event_ts AS DATE) AS day,
        CASE WHEN count(*) FILTER (WHERE event_type = 'trip_requested') > 0 THEN
          count(*) FILTER (WHERE event_type = 'trip_completed') / count(*) FILTER (WHERE event_type = 'trip_requested') END
          AS completion_ratio
-FROM silver GROUP BY 1
+FROM silver WHERE event_type IN ('trip_requested', 'driver_assigned', 'trip_started', 'trip_completed')
+GROUP BY 1
 """
 USER_FIRST_LAST_SEEN_SQL = """
-SELECT user_id, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+SELECT user_id, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts,
        count(DISTINCT CAST(event_ts AS DATE)) AS active_days,
        count(*) FILTER (WHERE event_type = 'trip_completed') AS completed_trips,
        sum(fare_amount) FILTER (WHERE event_type = 'trip_completed') AS lifetime_fare
@@ -269,13 +278,15 @@ FROM silver WHERE user_id IS NOT NULL GROUP BY user_id
 """
 TOP_DRIVERS_BY_REGION_SQL = f"""
 SELECT region, rank, driver_id, trips, revenue FROM (
-  SELECT region, driver_id, count(*) AS trips, sum(fare_amount) AS revenue,
-         CAST(row_number() OVER (PARTITION BY region ORDER BY sum(fare_amount) DESC NULLS LAST, driver_id) AS INTEGER) AS rank
-  FROM {_DONE} WHERE driver_id IS NOT NULL GROUP BY region, driver_id)
+  SELECT region, driver_id, count(*) AS trips, coalesce(sum(fare_amount), 0.0) AS revenue,
+         CAST(row_number() OVER (PARTITION BY region ORDER BY coalesce(sum(fare_amount), 0.0) DESC, driver_id) AS INTEGER) AS rank
+  FROM {_DONE} WHERE driver_id IS NOT NULL AND region IS NOT NULL GROUP BY region, driver_id)
 WHERE rank <= 10
 """
 TOP_RIDERS_BY_SPEND_SQL = f"""
-SELECT user_id, count(*) AS trips, sum(fare_amount) AS total_fare
-FROM {_DONE} WHERE user_id IS NOT NULL GROUP BY user_id
-ORDER BY total_fare DESC NULLS LAST, user_id LIMIT 100
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coalesce(sum(fare_amount), 0.0) DESC, user_id) AS INTEGER) AS rank,
+         user_id, count(*) AS trips, coalesce(sum(fare_amount), 0.0) AS spend
+  FROM {_DONE} WHERE user_id IS NOT NULL GROUP BY user_id)
+WHERE rank <= 100
 """

@@ -92,13 +92,41 @@ def _append_dimension(spark: SparkSession, name: str, build, key: str, silver: D
     new.write.mode("append").parquet(path)
 
 
-def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_id: int) -> None:
-    """Apply one batch of bronze rows to the stored facts and dimensions."""
+# Row-level tables: one row per silver row, so a batch only ever adds rows.
+ROW_TABLES = (("silver", lambda s: s), ("fact_trips", FA.fact_trips),
+              ("fact_trips_completed", FA.fact_trips_completed))
+
+
+def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_id: int,
+                with_rows: bool = False) -> None:
+    """Apply one batch of bronze rows to the stored facts and dimensions.
+
+    With ``with_rows`` the row-level tables (silver and the two trip facts) are
+    maintained too; each batch writes its own ``batch=<id>`` folder, which a
+    replay of the same batch overwrites, so rows are never added twice.
+    """
     silver = silver_events(bronze_batch).checkpoint(eager=True)
     for spec in FACT_STATES:
         _merge_fact(spark, spec, silver, store, batch_id)
     for name, build, key in DIMENSIONS:
         _append_dimension(spark, name, build, key, silver, store)
+    if with_rows:
+        for name, build in ROW_TABLES:
+            build(silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/batch={batch_id}")
+
+
+def read_rows(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A row-level table maintained by :func:`merge_batch` (all batches)."""
+    return spark.read.parquet(f"{store.rstrip('/')}/{name}").drop("batch")
+
+
+def read_table_any(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Any maintained table by name: a row-level table, a fact or a dimension."""
+    if name in dict(ROW_TABLES):
+        return read_rows(spark, store, name)
+    if any(s.name == name for s in FACT_STATES):
+        return read_fact(spark, store, name)
+    return read_dimension(spark, store, name)
 
 
 def read_fact(spark: SparkSession, store: str, name: str) -> DataFrame:

@@ -69,10 +69,10 @@ def surge_sliding(silver_stream: DataFrame, watermark: str | None = "1 hour",
     if watermark:
         rows = rows.withWatermark("event_ts", watermark)
     return (rows.groupBy("region", F.window("event_ts", length, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("surge_events"), F.avg("surge_multiplier").alias("avg_surge"),
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("surge_multiplier").alias("avg_surge"),
                  F.max("surge_multiplier").alias("max_surge"))
             .select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "surge_events", "avg_surge", "max_surge"))
+                    "events", "avg_surge", "max_surge"))
 
 
 def stream_surge_sliding(bronze_stream: DataFrame, path: str, checkpoint: str, watermark: str = "1 hour"):
@@ -118,7 +118,7 @@ def topic_to_gold(spark, messages: DataFrame, store: str, checkpoint: str):
     rows = bronze_rows(bronze_conform(accepted, keep=()))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store, batch_id)
+        merge_batch(spark, batch, store, batch_id, with_rows=True)
 
     return run_available(rows.writeStream.foreachBatch(apply)
                          .option("checkpointLocation", checkpoint)

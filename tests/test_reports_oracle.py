@@ -40,10 +40,16 @@ CASES = [
     ("driver_online_sessions", DR.DRIVER_ONLINE_SESSIONS_SQL),
     ("driver_vehicle_conflicts", DR.DRIVER_VEHICLE_CONFLICTS_SQL),
     ("freshness_check", QU.FRESHNESS_CHECK_SQL),
+    ("trip_distance_vs_straight_line", AN.TRIP_DISTANCE_VS_STRAIGHT_LINE_SQL),
+    ("user_weekly_retention", AN.USER_WEEKLY_RETENTION_SQL),
+    ("surge_demand_correlation", AN.SURGE_DEMAND_CORRELATION_SQL),
+    ("trip_surge_asof", AN.TRIP_SURGE_ASOF_SQL),
 ]
 BRONZE_CASES = [
     ("duplicate_event_report", QU.DUPLICATE_EVENT_REPORT_SQL),
     ("conflicting_duplicates", QU.CONFLICTING_DUPLICATES_SQL),
+    ("timestamp_format_profile", QU.TIMESTAMP_FORMAT_PROFILE_SQL),
+    ("unknown_event_types", QU.UNKNOWN_EVENT_TYPES_SQL),
 ]
 
 
