@@ -61,6 +61,16 @@ def _state_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}_state"
 
 
+def merge_state(spark: SparkSession, spec, silver: DataFrame, store: str, batch_id: int) -> None:
+    """Add one batch of silver rows into the stored additive state described by ``spec``."""
+    _merge_fact(spark, spec, silver, store, batch_id)
+
+
+def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
+    """The current result of an additive state: its finishing projection over the stored sums."""
+    return spec.finish(spark.read.parquet(_state_path(store, spec.name)).drop("_day", BATCH_COL))
+
+
 def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int) -> None:
     path = _state_path(store, spec.name)
     part = spec.sums(silver).withColumn("_day", spec.day())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.keys import composite_key, date_key, hour_text, md5_key
 from ridelake.functions.timestamps import utc_day, utc_hour
 from ridelake.operators.silver import silver_events
+from ridelake.plans.incremental import FactState, merge_state
 from ridelake.schemas import SURGE_EVENT
 from ridelake.sources.landing import bronze_conform, land_partitioned
 from ridelake.sources.topic import events_decode
@@ -123,3 +124,52 @@ def topic_to_gold(spark, messages: DataFrame, store: str, checkpoint: str):
     return run_available(rows.writeStream.foreachBatch(apply)
                          .option("checkpointLocation", checkpoint)
                          .trigger(availableNow=True).start())
+
+
+def surge_window_sums(silver: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Additive surge state per (region, sliding window): counts, sum and maximum."""
+    return (silver.where(F.col("event_type") == SURGE_EVENT)
+            .groupBy("region", F.window("event_ts", length, slide).alias("w"))
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("surge_multiplier").alias("surge_sum"),
+                 F.count("surge_multiplier").alias("surge_n"), F.max("surge_multiplier").alias("max_surge"))
+            .select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "events", "surge_sum", "surge_n", "max_surge"))
+
+
+def surge_windows_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.select("region", "window_start", "window_end", "events",
+                       F.try_divide(F.col("surge_sum"), F.col("surge_n")).alias("avg_surge"), "max_surge")
+
+
+def stream_surge_sliding_merged(spark, bronze_stream: DataFrame, store: str, checkpoint: str):
+    """Sliding-window surge kept current from a stream without dropping late rows.
+
+    Each micro-batch adds its window sums into a stored state partitioned by
+    day (only touched days are rewritten, each batch applied once), so a late
+    row updates its own windows whenever it arrives.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_state(spark, SURGE_WINDOW_STATE, silver_events(batch).checkpoint(eager=True), store, batch_id)
+
+    return run_available(bronze_stream.writeStream.foreachBatch(apply)
+                         .option("checkpointLocation", checkpoint)
+                         .trigger(availableNow=True).start())
+
+
+SURGE_WINDOW_STATE = FactState(
+    "surge_sliding_windows", surge_window_sums, ("region", "window_start", "window_end"),
+    ("events", "surge_sum", "surge_n"), ("max_surge",), surge_windows_from_sums,
+    lambda: utc_day(F.col("window_start")))
+
+
+# Reference SQL (DuckDB dialect) for the sliding windows, over a view named silver.
+SURGE_SLIDING_WINDOWS_SQL = """
+WITH r AS (SELECT region, surge_multiplier,
+                  unnest([time_bucket(INTERVAL 5 MINUTE, event_ts),
+                          time_bucket(INTERVAL 5 MINUTE, event_ts) - INTERVAL 5 MINUTE,
+                          time_bucket(INTERVAL 5 MINUTE, event_ts) - INTERVAL 10 MINUTE]) AS window_start
+           FROM silver WHERE event_type = 'surge_pricing')
+SELECT region, window_start, window_start + INTERVAL 15 MINUTE AS window_end, count(*) AS events,
+       avg(surge_multiplier) AS avg_surge, max(surge_multiplier) AS max_surge
+FROM r GROUP BY region, window_start
+"""

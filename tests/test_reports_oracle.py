@@ -8,6 +8,7 @@ from ridelake.operators import quality as QU
 from ridelake.operators import reports as RP
 from ridelake.operators import silver as S
 from ridelake.plans import runs
+from ridelake.streaming.jobs import SURGE_SLIDING_WINDOWS_SQL
 from tests.support import assert_matches_sql, data_dir, duck
 
 WITH_SILVER = "WITH silver AS (" + S.SILVER_EVENTS_SQL + ")\n"
@@ -44,6 +45,7 @@ CASES = [
     ("user_weekly_retention", AN.USER_WEEKLY_RETENTION_SQL),
     ("surge_demand_correlation", AN.SURGE_DEMAND_CORRELATION_SQL),
     ("trip_surge_asof", AN.TRIP_SURGE_ASOF_SQL),
+    ("surge_sliding_windows", SURGE_SLIDING_WINDOWS_SQL),
 ]
 BRONZE_CASES = [
     ("duplicate_event_report", QU.DUPLICATE_EVENT_REPORT_SQL),

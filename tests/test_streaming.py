@@ -98,3 +98,12 @@ def test_location_upsert_equals_batch(spark, bronze, feed, scratch):
     INC.driver_location_upsert(spark, _stream(spark, feed), f"{scratch}/t", f"{scratch}/ck")
     got = rows_of(INC.read_locations(spark, f"{scratch}/t"))
     assert_same_rows(got, rows_of(driver_last_location(silver_events(bronze))))
+
+
+def test_sliding_windows_stream_equals_batch(spark, bronze, feed, scratch):
+    from ridelake.plans.incremental import read_state
+    jobs.stream_surge_sliding_merged(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
+    jobs.stream_surge_sliding_merged(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
+    got = rows_of(read_state(spark, jobs.SURGE_WINDOW_STATE, f"{scratch}/s"))
+    want = rows_of(jobs.surge_sliding(silver_events(bronze), watermark=None))
+    assert_same_rows(got, want)
