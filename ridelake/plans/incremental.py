@@ -26,6 +26,7 @@ from ridelake.operators import dimensions as D
 from ridelake.operators import facts as FA
 from ridelake.operators.silver import silver_events
 from ridelake.plans import storage
+from ridelake.session import materialize
 
 BATCH_COL = "applied_batch"
 
@@ -87,7 +88,7 @@ def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store:
     merged = (both.groupBy("_day", *spec.keys).agg(*aggs)
               .withColumn(BATCH_COL, F.lit(batch_id)))
     # Materialise before overwriting: the merged rows are read from the same path.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, f"merge-{spec.name}")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_day").parquet(path))
 
@@ -115,7 +116,7 @@ def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_
     maintained too; each batch writes its own ``batch=<id>`` folder, which a
     replay of the same batch overwrites, so rows are never added twice.
     """
-    silver = silver_events(bronze_batch).checkpoint(eager=True)
+    silver = materialize(silver_events(bronze_batch), "merge-silver")
     for spec in FACT_STATES:
         _merge_fact(spark, spec, silver, store, batch_id)
     for name, build, key in DIMENSIONS:

@@ -20,7 +20,7 @@ from ridelake.operators import quality as QU
 from ridelake.operators import regions as RG
 from ridelake.operators import reports as RP
 from ridelake.operators import silver as silver_ops
-from ridelake.session import read_table, spread, use_utc
+from ridelake.session import materialize, read_table, spread, use_utc
 from ridelake.sources import landing as LA
 from ridelake.sources import topic as TP
 
@@ -358,7 +358,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality checks of bronze and of the gold tables built from it."""
     from ridelake.plans.gold import BUILDERS
     b = bronze(spark, base_dir)
-    s = silver_ops.silver_events(b).checkpoint(eager=True)
+    s = materialize(silver_ops.silver_events(b), "quality-silver")
     gold = {name: build(s) for name, build in BUILDERS.items()}
     return QU.quality_report(b, gold)
 

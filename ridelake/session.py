@@ -57,3 +57,17 @@ def spread(df, spark: SparkSession):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` (the data lives in the shared
+    checkpoint folder, so losing an executor does not lose it), but computes
+    the input once and stores it columnar, where an eager RDD checkpoint runs
+    the plan twice and stores serialized rows.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -149,7 +149,7 @@ def stream_surge_sliding_merged(spark, bronze_stream: DataFrame, store: str, che
     row updates its own windows whenever it arrives.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, SURGE_WINDOW_STATE, silver_events(batch).checkpoint(eager=True), store, batch_id)
+        merge_state(spark, SURGE_WINDOW_STATE, silver_events(batch), store, batch_id)
 
     return run_available(bronze_stream.writeStream.foreachBatch(apply)
                          .option("checkpointLocation", checkpoint)
