@@ -64,7 +64,9 @@ def _state_path(store: str, name: str) -> str:
 
 def merge_state(spark: SparkSession, spec, silver: DataFrame, store: str, batch_id: int) -> None:
     """Add one batch of silver rows into the stored additive state described by ``spec``."""
-    _merge_fact(spark, spec, silver, store, batch_id)
+    created: list[str] = []
+    _merge_fact(spark, spec, silver, store, batch_id, created)
+    storage.remove_created(spark, created)
 
 
 def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
@@ -72,7 +74,8 @@ def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
     return spec.finish(spark.read.parquet(_state_path(store, spec.name)).drop("_day", BATCH_COL))
 
 
-def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int) -> None:
+def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int,
+                created: list | None = None) -> None:
     path = _state_path(store, spec.name)
     part = spec.sums(silver).withColumn("_day", spec.day())
     if storage.exists(spark, path):
@@ -88,7 +91,7 @@ def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store:
     merged = (both.groupBy("_day", *spec.keys).agg(*aggs)
               .withColumn(BATCH_COL, F.lit(batch_id)))
     # Materialise before overwriting: the merged rows are read from the same path.
-    merged = materialize(merged, f"merge-{spec.name}")
+    merged = materialize(merged, f"merge-{spec.name}", created)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_day").parquet(path))
 
@@ -116,14 +119,17 @@ def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_
     maintained too; each batch writes its own ``batch=<id>`` folder, which a
     replay of the same batch overwrites, so rows are never added twice.
     """
-    silver = materialize(silver_events(bronze_batch), "merge-silver")
+    created: list[str] = []
+    silver = materialize(silver_events(bronze_batch), "merge-silver", created)
     for spec in FACT_STATES:
-        _merge_fact(spark, spec, silver, store, batch_id)
+        _merge_fact(spark, spec, silver, store, batch_id, created)
     for name, build, key in DIMENSIONS:
         _append_dimension(spark, name, build, key, silver, store)
     if with_rows:
         for name, build in ROW_TABLES:
             build(silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/batch={batch_id}")
+    # Staging tables of this batch are no longer read by anything.
+    storage.remove_created(spark, created)
 
 
 def read_rows(spark: SparkSession, store: str, name: str) -> DataFrame:

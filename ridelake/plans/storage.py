@@ -43,3 +43,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def remove_created(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this process created earlier in the same job (staging data)."""
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if fs.exists(p):
+            fs.delete(p, True)

@@ -59,15 +59,20 @@ def spread(df, spark: SparkSession):
     return df
 
 
-def materialize(df, label: str):
+def materialize(df, label: str, created: list | None = None):
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage like ``checkpoint()`` (the data lives in the shared
     checkpoint folder, so losing an executor does not lose it), but computes
     the input once and stores it columnar, where an eager RDD checkpoint runs
     the plan twice and stores serialized rows.
+
+    When ``created`` is given, the folder is appended to it so the caller can
+    remove it once the result is no longer needed.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
     df.write.parquet(path)
+    if created is not None:
+        created.append(path)
     return spark.read.parquet(path)

@@ -33,3 +33,11 @@ def test_matches_reference_sql(spark, folder, name, sql):
     base = data_dir(folder)
     df = getattr(runs, name)(spark, base)
     assert_matches_sql(df, duck(base), sql, label=f"{name}@{folder}")
+
+
+def test_dedup_by_struct_minimum_equals_window(spark):
+    from tests.support import assert_same_rows, rows_of
+    s = runs.silver(spark, data_dir("odd"))
+    assert_same_rows(rows_of(S.silver_dedup(s)), rows_of(S.silver_dedup_window(s)))
+    once = S.silver_dedup(s)
+    assert_same_rows(rows_of(S.silver_dedup(once)), rows_of(once))
