@@ -75,7 +75,8 @@ def heavy_hitter_drivers(silver: DataFrame, share: float = 0.05) -> DataFrame:
     """
     rows = silver.where(F.col("driver_id").isNotNull())
     per_driver = rows.groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
+    # The total comes from the per-driver counts, so both branches share one scan and exchange.
+    total = per_driver.agg(F.sum("est_rows").alias("_n"))
     joined = (per_driver.withColumn("_one", F.lit(1))
               .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one"))
     return (joined.where(F.col("est_rows") >= F.lit(share) * F.col("_n"))

@@ -95,7 +95,8 @@ def revenue_by_payment_type(silver: DataFrame) -> DataFrame:
     done = completed_rows(silver)
     agg = (done.groupBy("payment_type")
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
-    total = done.agg(F.sum("fare_amount").alias("_total"))
+    # Sum of the group revenues equals the sum of all non-NULL fares, and reuses the same exchange.
+    total = agg.agg(F.sum("revenue").alias("_total"))
     return (_with_total(agg, total)
             .select("payment_type", "trips", "revenue",
                     F.when(F.col("_total") != 0, F.try_divide(F.col("revenue"), F.col("_total")))
