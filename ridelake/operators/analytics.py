@@ -408,3 +408,18 @@ SELECT t.event_id, t.event_ts, t.region, t.fare_amount,
        CASE WHEN s.surge_ts >= t.event_ts - INTERVAL 1 HOUR THEN s.surge_ts END AS surge_ts
 FROM {_DONE} t ASOF LEFT JOIN s ON t.region = s.region AND t.event_ts >= s.surge_ts
 """
+
+
+def surge_exposure_daily(silver: DataFrame) -> DataFrame:
+    """Per region and UTC day: completed trips, trips under an announced surge, share and mean multiplier.
+
+    A trip counts as surged when :func:`trip_surge_asof` finds a surge of its
+    region within the hour before it.  Trips with a NULL region form their own
+    row and are never surged.
+    """
+    t = trip_surge_asof(silver)
+    surged = F.col("surge_multiplier").isNotNull()
+    return (t.groupBy("region", utc_day(F.col("event_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(surged).alias("surged_trips"),
+                 F.avg("surge_multiplier").alias("avg_multiplier"))
+            .withColumn("surged_share", F.col("surged_trips") / F.col("trips")))

@@ -257,3 +257,22 @@ WHERE event_type IS NULL OR event_type NOT IN ('trip_requested', 'driver_assigne
                                                'trip_completed', 'surge_pricing', 'driver_location_update')
 GROUP BY event_type
 """
+
+
+def event_lag_profile(decoded: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per event type: how far broker arrival lags event time, for accepted messages with a valid time.
+
+    messages, late_1h (over an hour), the approximate median and 95th and 99th
+    percentile lag in seconds (mergeable quantile sketch, rank error about
+    1/accuracy), and the maximum lag.
+    """
+    ev = parse_event_ts(F.col("timestamp"))
+    lag = (F.unix_micros(F.col("broker_ts")) - F.unix_micros(ev)) / F.lit(1_000_000.0)
+    q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
+    return (decoded.where(ev.isNotNull()).select("event_type", lag.alias("lag"))
+            .groupBy("event_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("lag") > 3600).alias("late_1h"),
+                 q.alias("_q"), F.max("lag").alias("max_lag_seconds"))
+            .select("event_type", "messages", "late_1h", F.col("_q")[0].alias("p50_lag_seconds"),
+                    F.col("_q")[1].alias("p95_lag_seconds"), F.col("_q")[2].alias("p99_lag_seconds"),
+                    "max_lag_seconds"))

@@ -401,3 +401,11 @@ def trip_stage_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stitch trips from deduplicated silver, so replayed copies do not open phantom trips."""
     from ridelake.operators.trips import trip_stage_stitching as stitch
     return stitch(silver_ops.silver_dedup(silver(spark, base_dir)))
+
+
+def surge_exposure_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.surge_exposure_daily(silver(spark, base_dir))
+
+
+def event_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return QU.event_lag_profile(TP.events_decode(_messages(spark, base_dir)))

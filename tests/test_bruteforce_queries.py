@@ -183,3 +183,35 @@ def test_driver_rating_recovery_python(spark, base):
         rr = roster.get(d)
         want.append((d, len({x for _, x in v}), last, rr, None if rr is None else last == rr))
     assert_same_rows(rows_of(runs.driver_rating_recovery(spark, base)), want)
+
+
+def test_surge_exposure_daily_python(spark, base):
+    trips = runs.trip_surge_asof(spark, base).collect()
+    agg = collections.defaultdict(list)
+    for r in trips:
+        agg[(r.region, r.event_ts.date())].append(r.surge_multiplier)
+    want = []
+    for (region, day), ms in agg.items():
+        hit = [m for m in ms if m is not None]
+        want.append((region, day, len(ms), len(hit), sum(hit) / len(hit) if hit else None, len(hit) / len(ms)))
+    assert_same_rows(rows_of(runs.surge_exposure_daily(spark, base)), want)
+
+
+def test_event_lag_profile_within_rank_bound(spark, base):
+    msgs = TP.events_decode(spark.read.parquet(f"{base}/topic_messages.parquet"))
+    rows = msgs.select("event_type", "broker_ts",
+                       runs.silver_ops.parse_event_ts(F.col("timestamp")).alias("ev")).collect()
+    lags = collections.defaultdict(list)
+    for r in rows:
+        if r.ev is not None:
+            lags[r.event_type].append((r.broker_ts - r.ev).total_seconds())
+    got = {r.event_type: r for r in runs.event_lag_profile(spark, base).collect()}
+    assert set(got) == set(lags)
+    for k, v in lags.items():
+        v.sort()
+        g = got[k]
+        assert (g.messages, g.late_1h) == (len(v), sum(x > 3600 for x in v))
+        assert abs(g.max_lag_seconds - v[-1]) < 1e-6
+        for p, val in ((0.5, g.p50_lag_seconds), (0.95, g.p95_lag_seconds), (0.99, g.p99_lag_seconds)):
+            ranks = [i + 1 for i, x in enumerate(v) if abs(x - val) < 1e-6]
+            assert ranks and min(abs(rk - math.ceil(p * len(v))) for rk in ranks) <= 0.01 * len(v) + 1
