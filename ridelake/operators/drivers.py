@@ -73,36 +73,28 @@ def driver_status_share(silver: DataFrame) -> DataFrame:
             .withColumn("on_trip_share", F.col("on_trip") / F.col("pings")))
 
 
-def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Activity sessions of each driver: pings less than ``gap`` apart belong together.
-
-    A ping exactly ``gap`` after the previous one starts a new session;
-    session_end is the last ping plus the gap.
-
-    Skew-safe in two levels, because one fleet account can hold a large share
-    of all pings:
-
-    1. Sessions are first built inside each (driver, UTC day) with Spark's
-       ``session_window``, so a busy driver is spread over all its days.
-    2. Only the first and last partial session of each driver-day can continue
-       across midnight.  Those boundary pieces (at most two per driver-day) are
-       chained per driver: a piece continues the previous one when it starts
-       before the previous piece's end.  Inner pieces are already complete.
-
-    The result equals sessionising each driver's whole ping history at once.
-    """
-    rows = location_rows(silver).select(
+def session_pings(silver: DataFrame) -> DataFrame:
+    """Location pings reduced to what sessions need: driver, time, on-trip flag and UTC day."""
+    return location_rows(silver).select(
         "driver_id", "event_ts", F.when(_status_norm() == "on_trip", 1).otherwise(0).alias("on_trip"),
         utc_day(F.col("event_ts")).alias("day"))
-    pieces = (rows.groupBy("driver_id", "day", _session_window("event_ts", gap_minutes).alias("s"))
+
+
+def session_pieces(pings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions inside each (driver, UTC day), flagged when they touch the day's first or last ping."""
+    pieces = (pings.groupBy("driver_id", "day", _session_window("event_ts", gap_minutes).alias("s"))
               .agg(F.count(F.lit(1)).alias("pings"), F.sum("on_trip").alias("on_trip_pings"))
               .select("driver_id", "day", F.col("s.start").alias("session_start"),
                       (F.col("s.end") + _one_us()).alias("session_end"), "pings", "on_trip_pings"))
     in_day = Window.partitionBy("driver_id", "day")
-    pieces = (pieces.withColumn("_first", F.col("session_start") == F.min("session_start").over(in_day))
-              .withColumn("_last", F.col("session_start") == F.max("session_start").over(in_day)))
-    inner = pieces.where(~F.col("_first") & ~F.col("_last"))
-    edge = pieces.where(F.col("_first") | F.col("_last"))
+    return (pieces.withColumn("edge", (F.col("session_start") == F.min("session_start").over(in_day))
+                              | (F.col("session_start") == F.max("session_start").over(in_day))))
+
+
+def chain_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole sessions from per-day pieces: only edge pieces can continue across midnight."""
+    inner = pieces.where(~F.col("edge"))
+    edge = pieces.where(F.col("edge"))
     chain = Window.partitionBy("driver_id").orderBy("session_start")
     starts = F.coalesce((F.col("session_start") >= F.lag("session_end").over(chain)).cast("int"), F.lit(1))
     chained = (edge.withColumn("_new", starts)
@@ -117,6 +109,27 @@ def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MIN
                     F.col("on_trip_pings").cast("bigint").alias("on_trip_pings")))
 
 
+def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Activity sessions of each driver: pings less than ``gap_minutes`` apart belong together.
+
+    A ping exactly one gap after the previous one starts a new session;
+    session_end is the last ping plus the gap.
+
+    Skew-safe in two levels, because one fleet account can hold a large share
+    of all pings:
+
+    1. Sessions are first built inside each (driver, UTC day) with Spark's
+       ``session_window``, so a busy driver is spread over all its days.
+    2. Only the first and last piece of each driver-day can continue across
+       midnight.  Those edge pieces (at most two per driver-day) are chained
+       per driver: a piece continues the previous one when it starts before
+       the previous piece's end.  Inner pieces are already complete.
+
+    The result equals sessionising each driver's whole ping history at once.
+    """
+    return chain_pieces(session_pieces(session_pings(silver), gap_minutes))
+
+
 def driver_online_sessions_direct(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """The same sessions from one ``session_window`` per driver (simpler, but a hot driver is one task)."""
     return (location_rows(silver)

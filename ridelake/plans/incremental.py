@@ -210,3 +210,40 @@ def driver_location_upsert(spark: SparkSession, bronze_stream: DataFrame, table:
     return run_available(bronze_stream.writeStream.foreachBatch(apply)
                          .option("checkpointLocation", checkpoint)
                          .trigger(availableNow=True).start())
+
+
+def merge_session_pings(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_id: int) -> None:
+    """Fold one batch of location pings into stored per-day session pieces; late pings are kept.
+
+    Pings are stored by (day, batch): a replayed batch overwrites its own
+    folders.  Pieces of the days the batch touched are then rebuilt from all
+    stored pings of those days, which is a pure function of the pings, so the
+    pieces never count a ping twice.  Other days are not read or rewritten.
+    """
+    from ridelake.operators.drivers import session_pieces, session_pings
+
+    base = store.rstrip("/")
+    pings = session_pings(silver_events(bronze_batch)).withColumn("batch", F.lit(batch_id))
+    (pings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(f"{base}/pings"))
+    touched = pings.select("day").distinct()
+    stored = spark.read.parquet(f"{base}/pings").join(touched, "day", "left_semi").drop("batch")
+    (session_pieces(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{base}/pieces"))
+
+
+def read_sessions(spark: SparkSession, store: str) -> DataFrame:
+    from ridelake.operators.drivers import chain_pieces
+    return chain_pieces(spark.read.parquet(f"{store.rstrip('/')}/pieces"))
+
+
+def driver_sessions_stream(spark: SparkSession, bronze_stream: DataFrame, store: str, checkpoint: str):
+    """Keep driver activity sessions current from a bronze stream without dropping late pings."""
+    from ridelake.streaming.common import run_available
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_session_pings(spark, batch, store, batch_id)
+
+    return run_available(bronze_stream.writeStream.foreachBatch(apply)
+                         .option("checkpointLocation", checkpoint)
+                         .trigger(availableNow=True).start())

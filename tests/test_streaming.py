@@ -107,3 +107,12 @@ def test_sliding_windows_stream_equals_batch(spark, bronze, feed, scratch):
     got = rows_of(read_state(spark, jobs.SURGE_WINDOW_STATE, f"{scratch}/s"))
     want = rows_of(jobs.surge_sliding(silver_events(bronze), watermark=None))
     assert_same_rows(got, want)
+
+
+def test_session_stream_equals_batch(spark, bronze, feed, scratch):
+    from ridelake.operators.drivers import driver_online_sessions
+    INC.driver_sessions_stream(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
+    INC.driver_sessions_stream(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
+    INC.merge_session_pings(spark, bronze.limit(0), f"{scratch}/s", 99)
+    got = rows_of(INC.read_sessions(spark, f"{scratch}/s"))
+    assert_same_rows(got, rows_of(driver_online_sessions(silver_events(bronze))))
