@@ -2,9 +2,7 @@
 
 import collections
 import datetime as dt
-import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.silver import silver_events

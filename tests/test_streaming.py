@@ -1,10 +1,8 @@
 """Streaming and incremental jobs: each must equal its batch answer and survive restarts."""
 
 import glob
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridelake.operators import dimensions as D
 from ridelake.operators import facts as FA
