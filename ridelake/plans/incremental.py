@@ -64,9 +64,7 @@ def _state_path(store: str, name: str) -> str:
 
 def merge_state(spark: SparkSession, spec, silver: DataFrame, store: str, batch_id: int) -> None:
     """Add one batch of silver rows into the stored additive state described by ``spec``."""
-    created: list[str] = []
-    _merge_fact(spark, spec, silver, store, batch_id, created)
-    storage.remove_created(spark, created)
+    _merge_fact(spark, spec, silver, store, batch_id)
 
 
 def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
@@ -74,8 +72,7 @@ def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
     return spec.finish(spark.read.parquet(_state_path(store, spec.name)).drop("_day", BATCH_COL))
 
 
-def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int,
-                created: list | None = None) -> None:
+def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int) -> None:
     path = _state_path(store, spec.name)
     part = spec.sums(silver).withColumn("_day", spec.day())
     if storage.exists(spark, path):
@@ -90,8 +87,9 @@ def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store:
     aggs = ([F.sum(c).alias(c) for c in spec.adds] + [F.max(c).alias(c) for c in spec.maxes])
     merged = (both.groupBy("_day", *spec.keys).agg(*aggs)
               .withColumn(BATCH_COL, F.lit(batch_id)))
-    # Materialise before overwriting: the merged rows are read from the same path.
-    merged = materialize(merged, f"merge-{spec.name}", created)
+    # Dynamic overwrite stages the new day folders and swaps them in at commit,
+    # so reading the old rows of the same days in this job is safe.  A commit
+    # interrupted between folders is repaired by the batch id check above.
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_day").parquet(path))
 
@@ -122,7 +120,7 @@ def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_
     created: list[str] = []
     silver = materialize(silver_events(bronze_batch), "merge-silver", created)
     for spec in FACT_STATES:
-        _merge_fact(spark, spec, silver, store, batch_id, created)
+        _merge_fact(spark, spec, silver, store, batch_id)
     for name, build, key in DIMENSIONS:
         _append_dimension(spark, name, build, key, silver, store)
     if with_rows:
