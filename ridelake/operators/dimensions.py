@@ -38,7 +38,13 @@ def dim_date(silver: DataFrame, ordered: bool = False) -> DataFrame:
     by (year, week_num).
     """
     days = silver.select(utc_day(F.col("event_ts")).alias("day")).distinct()
-    out = days.select(
+    out = dim_date_from_days(days)
+    return out.orderBy("day") if ordered else out
+
+
+def dim_date_from_days(days: DataFrame) -> DataFrame:
+    """Calendar parts of distinct days (column ``day``)."""
+    return days.select(
         date_key(F.col("day")).alias("date_sk"),
         "day",
         F.year("day").alias("year"),
@@ -47,7 +53,6 @@ def dim_date(silver: DataFrame, ordered: bool = False) -> DataFrame:
         (F.dayofweek("day") - 1).alias("weekday"),
         F.weekofyear("day").alias("week_num"),
     )
-    return out.orderBy("day") if ordered else out
 
 
 def dim_driver_enriched(silver: DataFrame, roster: DataFrame) -> DataFrame:

@@ -54,8 +54,6 @@ FACT_STATES = (
               lambda: utc_day(F.col("hour_bucket"))),
 )
 
-DIMENSIONS = (("dim_user", D.dim_user, "user_id"), ("dim_driver", D.dim_driver, "driver_id"),
-              ("dim_region", D.dim_region, "region"), ("dim_date", D.dim_date, "day"))
 
 
 def _state_path(store: str, name: str) -> str:
@@ -94,14 +92,28 @@ def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store:
      .partitionBy("_day").parquet(path))
 
 
-def _append_dimension(spark: SparkSession, name: str, build, key: str, silver: DataFrame, store: str) -> None:
-    path = f"{store.rstrip('/')}/{name}"
-    new = build(silver)
-    cols = new.columns
+def _append_keys(spark: SparkSession, silver: DataFrame, store: str) -> None:
+    """Append the natural keys not seen before, for all four dimensions in one job.
+
+    Keys live in one table of (kind, key) partitioned by kind; a replayed
+    batch adds nothing because new keys are found with an anti-join.
+    Appending while reading the same folder is safe: its listing is fixed
+    when the job is planned.
+    """
+    path = f"{store.rstrip('/')}/dimension_keys"
+    day = utc_day(F.col("event_ts")).cast("string")
+    kinds = [F.struct(F.lit(kind).alias("kind"), col.alias("key"))
+             for kind, col in _dimension_keys(day)]
+    new = (silver.select(F.explode(F.array(*kinds)).alias("k")).select("k.kind", "k.key")
+           .where(F.col("key").isNotNull()).distinct())
     if storage.exists(spark, path):
-        # Appending while reading the same folder is safe: the listing is fixed at planning.
-        new = new.join(spark.read.parquet(path).select(key), key, "left_anti").select(*cols)
-    new.write.mode("append").parquet(path)
+        new = new.join(spark.read.parquet(path), ["kind", "key"], "left_anti")
+    new.write.mode("append").partitionBy("kind").parquet(path)
+
+
+def _dimension_keys(day: F.Column):
+    return (("user_id", F.col("user_id")), ("driver_id", F.col("driver_id")),
+            ("region", F.col("region")), ("day", day))
 
 
 # Row-level tables: one row per silver row, so a batch only ever adds rows.
@@ -121,8 +133,7 @@ def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_
     silver = materialize(silver_events(bronze_batch), "merge-silver", created)
     for spec in FACT_STATES:
         _merge_fact(spark, spec, silver, store, batch_id)
-    for name, build, key in DIMENSIONS:
-        _append_dimension(spark, name, build, key, silver, store)
+    _append_keys(spark, silver, store)
     if with_rows:
         for name, build in ROW_TABLES:
             build(silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/batch={batch_id}")
@@ -152,7 +163,14 @@ def read_fact(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def read_dimension(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{store.rstrip('/')}/{name}")
+    """A dimension rebuilt from its stored natural keys (surrogates are hashes of them)."""
+    keys = spark.read.parquet(f"{store.rstrip('/')}/dimension_keys")
+    kind, sk = {"dim_user": ("user_id", "user_sk"), "dim_driver": ("driver_id", "driver_sk"),
+                "dim_region": ("region", "region_sk"), "dim_date": ("day", None)}[name]
+    rows = keys.where(F.col("kind") == kind).select(F.col("key").alias(kind))
+    if name == "dim_date":
+        return D.dim_date_from_days(rows.select(F.col("day").cast("date").alias("day")))
+    return rows.select(F.md5(F.col(kind)).alias(sk), kind)
 
 
 def gold_incremental_merge(spark: SparkSession, bronze_stream: DataFrame, store: str, checkpoint: str):
