@@ -98,13 +98,19 @@ def duplicate_event_report(bronze: DataFrame) -> DataFrame:
 def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
     """For ids whose copies disagree: each differing column and its number of distinct values.
 
-    Step 1 finds, in one aggregation per id, the ids where some column holds
-    two values (min != max, or NULL mixed with a value).  Step 2 unpivots only
+    Step 1 keeps ids present in several rows and finds, in one aggregation per
+    id, those where some column holds two values (min != max, or NULL mixed
+    with a value).  Step 2 unpivots only
     the rows of those ids and counts distinct values (NULL counted) per
     (id, column).  Doubles are compared through their exact text form.
     """
     others = [c for c in BRONZE_NAMES if c != "event_id"]
     rows = bronze.where(F.col("event_id").isNotNull())
+    # Most ids occur once: a cheap hash count keeps only repeated ids, so the
+    # string minimum/maximum below (a sort-based aggregate) sees few rows.
+    repeated = (rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("_c"))
+                .where(F.col("_c") >= 2).select("event_id"))
+    rows = rows.join(repeated, "event_id", "left_semi")
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in others:
         aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"),
