@@ -2,9 +2,8 @@
 
 A refresh writes silver once, then builds every dimension and fact from the
 written silver (not from a recomputed plan).  Each run writes a new version
-folder and publishes it by replacing a small ``_CURRENT`` pointer last, so a
-failed run leaves the previous tables readable and a rerun never exposes a
-partial table.
+folder and publishes it last with a new marker file, so a failed run leaves
+the previous tables readable and a rerun never exposes a partial table.
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def _write_counted(df: DataFrame, path: str) -> int:
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
-    return storage.read_text(spark, f"{target.rstrip('/')}/_CURRENT")
+    return storage.latest(spark, target)
 
 
 def read_gold(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -70,7 +69,7 @@ def gold_refresh(spark: SparkSession, bronze: DataFrame, target: str, dedup: boo
     stored = spark.read.parquet(f"{base}/silver")
     for name in GOLD_TABLES:
         counts.append((name, _write_counted(BUILDERS[name](stored), f"{base}/{name}")))
-    storage.write_text(spark, f"{target.rstrip('/')}/_CURRENT", version)
+    storage.publish(spark, target, version)
     return spark.createDataFrame(counts, REFRESH_COLUMNS)
 
 

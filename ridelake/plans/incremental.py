@@ -193,7 +193,7 @@ def merge_locations(spark: SparkSession, bronze_batch: DataFrame, table: str, ba
     """Fold one batch of location updates into the latest-position table.
 
     The table is small (one row per driver) and each batch writes a complete
-    new version ``v=<batch_id>``, published through ``_CURRENT``; a replayed
+    new version ``v=<batch_id>`` and publishes it with a marker file; a replayed
     batch rewrites the same version, so it is applied once.  Older late
     updates never win because the choice is the same associative minimum the
     batch query uses.
@@ -201,19 +201,18 @@ def merge_locations(spark: SparkSession, bronze_batch: DataFrame, table: str, ba
     from ridelake.operators.drivers import latest_position, location_rows
 
     new = _location_view(location_rows(silver_events(bronze_batch)))
-    current = storage.read_text(spark, f"{table}/_CURRENT")
-    if current is not None and int(current) < batch_id:
+    current = storage.latest(spark, table)
+    if current is not None and int(current) >= batch_id:
+        return
+    if current is not None:
         old = spark.read.parquet(f"{table}/v={current}").withColumnRenamed("last_ts", "event_ts")
         new = new.unionByName(_location_view(old))
-    elif current is not None and int(current) >= batch_id:
-        return
     latest_position(new).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    storage.write_text(spark, f"{table}/_CURRENT", str(batch_id))
+    storage.publish(spark, table, str(batch_id))
 
 
 def read_locations(spark: SparkSession, table: str) -> DataFrame:
-    current = storage.read_text(spark, f"{table}/_CURRENT")
-    return spark.read.parquet(f"{table}/v={current}")
+    return spark.read.parquet(f"{table}/v={storage.latest(spark, table)}")
 
 
 def driver_location_upsert(spark: SparkSession, bronze_stream: DataFrame, table: str, checkpoint: str):

@@ -16,33 +16,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename over the target."""
+def publish(spark: SparkSession, folder: str, name: str) -> None:
+    """Record ``name`` as the newest published entry of ``folder`` without touching older ones.
+
+    Each publication is a new, empty marker file whose name starts with a
+    zero-padded millisecond clock and a counter, so readers take the greatest
+    name.  Creating one file is atomic on HDFS and object stores, and nothing
+    written earlier is modified or removed.
+    """
+    import time
+
     jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    base, fs = _fs(spark, f"{folder.rstrip('/')}/_published")
+    existing = fs.listStatus(base) if fs.exists(base) else []
+    stamp = max([int(time.time() * 1000)] + [int(st.getPath().getName().split("_")[0]) + 1 for st in existing])
+    fs.create(jvm.org.apache.hadoop.fs.Path(base, f"{stamp:015d}_{name}"), False).close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
+def latest(spark: SparkSession, folder: str) -> str | None:
+    """The newest name recorded by :func:`publish`, or None."""
+    base, fs = _fs(spark, f"{folder.rstrip('/')}/_published")
+    if not fs.exists(base):
         return None
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, path)
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(base))
+    return names[-1].split("_", 1)[1] if names else None
 
 
 def remove_created(spark: SparkSession, paths: list[str]) -> None:

@@ -94,17 +94,30 @@ def hourly_event_counts(silver_stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def read_hourly_counts(spark, path: str) -> DataFrame:
+    """The newest complete result written by :func:`event_type_hourly_counts`."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest = sorted(st.getPath().getName() for st in fs.listStatus(base)
+                    if st.getPath().getName().startswith("batch="))[-1]
+    return spark.read.parquet(f"{path}/{newest}")
+
+
 def event_type_hourly_counts(bronze_stream: DataFrame, path: str, checkpoint: str):
     """Events per UTC hour and event type, kept current; late rows update their own hour.
 
     The aggregate runs in complete mode: its result is bounded by hours times
-    event types, so every batch rewrites that small table (idempotent per
-    batch), while the state store makes restarts count each row once.
+    event types, so every batch writes that small table whole into its own
+    ``batch=`` folder (idempotent per batch; read the newest with
+    :func:`read_hourly_counts`), while the state store makes restarts count
+    each row once.
     """
     counts = hourly_event_counts(silver_events(bronze_stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # Each batch writes its complete result to its own folder; readers take the newest.
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return run_available(counts.writeStream.outputMode("complete").foreachBatch(write)
                          .option("checkpointLocation", checkpoint)

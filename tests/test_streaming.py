@@ -53,7 +53,7 @@ def test_silver_dedup_stream_keeps_first_arrival(spark, bronze, feed, scratch):
 def test_hourly_counts_stream_equals_batch(spark, bronze, feed, scratch):
     jobs.event_type_hourly_counts(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
     jobs.event_type_hourly_counts(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
-    got = rows_of(spark.read.parquet(f"{scratch}/out"))
+    got = rows_of(jobs.read_hourly_counts(spark, f"{scratch}/out"))
     assert_same_rows(got, rows_of(jobs.hourly_event_counts(silver_events(bronze))))
 
 
