@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.timestamps import parse_event_ts
 
+# Made-up event-time strings, valid and deliberately malformed, with the expected instant.
 CASES = [
     ("2025-12-01T10:15:30.123456Z", dt.datetime(2025, 12, 1, 10, 15, 30, 123456)),
     ("2025-12-01T10:15:30Z", dt.datetime(2025, 12, 1, 10, 15, 30)),
