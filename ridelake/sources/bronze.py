@@ -14,19 +14,24 @@ def bronze_rows(conformed: DataFrame) -> DataFrame:
     return conformed.select(*BRONZE_NAMES)
 
 
-def bronze_append(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
+def bronze_append(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Append rows to the bronze table, creating it on first use; report the count.
 
-    No dedup: loading the same objects twice doubles the table.  Empty input
-    does nothing, not even the create.  The count comes from an Observation
-    of the write itself, so the input is not scanned a second time.
+    ``table`` is a folder path (anything containing ``/``) or a catalog table
+    name, written with ``saveAsTable``.  No dedup: loading the same objects
+    twice doubles the table.  Empty input does nothing, not even the create.
+    The count comes from an Observation of the write itself, so the input is
+    not scanned a second time.
     """
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMA.fields])
     if rows.isEmpty():
         return spark.createDataFrame([(0,)], "appended bigint")
     obs = Observation("bronze_append")
-    (rows.observe(obs, F.count(F.lit(1)).alias("n"))
-     .write.format("parquet").mode("append").save(table_path))
+    writer = rows.observe(obs, F.count(F.lit(1)).alias("n")).write.format("parquet").mode("append")
+    if "/" in table:
+        writer.save(table)
+    else:
+        writer.saveAsTable(table)
     return spark.createDataFrame([(int(obs.get["n"]),)], "appended bigint")
 
 
@@ -35,16 +40,22 @@ def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def bronze_incremental(spark: SparkSession, root: str, table_path: str, checkpoint: str,
-                       prefix: str = "landing", suffix: str = ".json"):
+                       prefix: str = "landing", suffix: str = ".json",
+                       max_files_per_trigger: int | None = None):
     """Load landing objects not loaded before into bronze; each object exactly once.
 
     A file-source stream over the landing prefix records every object it has
     read in its checkpoint, and the Parquet sink commits each batch once, so
     any number of runs and restarts load each object once and a run without
     new objects adds nothing.  Runs as ``availableNow``: it drains what is
-    there and stops.  Returns the finished query.
+    there and stops, in micro-batches of at most ``max_files_per_trigger``
+    objects when given (bounding each batch after a long outage).  Returns
+    the finished query.
     """
-    files = (spark.readStream.format("text")
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = (reader
              .option("wholetext", "true")
              .option("pathGlobFilter", f"*{suffix}")
              .option("recursiveFileLookup", "true")

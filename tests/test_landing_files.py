@@ -104,3 +104,12 @@ def test_gold_refresh_laws(spark, scratch):
     assert all(dedup[k] <= first[k] for k in first)
     t2 = read_gold(spark, f"{scratch}/gold2", "fact_trips")
     assert t2.count() == t2.select("trip_sk").distinct().count()
+
+
+def test_bronze_incremental_in_small_batches(spark, scratch):
+    objs = objects_of(spark, "sf0.001")
+    write_objects(f"{scratch}/root", objs)
+    BR.bronze_incremental(spark, f"{scratch}/root", f"{scratch}/bronze", f"{scratch}/ck", max_files_per_trigger=7)
+    got = rows_of(BR.read_bronze(spark, f"{scratch}/bronze"))
+    want = rows_of(BR.bronze_rows(LA.bronze_conform(LA.scan_landing(spark, f"{scratch}/root"))))
+    assert_same_rows(got, want)
