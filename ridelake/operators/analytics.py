@@ -247,34 +247,41 @@ def surge_demand_correlation(silver: DataFrame) -> DataFrame:
                            F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation")))
 
 
-def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60) -> DataFrame:
+def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60, bucket_minutes: int = 60) -> DataFrame:
     """Attach to each completed trip the latest surge announced in its region within the hour before.
 
     An as-of join without pairing rows: trips and surge rows are merged into
-    one stream keyed by (region, hour bucket).  A surge row is copied into its
-    own bucket and the next one, so every trip sees all surges of the previous
-    60 minutes inside its own bucket.  A running ``last`` over the bucket,
-    ordered by time (surges before trips at equal times), gives the latest
-    surge at or before each trip; it counts only if it is at most
-    ``lookback_minutes`` old.  Partitions are (region, hour), so a busy region
-    is spread over all its hours.
+    one stream keyed by (region, time bucket).  A surge row is copied into its
+    own bucket and the next ceil(lookback / bucket) buckets, so every trip sees
+    all surges of its lookback inside its own bucket.  A running ``last`` over
+    the bucket, ordered by time (surges before trips at equal times, then by
+    multiplier so ties go to the largest), gives the latest surge at or before
+    each trip; it counts only if it is at most ``lookback_minutes`` old.
+    Partitions are (region, bucket), so a busy region is spread over its
+    buckets; narrower buckets spread a hot hour further at the price of more
+    surge copies.
     """
-    if lookback_minutes > 60:
-        raise ValueError("buckets are one hour wide; the lookback must not exceed 60 minutes")
+    copies = -(-lookback_minutes // bucket_minutes) + 1
+    width = F.expr(f"INTERVAL {bucket_minutes} MINUTES")
+
+    def bucket(ts):
+        secs = bucket_minutes * 60
+        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / secs) * secs)
+
     trips = (completed_rows(silver)
              .select("event_id", "event_ts", "region", "fare_amount")
              .withColumn("_kind", F.lit(1))
-             .withColumn("_bucket", utc_hour(F.col("event_ts")))
+             .withColumn("_bucket", bucket(F.col("event_ts")))
              .withColumn("_surge", F.lit(None).cast("struct<ts:timestamp,m:double>")))
     surges = (silver.where((F.col("event_type") == SURGE_EVENT) & F.col("region").isNotNull()
                            & F.col("surge_multiplier").isNotNull())
               .select(F.col("event_ts"), "region", "surge_multiplier"))
+    own = bucket(F.col("event_ts"))
     shifted = surges.select(
         F.lit(None).cast("string").alias("event_id"), "event_ts", "region",
         F.lit(None).cast("double").alias("fare_amount"),
         F.lit(0).alias("_kind"),
-        F.explode(F.array(utc_hour(F.col("event_ts")),
-                          utc_hour(F.col("event_ts")) + F.expr("INTERVAL 1 HOUR"))).alias("_bucket"),
+        F.explode(F.array(*[own + width * F.lit(i) for i in range(copies)])).alias("_bucket"),
         F.struct(F.col("event_ts").alias("ts"), F.col("surge_multiplier").alias("m")).alias("_surge"))
     both = trips.where(F.col("region").isNotNull()).unionByName(shifted)
     w = (Window.partitionBy("region", "_bucket")

@@ -215,3 +215,10 @@ def test_event_lag_profile_within_rank_bound(spark, base):
         for p, val in ((0.5, g.p50_lag_seconds), (0.95, g.p95_lag_seconds), (0.99, g.p99_lag_seconds)):
             ranks = [i + 1 for i, x in enumerate(v) if abs(x - val) < 1e-6]
             assert ranks and min(abs(rk - math.ceil(p * len(v))) for rk in ranks) <= 0.01 * len(v) + 1
+
+
+@pytest.mark.parametrize("bucket", [7, 15, 60])
+def test_asof_bucket_width_does_not_change_result(spark, base, bucket):
+    from ridelake.operators.analytics import trip_surge_asof
+    s = runs.silver(spark, base)
+    assert_same_rows(rows_of(trip_surge_asof(s, bucket_minutes=bucket)), rows_of(trip_surge_asof(s)))
