@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import grid_cell, haversine_km
 from ridelake.functions.timestamps import utc_day, utc_hour
+from ridelake.operators.facts import COMPLETED as COMPLETED_TYPE
 from ridelake.operators.facts import completed_rows
 from ridelake.schemas import SURGE_EVENT
 
@@ -74,13 +75,11 @@ def heavy_hitter_drivers(silver: DataFrame, share: float = 0.05) -> DataFrame:
     becomes one partial count per task), so the counts reported are exact.
     """
     rows = silver.where(F.col("driver_id").isNotNull())
+    # N is one number: a global count (no shuffle) computed first, then used as a literal.
+    n = rows.count()
     per_driver = rows.groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    # The total comes from the per-driver counts, so both branches share one scan and exchange.
-    total = per_driver.agg(F.sum("est_rows").alias("_n"))
-    joined = (per_driver.withColumn("_one", F.lit(1))
-              .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one"))
-    return (joined.where(F.col("est_rows") >= F.lit(share) * F.col("_n"))
-            .select("driver_id", "est_rows", (F.col("est_rows") / F.col("_n")).alias("est_share")))
+    return (per_driver.where(F.col("est_rows") >= F.lit(share * n))
+            .select("driver_id", "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")))
 
 
 def fare_rate_regression(silver: DataFrame) -> DataFrame:
@@ -206,21 +205,21 @@ def user_weekly_retention(silver: DataFrame) -> DataFrame:
 
     A rider's cohort is the ISO week (its Monday) of their first completed trip.
     For every cohort and week offset >= 0 with activity: the cohort size and
-    the cohort's riders with a completed trip that week.  Rows are first
-    reduced to distinct (rider, week) pairs, so a frequent rider costs one row
-    per active week in the join.
+    the cohort's riders with a completed trip that week.  One scan: rows are
+    reduced to distinct (rider, week) pairs, a per-rider window (at most one
+    row per active week) finds the cohort, and the cohort size is the count at
+    offset 0, where every cohort rider is active by definition.
     """
     weeks = (completed_rows(silver).where(F.col("user_id").isNotNull())
              .select("user_id", F.date_trunc("week", F.col("event_ts")).cast("date").alias("week"))
              .distinct())
-    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    active = weeks.join(first, "user_id")
-    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.groupBy("cohort_week",
+    cohort = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    counts = (cohort.groupBy("cohort_week",
                              (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
               .agg(F.count(F.lit(1)).alias("active_riders")))
-    return (counts.join(sizes, "cohort_week")
-            .select("cohort_week", "week_offset", "cohort_size", "active_riders"))
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_riders"))).over(
+        Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "week_offset", size.alias("cohort_size"), "active_riders")
 
 
 def surge_demand_correlation(silver: DataFrame) -> DataFrame:
@@ -250,55 +249,43 @@ def surge_demand_correlation(silver: DataFrame) -> DataFrame:
 def trip_surge_asof(silver: DataFrame, lookback_minutes: int = 60, bucket_minutes: int = 60) -> DataFrame:
     """Attach to each completed trip the latest surge announced in its region within the hour before.
 
-    An as-of join without pairing rows: trips and surge rows are merged into
-    one stream keyed by (region, time bucket).  A surge row is copied into its
-    own bucket and the next ceil(lookback / bucket) buckets, so every trip sees
-    all surges of its lookback inside its own bucket.  A running ``last`` over
-    the bucket, ordered by time (surges before trips at equal times, then by
-    multiplier so ties go to the largest), gives the latest surge at or before
-    each trip; it counts only if it is at most ``lookback_minutes`` old.
-    Partitions are (region, bucket), so a busy region is spread over its
-    buckets; narrower buckets spread a hot hour further at the price of more
-    surge copies.
+    An as-of join without pairing rows, in one scan: completed trips and surge
+    rows are merged into one stream keyed by (region, time bucket).  A surge
+    row is copied into its own bucket and the next ceil(lookback / bucket)
+    buckets, so every trip sees all surges of its lookback inside its own
+    bucket.  A running ``last`` over the bucket, ordered by time (surges before
+    trips at equal times, then by multiplier so ties go to the largest), gives
+    the latest surge at or before each trip; it counts only if it is at most
+    ``lookback_minutes`` old.  Trips with a NULL region share no bucket with
+    any surge and get none.  Partitions are (region, bucket), so a busy region
+    is spread over its buckets; narrower buckets spread a hot hour further at
+    the price of more surge copies.
     """
     copies = -(-lookback_minutes // bucket_minutes) + 1
     width = F.expr(f"INTERVAL {bucket_minutes} MINUTES")
-
-    def bucket(ts):
-        secs = bucket_minutes * 60
-        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / secs) * secs)
-
-    trips = (completed_rows(silver)
-             .select("event_id", "event_ts", "region", "fare_amount")
-             .withColumn("_kind", F.lit(1))
-             .withColumn("_bucket", bucket(F.col("event_ts")))
-             .withColumn("_surge", F.lit(None).cast("struct<ts:timestamp,m:double>")))
-    surges = (silver.where((F.col("event_type") == SURGE_EVENT) & F.col("region").isNotNull()
-                           & F.col("surge_multiplier").isNotNull())
-              .select(F.col("event_ts"), "region", "surge_multiplier"))
-    own = bucket(F.col("event_ts"))
-    shifted = surges.select(
-        F.lit(None).cast("string").alias("event_id"), "event_ts", "region",
-        F.lit(None).cast("double").alias("fare_amount"),
-        F.lit(0).alias("_kind"),
-        F.explode(F.array(*[own + width * F.lit(i) for i in range(copies)])).alias("_bucket"),
-        F.struct(F.col("event_ts").alias("ts"), F.col("surge_multiplier").alias("m")).alias("_surge"))
-    both = trips.where(F.col("region").isNotNull()).unionByName(shifted)
+    secs = bucket_minutes * 60
+    own = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_ts")) / secs) * secs)
+    is_trip = F.col("event_type") == COMPLETED_TYPE
+    is_surge = ((F.col("event_type") == SURGE_EVENT) & F.col("region").isNotNull()
+                & F.col("surge_multiplier").isNotNull())
+    both = (silver.where(is_trip | is_surge)
+            .select("event_id", "event_ts", "region", "fare_amount",
+                    F.when(is_trip, 1).otherwise(0).alias("_kind"),
+                    F.explode(F.when(is_trip, F.array(own))
+                              .otherwise(F.array(*[own + width * F.lit(i) for i in range(copies)])))
+                    .alias("_bucket"),
+                    F.when(~is_trip, F.struct(F.col("event_ts").alias("ts"),
+                                              F.col("surge_multiplier").alias("m"))).alias("_surge")))
     w = (Window.partitionBy("region", "_bucket")
          .orderBy("event_ts", "_kind", F.col("_surge.m"))
          .rowsBetween(Window.unboundedPreceding, 0))
     tagged = (both.withColumn("_last", F.last("_surge", ignorenulls=True).over(w))
               .where(F.col("_kind") == 1))
     fresh = F.col("_last.ts") >= F.col("event_ts") - F.expr(f"INTERVAL {lookback_minutes} MINUTES")
-    matched = tagged.select(
+    return tagged.select(
         "event_id", "event_ts", "region", "fare_amount",
         F.when(fresh, F.col("_last.m")).alias("surge_multiplier"),
         F.when(fresh, F.col("_last.ts")).alias("surge_ts"))
-    no_region = (completed_rows(silver).where(F.col("region").isNull())
-                 .select("event_id", "event_ts", "region", "fare_amount",
-                         F.lit(None).cast("double").alias("surge_multiplier"),
-                         F.lit(None).cast("timestamp").alias("surge_ts")))
-    return matched.unionByName(no_region)
 
 
 # Reference SQL (DuckDB dialect); each expects a view named silver.

@@ -18,17 +18,6 @@ from ridelake.schemas import SURGE_EVENT
 GRAINS = ("day", "week", "month")
 
 
-def _with_total(agg: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row global total to every row of an aggregate.
-
-    The total is a global aggregate, so it is exactly one row and safe to
-    broadcast; the join is an equi-join on a constant key.
-    """
-    return (agg.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
-
-
 def report_revenue_trend(silver: DataFrame, grain: str = "day") -> DataFrame:
     """Completed trips and revenue per day, ISO week (Monday) or month.
 
@@ -95,12 +84,11 @@ def revenue_by_payment_type(silver: DataFrame) -> DataFrame:
     done = completed_rows(silver)
     agg = (done.groupBy("payment_type")
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
-    # Sum of the group revenues equals the sum of all non-NULL fares, and reuses the same exchange.
-    total = agg.agg(F.sum("revenue").alias("_total"))
-    return (_with_total(agg, total)
-            .select("payment_type", "trips", "revenue",
-                    F.when(F.col("_total") != 0, F.try_divide(F.col("revenue"), F.col("_total")))
-                    .alias("revenue_share")))
+    # The total is one number: a global aggregate computed first (no join of any kind).
+    total = done.agg(F.sum("fare_amount")).first()[0]
+    share = (F.try_divide(F.col("revenue"), F.lit(total)) if total not in (None, 0)
+             else F.lit(None).cast("double"))
+    return agg.select("payment_type", "trips", "revenue", share.alias("revenue_share"))
 
 
 def revenue_by_vehicle_type(silver: DataFrame) -> DataFrame:
