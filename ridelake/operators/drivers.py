@@ -92,21 +92,24 @@ def session_pieces(pings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
 
 def chain_pieces(pieces: DataFrame) -> DataFrame:
-    """Whole sessions from per-day pieces: only edge pieces can continue across midnight."""
-    inner = pieces.where(~F.col("edge"))
-    edge = pieces.where(F.col("edge"))
-    chain = Window.partitionBy("driver_id").orderBy("session_start")
+    """Whole sessions from per-day pieces: only edge pieces can continue across midnight.
+
+    One pass: the chaining window is keyed by (driver, group), where all edge
+    pieces of a driver share one group and every inner piece is its own group,
+    so inner pieces pass through untouched and only the (at most two per
+    driver-day) edge pieces are ordered together.
+    """
+    group = F.when(F.col("edge"), F.lit(None).cast("timestamp")).otherwise(F.col("session_start"))
+    keyed = pieces.withColumn("_group", group)
+    chain = Window.partitionBy("driver_id", "_group").orderBy("session_start")
     starts = F.coalesce((F.col("session_start") >= F.lag("session_end").over(chain)).cast("int"), F.lit(1))
-    chained = (edge.withColumn("_new", starts)
-               .withColumn("_sid", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy("driver_id", "_sid")
-               .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                    F.sum("pings").alias("pings"), F.sum("on_trip_pings").alias("on_trip_pings")))
-    cols = ["driver_id", "session_start", "session_end", "pings", "on_trip_pings"]
-    return (inner.select(*cols).unionByName(chained.select(*cols))
-            .select("driver_id", "session_start", "session_end",
-                    F.col("pings").cast("bigint").alias("pings"),
-                    F.col("on_trip_pings").cast("bigint").alias("on_trip_pings")))
+    return (keyed.withColumn("_new", starts)
+            .withColumn("_sid", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("driver_id", "_group", "_sid")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("pings").cast("bigint").alias("pings"),
+                 F.sum("on_trip_pings").cast("bigint").alias("on_trip_pings"))
+            .select("driver_id", "session_start", "session_end", "pings", "on_trip_pings"))
 
 
 def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
