@@ -85,9 +85,12 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = 1 - F.length("clean_text") / F.greatest(F.length("text"), F.lit(1))
     judged = counted.withColumns({"base_failed": failed, "lost_share": lost})
+    # Spark moves filters below deterministic columns and would evaluate all of this once more for each
+    # mention of "kept"; a column that counts as non-deterministic keeps them above.
+    kept = (F.spark_partition_id() >= 0) & ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST)
     return judged.select(
         F.col("id").alias(id_col), *(F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        "base_failed", "lost_share", (~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST)).alias("kept"), "clean_text",
+        "base_failed", "lost_share", kept.alias("kept"), "clean_text",
     )
 
 
