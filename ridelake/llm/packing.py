@@ -11,9 +11,11 @@ for one rest at the end of a partition.
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from itertools import batched, chain, count, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,14 @@ END_OF_TEXT = 2
 STEP_TOKENS = 32 * 4096
 #: Tokens that wait for a place in a task before sequences are closed.
 WAITING_TOKENS = 1_000_000
-KNOWN_PARTS = 400_000
-_PARTS = regex.compile(r"\p{L}+|[^\p{L}]+")
+KNOWN_PARTS = 700_000
+#: Contractions, special tokens and combining characters may reach over parts; words with them stay whole.
+_PARTS = regex.compile(r"[^\n]*(?:['\p{M}]|<\|)[^\n]*|\p{L}+|[^\p{L}\n]+|\n")
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
 class WordTokenizer:
@@ -42,38 +50,52 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def _ids_of(self, words: list[str]) -> list[np.ndarray]:
-        # Contractions, special tokens and characters that may merge with their neighbours stay whole.
-        parts = [[w] if "'" in w or "<|" in w or not is_normalized("NFC", w) else _PARTS.findall(w) for w in words]
-        if len(self.known) > KNOWN_PARTS:
-            self.known.clear()
-        known = self.known
-        new = list({p for ps in parts for p in ps if p not in known})
-        for i in range(0, len(new), 20_000):
-            some = new[i : i + 20_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update((p, np.array(x.ids, np.uint32)) for p, x in zip(some, found, strict=True))
-        return [known[ps[0]] if len(ps) == 1 else np.concatenate([known[p] for p in ps]) for ps in parts]
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        codes: dict[bytes, int] = {}
-        rows = [[codes.setdefault(w, len(codes)) for w in t.encode("utf-8", "replace").split()] for t in texts]
-        if not codes:
-            yield from (np.empty(0, np.uint32) for _ in texts)
-            return
-        ids = self._ids_of([w.decode() for w in codes])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts, flat = np.cumsum(lengths) - lengths, np.concatenate(ids)
-        for row in rows:
-            at = np.array(row, np.int64)
-            n = lengths[at]
-            shift = starts[at] - (np.cumsum(n) - n)
-            yield flat[np.repeat(shift, n) + np.arange(n.sum())]
+        words = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(words.values()) + 1, bool)
+        self.ends_word[[i for word, i in words.items() if word.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: dict[str, int] = defaultdict(count().__next__)
+        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts; encoded in one go if each of them turns out to be one word to the tokenizer."""
+        ids = np.array(self.tokenizer.encode(" ".join(parts), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) == len(parts) and all(map(str.isalpha, parts)):
+            return np.diff(ends, prepend=-1), ids
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all of them in a row."""
+        if len(self.parts) > KNOWN_PARTS:
+            self._forget()
+        end = self.parts["\n"]
+        codes = np.fromiter(map(self.parts.__getitem__, _PARTS.findall("\n".join(words) + "\n")), np.int64)
+        new = list(islice(self.parts, len(self.lengths), None))
+        found = [self._encode(list(some)) for letters, group in groupby(new, str.isalpha) for some in batched(group, 1000)]
+        self.lengths = np.concatenate([self.lengths, *(n for n, _ in found)])
+        self.ids = np.concatenate([self.ids, *(ids for _, ids in found)])
+        lengths = self.lengths[codes]
+        ends = np.flatnonzero(codes == end)
+        return np.diff(np.cumsum(lengths)[ends], prepend=0), self.ids[_ranges((np.cumsum(self.lengths) - self.lengths)[codes], lengths)]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        codes: dict[bytes, int] = defaultdict(count().__next__)
+        rows = [t.encode("utf-8", "replace").split() for t in texts]
+        at = np.fromiter(map(codes.__getitem__, chain.from_iterable(rows)), np.int64)
+        if not len(at):
+            return [np.zeros(0, np.uint32) for _ in texts]
+        lengths, ids = self._ids_of([w.decode() for w in codes])
+        flat = ids[_ranges((np.cumsum(lengths) - lengths)[at], lengths[at])]
+        before = np.concatenate([[0], np.cumsum(lengths[at])])
+        return np.split(flat, before[np.cumsum([len(r) for r in rows])[:-1]])
 
 
 @lru_cache(maxsize=2)
