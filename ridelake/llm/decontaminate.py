@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,19 +103,17 @@ def search_text(text: str, index: ItemIndex, threshold: float = THRESHOLD, overl
     words = words_of(text)
     if not words:
         return []
-    codes = np.fromiter((index.terms.get(w, -1) for w in words), np.int64, len(words))
+    codes = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
     step = index.passage_words
     starts = np.arange(0, len(words), step)
     sums = np.concatenate([[0], np.cumsum(index.highest[codes])])
-    possible = sums[np.minimum(starts + 2 * step, len(words))] - sums[starts] >= threshold
+    possible = sums[np.minimum(starts + 2 * step, len(words))] - sums[starts] >= threshold - 1e-9
     best: dict[int, tuple] = {}
     for start in starts[possible].tolist():
         terms = np.unique(codes[start : start + 2 * step])
-        terms = terms[terms >= 0]
-        if index.highest[terms].sum() < threshold:
-            continue
-        triples = _triples(words[start : start + 2 * step])
-        for item, score in _retrieve(index, terms, threshold - 1e-9):
+        hits = list(_retrieve(index, terms[terms >= 0], threshold - 1e-9))
+        triples = _triples(words[start : start + 2 * step]) if hits else set()
+        for item, score in hits:
             shares = [len(part & triples) / len(part) if part else 1.0 for part in index.parts[item]]
             if min(shares) >= overlap and (item not in best or score > best[item][1]):
                 best[item] = (index.ids[item], min(score, 1.0), *shares, start)
