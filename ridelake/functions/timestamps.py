@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time layout: date, 'T' or one space, time, optional 1-6 digit
-# fraction, optional 'Z' or +HH:MM / -HH:MM offset.  Anything else is not a time.
-EVENT_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# fraction, optional 'Z' or +HH:MM / -HH:MM offset.  Anything else is not a time, a final
+# line break included (which "$" would let pass).
+EVENT_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_event_ts(text: Column) -> Column:

@@ -227,7 +227,7 @@ def surge_demand_correlation(silver: DataFrame) -> DataFrame:
 
     Hours are the UTC event hours in which the region had surge rows with a
     multiplier; an hour without completed trips counts as 0 trips.  NULL when
-    fewer than two hours or a series is constant.
+    fewer than two hours or a series is constant (up to rounding errors).
     """
     surge = (silver.where((F.col("event_type") == SURGE_EVENT) & F.col("region").isNotNull())
              .groupBy("region", utc_hour(F.col("event_ts")).alias("hour"))
@@ -240,9 +240,9 @@ def surge_demand_correlation(silver: DataFrame) -> DataFrame:
     return (joined.groupBy("region")
             .agg(F.count(F.lit(1)).alias("hours"),
                  F.covar_pop("avg_surge", "trips").alias("_c"),
-                 F.var_pop("avg_surge").alias("_vx"), F.var_pop("trips").alias("_vy"))
+                 F.var_pop("avg_surge").alias("_vx"), F.var_pop("trips").alias("_vy"), F.avg("avg_surge").alias("_m"))
             .select("region", "hours",
-                    F.when((F.col("hours") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+                    F.when((F.col("hours") >= 2) & (F.col("_vx") > 1e-20 * F.col("_m") * F.col("_m")) & (F.col("_vy") > 0),
                            F.col("_c") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation")))
 
 

@@ -19,15 +19,16 @@ def _silver_projection(bronze: DataFrame) -> list[Column]:
     return cols
 
 
-def silver_events(bronze: DataFrame) -> DataFrame:
+def silver_events(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean bronze rows.
 
     ``timestamp`` text becomes the instant ``event_ts`` (third column) and
     ``region`` moves last.  Rows whose event_id, event_type or event_ts is NULL
     are dropped; everything else passes unchanged (no trimming, case folding or
-    dedup), so empty-string ids and odd event types survive.  Narrow: no shuffle.
+    dedup), so empty-string ids and odd event types survive.  Columns named in
+    ``keep`` are added at the end.  Narrow: no shuffle.
     """
-    return (bronze.select(*_silver_projection(bronze))
+    return (bronze.select(*_silver_projection(bronze), *keep)
             .where(F.col("event_id").isNotNull() & F.col("event_type").isNotNull()
                    & F.col("event_ts").isNotNull()))
 

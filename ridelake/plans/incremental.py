@@ -1,264 +1,124 @@
-"""Incremental maintenance of the daily and hourly facts and the dimensions.
-
-Each fact is stored as its additive state (counts, sums, maxima) partitioned
-by UTC day.  A batch of new bronze rows is aggregated on its own, and only the
-day partitions it touches are rewritten: stored rows of those days plus the
-batch aggregate are re-aggregated and written back with dynamic partition
-overwrite.  Untouched days are never read or rewritten.  The result always
-equals a full rebuild because every stored measure is additive.
-
-Exactly once: every rewritten partition records the id of the batch that
-wrote it.  A batch replayed after a failure skips the days that already carry
-its id, so no day counts a batch twice.  Dimensions only ever gain keys, and
-a replay adds nothing because new keys are found with an anti-join.
+"""Tables kept current from a stream of bronze rows.
+
+Every micro-batch adds one small part to each table: its own sums, keys, rows
+or latest values.  Reading a table folds the parts together, which gives the
+same result as a rebuild from all rows, however they were cut into batches.
+Late rows need no special care, and no batch reads or rewrites what earlier
+ones stored.
+
+Exactly once: a part's folder is named after the stream's checkpoint and the
+batch, so a batch that is run again replaces its own part and nothing else,
+and a new checkpoint never meets the parts of an old one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.timestamps import utc_day
+from ridelake.functions.timestamps import utc_day, utc_hour
 from ridelake.operators import dimensions as D
+from ridelake.operators import drivers as DR
 from ridelake.operators import facts as FA
 from ridelake.operators.silver import silver_events
 from ridelake.plans import storage
+from ridelake.schemas import SILVER_NAMES
 from ridelake.session import materialize
+from ridelake.streaming.common import run_available
 
-BATCH_COL = "applied_batch"
-
+Transform = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class FactState:
-    name: str
-    sums: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
-    adds: tuple[str, ...]
-    maxes: tuple[str, ...]
-    finish: Callable[[DataFrame], DataFrame]
-    day: Callable[[], F.Column]
-
-
-FACT_STATES = (
-    FactState("fact_user_daily_metrics", FA.user_day_sums, ("user_id", "day"),
-              ("total_events", "requests", "starts", "completions", "total_distance", "total_fare", "fare_n"),
-              (), FA.user_daily_from_sums, lambda: F.col("day")),
-    FactState("fact_driver_daily_metrics", FA.driver_day_region_sums, ("driver_id", "day", "region"),
-              ("trips_completed", "total_distance", "total_trip_minutes", "total_revenue", "fare_n",
-               "distance_n"), (), FA.driver_daily_from_sums, lambda: F.col("day")),
-    FactState("fact_surge_events", FA.region_hour_sums, ("region", "hour_bucket"),
-              ("surge_sum", "surge_n", "surge_event_count"), ("max_surge",), FA.surge_from_sums,
-              lambda: utc_day(F.col("hour_bucket"))),
-)
 
+def _same(rows: DataFrame) -> DataFrame:
+    return rows
 
 
-def _state_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/{name}_state"
-
+@dataclass(frozen=True)
+class StoredTable:
+    """``part`` makes what a batch adds from its silver rows (its bronze rows if ``raw``); ``result`` makes the table from all parts."""
 
-def merge_state(spark: SparkSession, spec, silver: DataFrame, store: str, batch_id: int) -> None:
-    """Add one batch of silver rows into the stored additive state described by ``spec``."""
-    _merge_fact(spark, spec, silver, store, batch_id)
+    name: str
+    part: Transform
+    result: Transform = _same
+    raw: bool = False
 
 
-def read_state(spark: SparkSession, spec, store: str) -> DataFrame:
-    """The current result of an additive state: its finishing projection over the stored sums."""
-    return spec.finish(spark.read.parquet(_state_path(store, spec.name)).drop("_day", BATCH_COL))
+def additive(name: str, sums: Transform, keys: tuple[str, ...], adds: tuple[str, ...], finish: Transform = _same, maxes: tuple[str, ...] = ()) -> StoredTable:
+    """A table of counts, sums and maxima by key."""
 
+    def fold(parts: DataFrame) -> DataFrame:
+        return finish(parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in adds), *(F.max(c).alias(c) for c in maxes)))
 
-def _merge_fact(spark: SparkSession, spec: FactState, silver: DataFrame, store: str, batch_id: int) -> None:
-    path = _state_path(store, spec.name)
-    part = spec.sums(silver).withColumn("_day", spec.day())
-    if storage.exists(spark, path):
-        stored = spark.read.parquet(path)
-        done = (stored.where(F.col(BATCH_COL) >= batch_id).select("_day").distinct())
-        part = part.join(done, "_day", "left_anti")
-        touched = part.select("_day").distinct()
-        old = stored.join(touched, "_day", "left_semi").drop(BATCH_COL)
-        both = old.unionByName(part)
-    else:
-        both = part
-    aggs = ([F.sum(c).alias(c) for c in spec.adds] + [F.max(c).alias(c) for c in spec.maxes])
-    merged = (both.groupBy("_day", *spec.keys).agg(*aggs)
-              .withColumn(BATCH_COL, F.lit(batch_id)))
-    # Dynamic overwrite stages the new day folders and swaps them in at commit,
-    # so reading the old rows of the same days in this job is safe.  A commit
-    # interrupted between folders is repaired by the batch id check above.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_day").parquet(path))
+    return StoredTable(name, sums, fold)
 
 
-def _append_keys(spark: SparkSession, silver: DataFrame, store: str) -> None:
-    """Append the natural keys not seen before, for all four dimensions in one job.
+def _keys(column: str) -> Transform:
+    return lambda silver: silver.select(column).dropna().distinct()
 
-    Keys live in one table of (kind, key) partitioned by kind; a replayed
-    batch adds nothing because new keys are found with an anti-join.
-    Appending while reading the same folder is safe: its listing is fixed
-    when the job is planned.
-    """
-    path = f"{store.rstrip('/')}/dimension_keys"
-    day = utc_day(F.col("event_ts")).cast("string")
-    kinds = [F.struct(F.lit(kind).alias("kind"), col.alias("key"))
-             for kind, col in _dimension_keys(day)]
-    new = (silver.select(F.explode(F.array(*kinds)).alias("k")).select("k.kind", "k.key")
-           .where(F.col("key").isNotNull()).distinct())
-    if storage.exists(spark, path):
-        new = new.join(spark.read.parquet(path), ["kind", "key"], "left_anti")
-    new.write.mode("append").partitionBy("kind").parquet(path)
 
+def _surrogates(column: str, surrogate: str) -> Transform:
+    return lambda parts: parts.distinct().select(F.md5(column).alias(surrogate), column)
 
-def _dimension_keys(day: F.Column):
-    return (("user_id", F.col("user_id")), ("driver_id", F.col("driver_id")),
-            ("region", F.col("region")), ("day", day))
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_id").agg(F.min(F.struct("arrival", *(c for c in SILVER_NAMES if c != "event_id"))).alias("first")).select("event_id", "first.*")
 
-# Row-level tables: one row per silver row, so a batch only ever adds rows.
-ROW_TABLES = (("silver", lambda s: s), ("fact_trips", FA.fact_trips),
-              ("fact_trips_completed", FA.fact_trips_completed))
 
+FACTS = (
+    additive("fact_user_daily_metrics", FA.user_day_sums, ("user_id", "day"),
+             ("total_events", "requests", "starts", "completions", "total_distance", "total_fare", "fare_n"), FA.user_daily_from_sums),
+    additive("fact_driver_daily_metrics", FA.driver_day_region_sums, ("driver_id", "day", "region"),
+             ("trips_completed", "total_distance", "total_trip_minutes", "total_revenue", "fare_n", "distance_n"), FA.driver_daily_from_sums),
+    additive("fact_surge_events", FA.region_hour_sums, ("region", "hour_bucket"), ("surge_sum", "surge_n", "surge_event_count"), FA.surge_from_sums, ("max_surge",)),
+)
+DIMENSIONS = (
+    StoredTable("dim_user", _keys("user_id"), _surrogates("user_id", "user_sk")),
+    StoredTable("dim_driver", _keys("driver_id"), _surrogates("driver_id", "driver_sk")),
+    StoredTable("dim_region", _keys("region"), _surrogates("region", "region_sk")),
+    StoredTable("dim_date", lambda silver: silver.select(utc_day(F.col("event_ts")).alias("day")).distinct(), lambda parts: D.dim_date_from_days(parts.distinct())),
+)
+ROWS = (
+    StoredTable("bronze", _same, raw=True),
+    StoredTable("silver", _same),
+    StoredTable("fact_trips", FA.fact_trips),
+    StoredTable("fact_trips_completed", FA.fact_trips_completed),
+)
+DRIVER_LOCATIONS = StoredTable("driver_locations", DR.driver_last_location, lambda parts: DR.latest_position(parts.withColumnRenamed("last_ts", "event_ts")))
+DRIVER_SESSIONS = StoredTable("driver_sessions", DR.session_pings, lambda pings: DR.chain_pieces(DR.session_pieces(pings)))
+HOURLY_COUNTS = additive(
+    "event_type_hourly_counts", lambda silver: silver.groupBy(utc_hour(F.col("event_ts")).alias("hour"), "event_type").agg(F.count("*").alias("events")), ("hour", "event_type"), ("events",))
+#: Needs bronze rows with their ``arrival`` (see ``bronze_stream``), of which the smallest wins.
+FIRST_ARRIVALS = StoredTable(
+    "silver_dedup", lambda bronze: _first_arrivals(silver_events(bronze, ("arrival",))), lambda parts: _first_arrivals(parts).select(*SILVER_NAMES), raw=True)
 
-def merge_batch(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_id: int,
-                with_rows: bool = False) -> None:
-    """Apply one batch of bronze rows to the stored facts and dimensions.
 
-    With ``with_rows`` the row-level tables (silver and the two trip facts) are
-    maintained too; each batch writes its own ``batch=<id>`` folder, which a
-    replay of the same batch overwrites, so rows are never added twice.
-    """
+def add_batch(bronze: DataFrame, tables: Iterable[StoredTable], store: str, batch: str) -> None:
+    """Store what one batch of bronze rows adds to each table; ``batch`` names it, and the same name replaces it."""
     created: list[str] = []
-    silver = materialize(silver_events(bronze_batch), "merge-silver", created)
-    for spec in FACT_STATES:
-        _merge_fact(spark, spec, silver, store, batch_id)
-    _append_keys(spark, silver, store)
-    if with_rows:
-        for name, build in ROW_TABLES:
-            build(silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/batch={batch_id}")
-    # Staging tables of this batch are no longer read by anything.
-    storage.remove_created(spark, created)
-
-
-def read_rows(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A row-level table maintained by :func:`merge_batch` (all batches)."""
-    return spark.read.parquet(f"{store.rstrip('/')}/{name}").drop("batch")
-
-
-def read_table_any(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Any maintained table by name: a row-level table, a fact or a dimension."""
-    if name in dict(ROW_TABLES):
-        return read_rows(spark, store, name)
-    if any(s.name == name for s in FACT_STATES):
-        return read_fact(spark, store, name)
-    return read_dimension(spark, store, name)
-
-
-def read_fact(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The current fact, derived from its stored state."""
-    spec = next(s for s in FACT_STATES if s.name == name)
-    state = spark.read.parquet(_state_path(store, name)).drop("_day", BATCH_COL)
-    return spec.finish(state)
-
-
-def read_dimension(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A dimension rebuilt from its stored natural keys (surrogates are hashes of them)."""
-    keys = spark.read.parquet(f"{store.rstrip('/')}/dimension_keys")
-    kind, sk = {"dim_user": ("user_id", "user_sk"), "dim_driver": ("driver_id", "driver_sk"),
-                "dim_region": ("region", "region_sk"), "dim_date": ("day", None)}[name]
-    rows = keys.where(F.col("kind") == kind).select(F.col("key").alias(kind))
-    if name == "dim_date":
-        return D.dim_date_from_days(rows.select(F.col("day").cast("date").alias("day")))
-    return rows.select(F.md5(F.col(kind)).alias(sk), kind)
-
-
-def gold_incremental_merge(spark: SparkSession, bronze_stream: DataFrame, store: str, checkpoint: str):
-    """Merge every micro-batch of a bronze stream into the stored facts, each exactly once."""
-    from ridelake.streaming.common import run_available
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store, batch_id)
-
-    return run_available(bronze_stream.writeStream.foreachBatch(apply)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
-
-
-def _location_view(rows: DataFrame) -> DataFrame:
-    return rows.select("driver_id", F.col("event_ts"), "lat", "lng", "status")
-
-
-def merge_locations(spark: SparkSession, bronze_batch: DataFrame, table: str, batch_id: int) -> None:
-    """Fold one batch of location updates into the latest-position table.
-
-    The table is small (one row per driver) and each batch writes a complete
-    new version ``v=<batch_id>`` and publishes it with a marker file; a replayed
-    batch rewrites the same version, so it is applied once.  Older late
-    updates never win because the choice is the same associative minimum the
-    batch query uses.
-    """
-    from ridelake.operators.drivers import latest_position, location_rows
-
-    new = _location_view(location_rows(silver_events(bronze_batch)))
-    current = storage.latest(spark, table)
-    if current is not None and int(current) >= batch_id:
-        return
-    if current is not None:
-        old = spark.read.parquet(f"{table}/v={current}").withColumnRenamed("last_ts", "event_ts")
-        new = new.unionByName(_location_view(old))
-    latest_position(new).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    storage.publish(spark, table, str(batch_id))
-
-
-def read_locations(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/v={storage.latest(spark, table)}")
-
-
-def driver_location_upsert(spark: SparkSession, bronze_stream: DataFrame, table: str, checkpoint: str):
-    """Keep the latest position of every driver current from a bronze stream."""
-    from ridelake.streaming.common import run_available
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_locations(spark, batch, table, batch_id)
-
-    return run_available(bronze_stream.writeStream.foreachBatch(apply)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
-
-
-def merge_session_pings(spark: SparkSession, bronze_batch: DataFrame, store: str, batch_id: int) -> None:
-    """Fold one batch of location pings into stored per-day session pieces; late pings are kept.
-
-    Pings are stored by (day, batch): a replayed batch overwrites its own
-    folders.  Pieces of the days the batch touched are then rebuilt from all
-    stored pings of those days, which is a pure function of the pings, so the
-    pieces never count a ping twice.  Other days are not read or rewritten.
-    """
-    from ridelake.operators.drivers import session_pieces, session_pings
-
-    base = store.rstrip("/")
-    pings = session_pings(silver_events(bronze_batch)).withColumn("batch", F.lit(batch_id))
-    (pings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch").parquet(f"{base}/pings"))
-    touched = pings.select("day").distinct()
-    stored = spark.read.parquet(f"{base}/pings").join(touched, "day", "left_semi").drop("batch")
-    (session_pieces(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{base}/pieces"))
+    tables = tuple(tables)
+    silver = silver_events(bronze)
+    if len(tables) > 1:
+        bronze = materialize(bronze, "batch", created)
+        silver = materialize(silver_events(bronze), "batch-silver", created)
+    for table in tables:
+        table.part(bronze if table.raw else silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{table.name}/batch={batch}")
+    storage.remove_created(bronze.sparkSession, created)
 
 
-def read_sessions(spark: SparkSession, store: str) -> DataFrame:
-    from ridelake.operators.drivers import chain_pieces
-    return chain_pieces(spark.read.parquet(f"{store.rstrip('/')}/pieces"))
+def read_stored(spark: SparkSession, store: str, table: StoredTable) -> DataFrame:
+    """The table as it is after all batches so far."""
+    return table.result(spark.read.parquet(f"{store.rstrip('/')}/{table.name}").drop("batch"))
 
 
-def driver_sessions_stream(spark: SparkSession, bronze_stream: DataFrame, store: str, checkpoint: str):
-    """Keep driver activity sessions current from a bronze stream without dropping late pings."""
-    from ridelake.streaming.common import run_available
+def keep_current(bronze_stream: DataFrame, tables: Iterable[StoredTable], store: str, checkpoint: str):
+    """Add every micro-batch of a bronze stream to the tables, each exactly once."""
+    tables = tuple(tables)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_session_pings(spark, batch, store, batch_id)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")  # kept in the checkpoint
+        add_batch(batch, tables, store, f"{stream}-{batch_id}")
 
-    return run_available(bronze_stream.writeStream.foreachBatch(apply)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
+    return run_available(bronze_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

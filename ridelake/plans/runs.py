@@ -441,7 +441,7 @@ def silver_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
 def surge_sliding_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the sliding-window surge level (every window, nothing dropped)."""
     from ridelake.streaming.jobs import surge_sliding
-    return surge_sliding(silver(spark, base_dir), watermark=None)
+    return surge_sliding(silver(spark, base_dir))
 
 
 def trip_minutes_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import jsonwire as J
-from ridelake.schemas import BRONZE_NAMES
+from ridelake.schemas import BRONZE_DOUBLE_COLUMNS, BRONZE_NAMES
+from ridelake.streaming.common import ANY_AGE
 
 MESSAGE_SCHEMA = "topic_name string, part_no int, msg_offset bigint, broker_ts timestamp, message string"
 
@@ -21,11 +22,14 @@ def events_encode(rows: DataFrame, columns: tuple[str, ...] = BRONZE_NAMES) -> D
     """One JSON object per row holding every column by name, NULLs written as JSON null.
 
     Doubles are written in their shortest round-trip form, so decoding gives
-    back the identical values.  Narrow; no shuffle.
+    back the identical values.  NaN and the infinities are written as bare
+    tokens, which the decoder reads as numbers.  Narrow; no shuffle.
     """
-    return rows.select(
-        F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-        .alias("message"))
+    message = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    doubles = [c for c in columns if c in BRONZE_DOUBLE_COLUMNS]
+    # Quotes inside string values are escaped, so an unescaped key can only be a key.
+    bare = F.regexp_replace(message, rf'(?<=[{{,])"({"|".join(doubles)})":"(NaN|Infinity|-Infinity)"', r'"$1":$2') if doubles else message
+    return rows.select(bare.alias("message"))
 
 
 def publish_text(messages: DataFrame, path: str) -> None:
@@ -55,7 +59,7 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str) -> D
 
 def message_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a Parquet table of recorded topic messages as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

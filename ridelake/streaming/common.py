@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.schemas import BRONZE_SCHEMA
@@ -20,12 +21,20 @@ def stream_glob(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bronze table (a folder of Parquet files, or one file) as a stream of appended files."""
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+#: Files count as input however old they are; by default Spark skips those a week older than the newest.
+ANY_AGE = "36500d"
+
+
+def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, arrival: bool = False) -> DataFrame:
+    """The bronze table (a folder of Parquet files, or one file) as a stream of appended files.
+
+    With ``arrival`` each row also has its place in the table: file, then row.
+    """
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return rows.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("arrival")) if arrival else rows
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

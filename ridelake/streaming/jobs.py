@@ -3,8 +3,8 @@
 All jobs use ``trigger(availableNow=True)``: each run drains whatever input is
 there, in as many micro-batches as the source rate limits allow, and stops;
 scheduling the same job again continues from its checkpoint.  Sinks are
-Parquet file sinks (exactly-once through their commit log) or ``foreachBatch``
-writers that are idempotent per batch id.
+Parquet file sinks (exactly-once through their commit log) or tables that every
+batch adds a part to (``ridelake.plans.incremental``).
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import composite_key, date_key, hour_text, md5_key
-from ridelake.functions.timestamps import utc_day, utc_hour
+from ridelake.functions.timestamps import utc_day
 from ridelake.operators.silver import silver_events
-from ridelake.plans.incremental import FactState, merge_state
+from ridelake.plans.incremental import DIMENSIONS, FACTS, FIRST_ARRIVALS, ROWS, additive, keep_current
 from ridelake.schemas import SURGE_EVENT
 from ridelake.sources.landing import bronze_conform, land_partitioned
 from ridelake.sources.topic import events_decode
@@ -63,80 +63,28 @@ def stream_surge_hourly(bronze_stream: DataFrame, path: str, checkpoint: str, wa
     return _parquet_sink(surge_hourly(silver_events(bronze_stream), watermark), path, checkpoint)
 
 
-def surge_sliding(silver_stream: DataFrame, watermark: str | None = "1 hour",
-                  length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
+def surge_sliding(silver: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
     """Surge level per region over sliding windows (15 minutes, every 5 by default)."""
-    rows = silver_stream.where(F.col("event_type") == SURGE_EVENT)
-    if watermark:
-        rows = rows.withWatermark("event_ts", watermark)
-    return (rows.groupBy("region", F.window("event_ts", length, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("events"), F.avg("surge_multiplier").alias("avg_surge"),
-                 F.max("surge_multiplier").alias("max_surge"))
-            .select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "events", "avg_surge", "max_surge"))
-
-
-def stream_surge_sliding(bronze_stream: DataFrame, path: str, checkpoint: str, watermark: str = "1 hour"):
-    return _parquet_sink(surge_sliding(silver_events(bronze_stream), watermark), path, checkpoint)
-
-
-def silver_dedup_stream(bronze_stream: DataFrame, path: str, checkpoint: str):
-    """Deduplicate silver by event_id on the stream, keeping the first arrival of each id.
-
-    The state store keeps every id seen (no watermark), because copies may
-    arrive days apart; use the RocksDB state store provider for large streams.
-    """
-    return _parquet_sink(silver_events(bronze_stream).dropDuplicates(["event_id"]), path, checkpoint)
-
-
-def hourly_event_counts(silver_stream: DataFrame) -> DataFrame:
-    return (silver_stream.groupBy(utc_hour(F.col("event_ts")).alias("hour"), "event_type")
-            .agg(F.count(F.lit(1)).alias("events")))
-
-
-def read_hourly_counts(spark, path: str) -> DataFrame:
-    """The newest complete result written by :func:`event_type_hourly_counts`."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    newest = sorted(st.getPath().getName() for st in fs.listStatus(base)
-                    if st.getPath().getName().startswith("batch="))[-1]
-    return spark.read.parquet(f"{path}/{newest}")
+    return surge_windows_from_sums(surge_window_sums(silver, length, slide))
 
 
-def event_type_hourly_counts(bronze_stream: DataFrame, path: str, checkpoint: str):
-    """Events per UTC hour and event type, kept current; late rows update their own hour.
+def silver_dedup_stream(bronze_stream: DataFrame, store: str, checkpoint: str):
+    """Keep the first arrival of each event id; the stream needs ``arrival``.
 
-    The aggregate runs in complete mode: its result is bounded by hours times
-    event types, so every batch writes that small table whole into its own
-    ``batch=`` folder (idempotent per batch; read the newest with
-    :func:`read_hourly_counts`), while the state store makes restarts count
-    each row once.
+    No state store: each batch adds its own first arrivals, and the table is
+    read with ``read_stored(spark, store, FIRST_ARRIVALS)``.
     """
-    counts = hourly_event_counts(silver_events(bronze_stream))
+    return keep_current(bronze_stream, [FIRST_ARRIVALS], store, checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each batch writes its complete result to its own folder; readers take the newest.
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(write)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
-
-
-def topic_to_gold(spark, messages: DataFrame, store: str, checkpoint: str):
-    """Decode, conform and merge every micro-batch of the topic into the stored gold facts."""
-    from ridelake.plans.incremental import merge_batch
 
+def topic_to_gold(messages: DataFrame, store: str, checkpoint: str):
+    """Decode and conform the topic, and keep bronze, silver and all gold tables current."""
     accepted = events_decode(messages).select(F.col("message").alias("payload"))
     rows = bronze_rows(bronze_conform(accepted, keep=()))
+    return keep_current(rows, TOPIC_TABLES, store, checkpoint)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, store, batch_id, with_rows=True)
 
-    return run_available(rows.writeStream.foreachBatch(apply)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
+TOPIC_TABLES = (*ROWS, *DIMENSIONS, *FACTS)
 
 
 def surge_window_sums(silver: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
@@ -154,25 +102,9 @@ def surge_windows_from_sums(sums: DataFrame) -> DataFrame:
                        F.try_divide(F.col("surge_sum"), F.col("surge_n")).alias("avg_surge"), "max_surge")
 
 
-def stream_surge_sliding_merged(spark, bronze_stream: DataFrame, store: str, checkpoint: str):
-    """Sliding-window surge kept current from a stream without dropping late rows.
-
-    Each micro-batch adds its window sums into a stored state partitioned by
-    day (only touched days are rewritten, each batch applied once), so a late
-    row updates its own windows whenever it arrives.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, SURGE_WINDOW_STATE, silver_events(batch), store, batch_id)
-
-    return run_available(bronze_stream.writeStream.foreachBatch(apply)
-                         .option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
-
-
-SURGE_WINDOW_STATE = FactState(
-    "surge_sliding_windows", surge_window_sums, ("region", "window_start", "window_end"),
-    ("events", "surge_sum", "surge_n"), ("max_surge",), surge_windows_from_sums,
-    lambda: utc_day(F.col("window_start")))
+#: Sliding-window surge kept current from a stream; a late row updates its own windows.
+SURGE_WINDOWS = additive(
+    "surge_sliding_windows", surge_window_sums, ("region", "window_start", "window_end"), ("events", "surge_sum", "surge_n"), surge_windows_from_sums, ("max_surge",))
 
 
 # Reference SQL (DuckDB dialect) for the sliding windows, over a view named silver.

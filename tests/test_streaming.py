@@ -1,14 +1,18 @@
 """Streaming and incremental jobs: each must equal its batch answer and survive restarts."""
 
+import collections
 import glob
+import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridelake.operators import dimensions as D
 from ridelake.operators import facts as FA
-from ridelake.operators.drivers import driver_last_location
+from ridelake.operators.drivers import driver_last_location, driver_online_sessions
 from ridelake.operators.silver import silver_events
 from ridelake.plans import incremental as INC
+from ridelake.plans.gold import BUILDERS
 from ridelake.schemas import BRONZE_SCHEMA
 from ridelake.streaming import jobs
 from ridelake.streaming.common import bronze_stream
@@ -41,20 +45,20 @@ def test_feed_keeps_table_order(spark, bronze, feed):
 
 
 def test_silver_dedup_stream_keeps_first_arrival(spark, bronze, feed, scratch):
-    jobs.silver_dedup_stream(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
-    jobs.silver_dedup_stream(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")  # restart: no new input
-    got = rows_of(spark.read.parquet(f"{scratch}/out"))
     first = {}
     for r in silver_events(bronze).collect():
         first.setdefault(r.event_id, tuple(r))
-    assert_same_rows(got, list(first.values()))
+    for files in (1, 2, None):
+        out = f"{scratch}/out-{files}"
+        for _ in range(2):  # the second run has no new input
+            jobs.silver_dedup_stream(bronze_stream(spark, f"{feed}/chunk=*", files, arrival=True), out, f"{out}-ck")
+        assert_same_rows(rows_of(INC.read_stored(spark, out, INC.FIRST_ARRIVALS)), list(first.values()))
 
 
 def test_hourly_counts_stream_equals_batch(spark, bronze, feed, scratch):
-    jobs.event_type_hourly_counts(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
-    jobs.event_type_hourly_counts(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck")
-    got = rows_of(jobs.read_hourly_counts(spark, f"{scratch}/out"))
-    assert_same_rows(got, rows_of(jobs.hourly_event_counts(silver_events(bronze))))
+    got = kept(spark, feed, INC.HOURLY_COUNTS, scratch)
+    counts = collections.Counter((r.event_ts.replace(minute=0, second=0, microsecond=0), r.event_type) for r in silver_events(bronze).collect())
+    assert_same_rows(got, [(*key, n) for key, n in counts.items()])
 
 
 def test_surge_hourly_stream_emits_closed_hours(spark, bronze, feed, scratch):
@@ -71,46 +75,49 @@ def test_surge_hourly_stream_emits_closed_hours(spark, bronze, feed, scratch):
 
 
 def test_incremental_merge_equals_rebuild(spark, bronze, feed, scratch):
-    store, ck = f"{scratch}/store", f"{scratch}/ck"
-    INC.gold_incremental_merge(spark, _stream(spark, feed), store, ck)
-    INC.gold_incremental_merge(spark, _stream(spark, feed), store, ck)  # restart
+    store = f"{scratch}/store"
     silver = silver_events(bronze)
-    for name, build in [("fact_user_daily_metrics", FA.fact_user_daily_metrics),
-                        ("fact_driver_daily_metrics", FA.fact_driver_daily_metrics),
-                        ("fact_surge_events", FA.fact_surge_events)]:
-        assert_same_rows(rows_of(INC.read_fact(spark, store, name)), rows_of(build(silver)), label=name)
-    for name, build in [("dim_user", D.dim_user), ("dim_driver", D.dim_driver),
-                        ("dim_region", D.dim_region), ("dim_date", D.dim_date)]:
-        assert_same_rows(rows_of(INC.read_dimension(spark, store, name)), rows_of(build(silver)), label=name)
+    # The first batch is empty and the second has neither surges nor completed trips.
+    INC.add_batch(bronze.limit(0), jobs.TOPIC_TABLES, store, "a-0")
+    INC.add_batch(bronze.where("event_type = 'trip_requested'"), jobs.TOPIC_TABLES, store, "a-1")
+    rest = bronze.where("event_type is distinct from 'trip_requested'")
+    INC.add_batch(rest.limit(100), jobs.TOPIC_TABLES, store, "a-2")  # an attempt that is run again
+    INC.add_batch(rest, jobs.TOPIC_TABLES, store, "a-2")
+    for table in jobs.TOPIC_TABLES:
+        want = {"bronze": bronze, "silver": silver}.get(table.name)
+        want = BUILDERS[table.name](silver) if want is None else want
+        assert_same_rows(rows_of(INC.read_stored(spark, store, table)), rows_of(want), label=table.name)
 
 
-def test_replayed_batch_is_applied_once(spark, bronze, scratch):
-    store = f"{scratch}/store"
-    INC.merge_batch(spark, bronze, store, 0)
-    INC.merge_batch(spark, bronze, store, 0)
-    want = FA.fact_user_daily_metrics(silver_events(bronze))
-    assert_same_rows(rows_of(INC.read_fact(spark, store, "fact_user_daily_metrics")), rows_of(want))
+def test_a_second_checkpoint_adds_its_rows(spark, bronze, feed, scratch):
+    for checkpoint in ("one", "one", "two"):
+        INC.keep_current(_stream(spark, feed), [INC.HOURLY_COUNTS], f"{scratch}/store", f"{scratch}/{checkpoint}")
+    events = INC.read_stored(spark, f"{scratch}/store", INC.HOURLY_COUNTS).agg(F.sum("events")).first()[0]
+    assert events == 2 * silver_events(bronze).count()
+
+
+def test_old_files_are_read(spark, bronze, feed, scratch):
+    copy = f"{scratch}/aged"
+    shutil.copytree(feed, copy)
+    old = sorted(glob.glob(f"{copy}/chunk=*/*.parquet"))[0]
+    os.utime(old, (os.path.getmtime(old) - 8 * 86400,) * 2)
+    INC.keep_current(bronze_stream(spark, f"{copy}/chunk=*", 1), [INC.HOURLY_COUNTS], f"{scratch}/store", f"{scratch}/ck")
+    assert INC.read_stored(spark, f"{scratch}/store", INC.HOURLY_COUNTS).agg(F.sum("events")).first()[0] == silver_events(bronze).count()
+
+
+def kept(spark, feed, table, scratch):
+    for _ in range(2):  # the second run has no new input
+        INC.keep_current(_stream(spark, feed), [table], f"{scratch}/kept", f"{scratch}/kept-ck")
+    return rows_of(INC.read_stored(spark, f"{scratch}/kept", table))
 
 
 def test_location_upsert_equals_batch(spark, bronze, feed, scratch):
-    INC.driver_location_upsert(spark, _stream(spark, feed), f"{scratch}/t", f"{scratch}/ck")
-    got = rows_of(INC.read_locations(spark, f"{scratch}/t"))
-    assert_same_rows(got, rows_of(driver_last_location(silver_events(bronze))))
+    assert_same_rows(kept(spark, feed, INC.DRIVER_LOCATIONS, scratch), rows_of(driver_last_location(silver_events(bronze))))
 
 
 def test_sliding_windows_stream_equals_batch(spark, bronze, feed, scratch):
-    from ridelake.plans.incremental import read_state
-    jobs.stream_surge_sliding_merged(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
-    jobs.stream_surge_sliding_merged(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
-    got = rows_of(read_state(spark, jobs.SURGE_WINDOW_STATE, f"{scratch}/s"))
-    want = rows_of(jobs.surge_sliding(silver_events(bronze), watermark=None))
-    assert_same_rows(got, want)
+    assert_same_rows(kept(spark, feed, jobs.SURGE_WINDOWS, scratch), rows_of(jobs.surge_sliding(silver_events(bronze))))
 
 
 def test_session_stream_equals_batch(spark, bronze, feed, scratch):
-    from ridelake.operators.drivers import driver_online_sessions
-    INC.driver_sessions_stream(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
-    INC.driver_sessions_stream(spark, _stream(spark, feed), f"{scratch}/s", f"{scratch}/ck")
-    INC.merge_session_pings(spark, bronze.limit(0), f"{scratch}/s", 99)
-    got = rows_of(INC.read_sessions(spark, f"{scratch}/s"))
-    assert_same_rows(got, rows_of(driver_online_sessions(silver_events(bronze))))
+    assert_same_rows(kept(spark, feed, INC.DRIVER_SESSIONS, scratch), rows_of(driver_online_sessions(silver_events(bronze))))
