@@ -119,6 +119,17 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def as_written(v: Column, payload: Column, key: str) -> Column:
+    """Like :func:`as_text`, but a number keeps the spelling it has in the object (``7.0``, ``1e3``).
+
+    A key inside a string has escaped quotes, so it is not mistaken for one;
+    of a repeated key the last value counts.
+    """
+    k = F.schema_of_variant(v)
+    number = F.regexp_extract(payload, rf'(?s).*"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when((k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")) & (number != ""), number).otherwise(as_text(v))
+
+
 def as_string_only(v: Column) -> Column:
     """The value if it is a JSON string, else NULL."""
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))

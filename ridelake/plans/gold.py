@@ -13,13 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from ridelake.operators import dimensions as D
 from ridelake.operators import facts as FA
 from ridelake.operators.silver import silver_dedup, silver_events
 from ridelake.plans import storage
-from ridelake.schemas import GOLD_TABLES
+from ridelake.schemas import BRONZE_SCHEMA, GOLD_TABLES, SILVER_NAMES
 
+_SILVER = StructType([StructField(c, TimestampType()) if c == "event_ts" else BRONZE_SCHEMA[c] for c in SILVER_NAMES])
 REFRESH_COLUMNS = "table_name string, row_count bigint"
 
 BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -73,19 +75,29 @@ def gold_refresh(spark: SparkSession, bronze: DataFrame, target: str, dedup: boo
     return spark.createDataFrame(counts, REFRESH_COLUMNS)
 
 
-def silver_partitioned_write(silver: DataFrame, path: str, from_day: str | None = None,
-                             to_day: str | None = None) -> None:
-    """Store silver partitioned by UTC event day; a ranged run replaces only its days.
+def silver_partitioned_write(silver: DataFrame, path: str, from_day: str | None = None, to_day: str | None = None) -> None:
+    """Store silver partitioned by UTC event day; a ranged run replaces exactly its days.
 
-    Dynamic partition overwrite replaces exactly the day folders present in
-    the written rows and leaves every other day untouched.  Rows are
-    rebalanced by day so adaptive execution splits busy days into several
-    files instead of one task.
+    Each run writes a folder of its own, named by its number and range, and is
+    published last.  Readers take every day from the newest run whose range
+    holds it, so a day that no longer has rows is empty, and a failed run
+    changes nothing.  Busy days are split into several files.
     """
+    spark = silver.sparkSession
     rows = silver.withColumn("day", F.to_date("event_ts"))
-    if from_day is not None:
-        rows = rows.where(F.col("day") >= F.lit(from_day).cast("date"))
-    if to_day is not None:
-        rows = rows.where(F.col("day") <= F.lit(to_day).cast("date"))
-    (rows.hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    low, high = from_day or "0001-01-01", to_day or "9999-12-31"
+    run = f"{len(storage.published(spark, path)):06d}_{low}_{high}_{uuid.uuid4().hex[:8]}"
+    days = F.col("day").between(F.lit(low).cast("date"), F.lit(high).cast("date"))
+    rows.where(days).hint("rebalance", "day").write.partitionBy("day").parquet(f"{path.rstrip('/')}/run={run}")
+    storage.publish(spark, path, run)
+
+
+def read_partitioned_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver as the runs of :func:`silver_partitioned_write` have left it."""
+    newest = F.lit(None).cast("string")
+    runs = storage.published(spark, path)
+    for run in runs:
+        _, low, high, _ = run.split("_")
+        newest = F.when(F.col("day").between(F.lit(low).cast("date"), F.lit(high).cast("date")), run).otherwise(newest)
+    schema = StructType([*(f for f in _SILVER.fields), StructField("day", DateType()), StructField("run", StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("run") == newest).drop("run")

@@ -427,6 +427,7 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write silver partitioned by day, rerun a one-week range, and read the table back."""
+    from ridelake.plans.gold import read_partitioned_silver
     from ridelake.plans.gold import silver_partitioned_write as job
     path = _scratch(spark, "silver_by_day")
     s = silver(spark, base_dir)
@@ -435,7 +436,7 @@ def silver_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
     if first is not None:
         start = first.date()
         job(s, path, str(start), str(start + dt.timedelta(days=6)))
-    return spark.read.parquet(path)
+    return read_partitioned_silver(spark, path)
 
 
 def surge_sliding_windows(spark: SparkSession, base_dir: str) -> DataFrame:

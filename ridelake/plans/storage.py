@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +36,16 @@ def publish(spark: SparkSession, folder: str, name: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(base, f"{stamp:015d}_{name}"), False).close()
 
 
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """All names recorded by :func:`publish`, oldest first."""
+    base, fs = _fs(spark, f"{folder.rstrip('/')}/_published")
+    names = sorted(st.getPath().getName() for st in fs.listStatus(base)) if fs.exists(base) else []
+    return [n.split("_", 1)[1] for n in names]
+
+
 def latest(spark: SparkSession, folder: str) -> str | None:
     """The newest name recorded by :func:`publish`, or None."""
-    base, fs = _fs(spark, f"{folder.rstrip('/')}/_published")
-    if not fs.exists(base):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(base))
-    return names[-1].split("_", 1)[1] if names else None
+    return (published(spark, folder) or [None])[-1]
 
 
 def remove_created(spark: SparkSession, paths: list[str]) -> None:
@@ -48,3 +54,16 @@ def remove_created(spark: SparkSession, paths: list[str]) -> None:
         p, fs = _fs(spark, path)
         if fs.exists(p):
             fs.delete(p, True)
+
+
+def move_files(spark: SparkSession, pattern: str, target: Callable[[str], str], threads: int = 16) -> None:
+    """Move every file that matches a glob to ``target(its path)``; only names change, so a small thread pool is enough."""
+    base, fs = _fs(spark, pattern)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    moves = [(name, target(name)) for name in (str(f.getPath()) for f in fs.globStatus(base) or [])]
+    for folder in {to.rsplit("/", 1)[0] for _, to in moves}:
+        fs.mkdirs(path(folder))
+    with ThreadPoolExecutor(threads) as pool:
+        done = list(pool.map(lambda move: fs.rename(path(move[0]), path(move[1])), moves))
+    if not all(done):
+        raise OSError(f"{done.count(False)} files of {pattern} could not be moved")

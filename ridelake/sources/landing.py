@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import jsonwire as J
+from ridelake.plans import storage
 from ridelake.schemas import BRONZE_DOUBLE_COLUMNS, BRONZE_NAMES
 
 LINES_SCHEMA = "object_key string, line_no int, line string"
@@ -64,11 +65,11 @@ def scan_landing(spark: SparkSession, root: str, prefix: str = "landing", suffix
     return accept_lines(read_objects(spark, root, prefix, suffix))
 
 
-def _conformed_columns(obj: Column) -> list[Column]:
+def _conformed_columns(obj: Column, payload: Column) -> list[Column]:
     cols = []
     for name in BRONZE_NAMES:
         v = obj[name]
-        cols.append((J.as_double(v) if name in BRONZE_DOUBLE_COLUMNS else J.as_text(v)).alias(name))
+        cols.append((J.as_double(v) if name in BRONZE_DOUBLE_COLUMNS else J.as_written(v, payload, name)).alias(name))
     return cols
 
 
@@ -82,8 +83,8 @@ def bronze_conform(accepted: DataFrame, payload_col: str = "payload",
     in ``keep`` (by default the trace key) come first.
     """
     obj = J.parse_object(F.col(payload_col), BRONZE_NAMES)
-    return (accepted.select(*keep, obj.alias("_o"))
-            .select(*keep, *_conformed_columns(F.col("_o"))))
+    return (accepted.select(*keep, obj.alias("_o"), F.col(payload_col).alias("_p"))
+            .select(*keep, *_conformed_columns(F.col("_o"), F.col("_p"))))
 
 
 def _json_value_ok(stripped: Column) -> Column:
@@ -123,29 +124,33 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
                     "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected")))
 
 
-def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10,
-                     clock: Column | None = None, writers_per_hour: int = 1):
-    """Stream accepted messages into NDJSON files by arrival date and hour.
+def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10, clock: Column | None = None):
+    """Stream accepted messages into NDJSON objects by arrival date and hour.
 
-    Each message is written unchanged as one line under
-    ``date=YYYY-MM-DD/hour=HH`` of its arrival time (``clock``, by default the
-    broker timestamp), at most ``max_rows`` lines per file; a short final batch
-    is flushed, not held back.  The checkpoint makes a restart land nothing
-    twice.  Returns the started query; the text sink names files ``*.txt``.
+    Each message is one line under ``date=YYYY-MM-DD/hour=HH`` of its arrival
+    time (``clock``, by default the broker timestamp), at most ``max_rows``
+    lines per object; short objects are written, not held back.  A line break
+    between JSON tokens becomes a space, all else is unchanged.
+
+    Spark's text writer can't name its files ``.json``, as the loader wants
+    them.  So a batch is first written to a folder that readers skip, and its
+    files are then moved into place.  A batch that is run again goes on where
+    the first attempt stopped, so nothing lands twice.  Returns the started query.
     """
     arrival = clock if clock is not None else F.col("broker_ts")
-    out = messages.select(F.col("message").alias("value"),
-                          F.date_format(arrival, "yyyy-MM-dd").alias("date"),
-                          F.date_format(arrival, "HH").alias("hour"))
-    # One writer task per folder keeps files full; ``writers_per_hour`` > 1
-    # salts a busy hour over several tasks (at the cost of more short files).
-    salt = F.pmod(F.xxhash64("value"), F.lit(writers_per_hour))
-    out = out.repartition("date", "hour", salt)
-    return (out.writeStream.format("text").partitionBy("date", "hour")
-            .option("maxRecordsPerFile", max_rows)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start(path))
+    lines = messages.select(
+        F.translate("message", "\n", " ").alias("value"), F.date_format(arrival, "yyyy-MM-dd").alias("date"), F.date_format(arrival, "HH").alias("hour"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        staged = f"{path.rstrip('/')}/_staged/{name}"
+        if not storage.exists(spark, f"{staged}/_SUCCESS"):
+            batch.write.mode("overwrite").option("maxRecordsPerFile", max_rows).partitionBy("date", "hour").text(staged)
+        place = lambda file: file.replace(f"/_staged/{name}/", "/").replace("/part-", f"/{name}-").removesuffix(".txt") + ".json"
+        storage.move_files(spark, f"{staged}/date=*/hour=*/part-*", place)
+
+    return lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -176,28 +181,5 @@ def landing_compaction(spark: SparkSession, root: str, target: str, prefix: str
      .option("maxRecordsPerFile", lines_per_file)
      .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .partitionBy("date", "hour").format("text").save(target))
-    _rename_suffix(spark, target, ".txt", suffix)
+    storage.move_files(spark, f"{target}/*/*/part-*.txt", lambda file: file.removesuffix(".txt") + suffix)
     return read_landed(spark, target)
-
-
-def _rename_suffix(spark: SparkSession, path: str, old: str, new: str, depth: int = 2,
-                   threads: int = 8) -> None:
-    """Rename the data files a Spark text write just produced (metadata only).
-
-    One glob call lists the files ``depth`` folders down; renames run from a
-    small thread pool because each is a separate file-system round trip.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(conf)
-    pattern = "/".join([path.rstrip("/")] + ["*"] * depth + [f"part-*{old}"])
-    names = [st.getPath().toString() for st in (fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or [])]
-
-    def rename(src: str) -> None:
-        fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(src[: -len(old)] + new))
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(rename, names))

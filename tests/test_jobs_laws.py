@@ -1,20 +1,24 @@
 """Laws of the writing jobs and checks not covered by reference SQL."""
 
 import collections
+import datetime as dt
+import math
 import re
 import unicodedata
 
 from pyspark.sql import functions as F
 
 from ridelake.operators import quality as QU
+from ridelake.operators.analytics import surge_demand_correlation
 from ridelake.operators.silver import silver_events
 from ridelake.plans import runs
-from ridelake.plans.gold import BUILDERS, silver_partitioned_write
+from ridelake.plans.gold import BUILDERS, read_partitioned_silver, silver_partitioned_write
+from ridelake.schemas import BRONZE_SCHEMA
 from ridelake.sources import bronze as BR
 from ridelake.sources import landing as LA
 from ridelake.sources import topic as TP
 from ridelake.streaming.common import stream_glob
-from ridelake.streaming.jobs import topic_to_bronze
+from ridelake.streaming.jobs import topic_to_bronze, topic_to_landing
 from tests.support import assert_same_rows, data_dir, rows_of
 
 
@@ -24,9 +28,11 @@ def test_partitioned_silver_survives_range_reruns(spark, scratch):
     silver_partitioned_write(s, path)
     silver_partitioned_write(s, path, "2025-12-01", "2025-12-07")
     silver_partitioned_write(s, path, "2025-12-05", "2026-01-02")
-    got = rows_of(spark.read.parquet(path))
-    want = rows_of(s.withColumn("day", F.to_date("event_ts")))
-    assert_same_rows(got, want)
+    want = s.withColumn("day", F.to_date("event_ts"))
+    assert_same_rows(rows_of(read_partitioned_silver(spark, path)), rows_of(want))
+    # A rerun without rows for a day leaves none there, and other days as they were.
+    silver_partitioned_write(s.where("to_date(event_ts) <> '2025-12-03'"), path, "2025-12-02", "2025-12-04")
+    assert_same_rows(rows_of(read_partitioned_silver(spark, path)), rows_of(want.where("day <> '2025-12-03'")))
 
 
 def test_quality_report_values(spark):
@@ -85,3 +91,26 @@ def test_topic_to_bronze_restarts_add_nothing(spark, scratch):
     decoded = TP.events_decode(spark.read.parquet(src)).select(F.col("message").alias("payload"))
     want = rows_of(BR.bronze_rows(LA.bronze_conform(decoded, keep=())))
     assert_same_rows(got, want)
+
+
+def test_odd_values_survive_landing_and_loading(spark, scratch):
+    # Made-up messages: line breaks between tokens, numbers as ids, NaN, and a time that ends in a line break.
+    texts = ['{"event_id":\n "a",\n "user_id": 7.0, "region": 1.50, "status": 1e3, "lat": NaN}\n', '{"event_id": "b", "timestamp": "2025-12-01T00:00:00Z\\n", "user_id": "x \\"user_id\\": 5"}']
+    rows = [("t", 0, i, dt.datetime(2025, 12, 1, 5), text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, TP.MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic")
+    topic_to_landing(TP.message_table_stream(spark, f"{scratch}/topic"), f"{scratch}/zone/landing", f"{scratch}/ck")
+    loaded = {r.event_id: r for r in LA.bronze_conform(LA.scan_landing(spark, f"{scratch}/zone")).collect()}
+    assert (loaded["a"].user_id, loaded["a"].region, loaded["a"].status) == ("7.0", "1.50", "1e3") and math.isnan(loaded["a"].lat)
+    assert loaded["b"].user_id == 'x "user_id": 5'
+    bronze = spark.createDataFrame([r[2:] for r in loaded.values()], BRONZE_SCHEMA)
+    assert silver_events(bronze.withColumn("event_type", F.lit("x"))).count() == 0
+    TP.publish_text(TP.events_encode(bronze), f"{scratch}/published")
+    again = LA.bronze_conform(spark.read.text(f"{scratch}/published").withColumnRenamed("value", "payload"), keep=())
+    assert_same_rows(rows_of(again), rows_of(bronze))
+
+
+def test_correlation_with_a_constant_surge_is_null(spark):
+    times = [dt.datetime(2025, 12, 1, h, m) for h in range(5) for m in range(h + 3)]
+    rows = [("e", "surge_pricing", t, "r", 1.1) for t in times] + [("e", "trip_completed", t, "r", None) for t in times]
+    silver = spark.createDataFrame(rows, "event_id string, event_type string, event_ts timestamp, region string, surge_multiplier double")
+    assert surge_demand_correlation(silver).first()["correlation"] is None
