@@ -61,9 +61,8 @@ def move_files(spark: SparkSession, pattern: str, target: Callable[[str], str],
     base, fs = _fs(spark, pattern)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     moves = [(name, target(name)) for name in (str(f.getPath()) for f in fs.globStatus(base) or [])]
-    for folder in {to.rsplit("/", 1)[0] for _, to in moves}:
-        fs.mkdirs(path(folder))
     with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(lambda folder: fs.mkdirs(path(folder)), {to.rsplit("/", 1)[0] for _, to in moves}))
         done = list(pool.map(lambda move: fs.rename(path(move[0]), path(move[1])), moves))
     if not all(done):
         raise OSError(f"{done.count(False)} files of {pattern} could not be moved")
