@@ -17,6 +17,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,10 @@ from pyspark.sql import functions as F
 from ridelake.llm.batches import text_slices, texts_of, type_of
 from ridelake.session import materialize
 
-#: Words whose counts are looked up without a join.
+#: At most so many words have their counts looked up without a join.
 FREQUENT_WORDS = 1 << 18
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 400_000
-#: Distinct words whose probability a worker remembers.
-KNOWN_WORDS = 300_000
 WORD_START = "▁"
 
 
@@ -90,53 +89,72 @@ class Lattice:
         self.end = scores[-1]
         self.subwords = {processor.id_to_piece(i): scores[i] for i in range(size) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))}
         self.bytes = {int(processor.id_to_piece(i)[3:-1], 16): scores[i] for i in range(size) if processor.is_byte(i)}
-        self.longest = max(map(len, self.subwords), default=1)
-        self.starts = {p[:n] for p in self.subwords for n in range(1, len(p) + 1)}
         self.floor = -math.log(total)
-        self.known: dict[bytes, float] = {}
-
-    def log_probability(self, word: bytes) -> float:
-        """Forward recursion over the word; characters may also be spelt byte by byte."""
-        text = WORD_START + word.decode("utf-8", "replace")
-        n = len(text)
-        arriving: list[list[float]] = [[] for _ in range(n + 1)]
-        arriving[0].append(0.0)
-        subwords, starts = self.subwords, self.starts
-        for i in range(n):
-            paths = arriving[i]
-            if len(paths) == 1:
-                here = paths[0]
+        self.spelt = np.full(0x110000, np.nan)  # by character, filled as they occur
+
+        # A trie of the subwords: node and next character lead to the next node.
+        nodes = {p[:n]: 0 for p in self.subwords for n in range(1, len(p) + 1)}
+        nodes = {"": 0} | {prefix: k for k, prefix in enumerate(nodes, 1)}
+        steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), k) for p, k in nodes.items() if p)
+        self.steps, self.next = (np.array(c, np.int64) for c in zip(*steps))
+        self.scores = np.array([self.subwords.get(p, -np.inf) for p in nodes])
+
+    def _spelt(self, codes: np.ndarray) -> np.ndarray:
+        """Log probabilities of characters spelt byte by byte."""
+        for code in np.unique(codes[np.isnan(self.spelt[codes])]).tolist():
+            self.spelt[code] = sum(self.bytes.get(b, self.floor) for b in chr(code).encode("utf-8", "replace"))
+        return self.spelt[codes]
+
+    def log_probabilities(self, words: Iterable[bytes]) -> np.ndarray:
+        """Forward recursion over all words at once, character by character."""
+        texts = [WORD_START + w.decode("utf-8", "replace") for w in words]
+        if not texts:
+            return np.zeros(0)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(len(codes)) - np.repeat(first, lengths)
+        left = np.repeat(lengths, lengths) - place
+        node = np.arange(len(codes)) + np.repeat(np.arange(len(texts)), lengths)  # a word has a node before each character and one at its end
+
+        # Subwords that start at each character; a single one may also be spelt in bytes.
+        single = self._spelt(codes)
+        starts, sizes, scores = [np.arange(len(codes))], [np.ones(len(codes), np.int64)], [single]
+        at, state, size = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+        while len(at):
+            steps = state << 21 | codes[at + size]
+            found = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[found] == steps
+            at, state, size = at[known], self.next[found[known]], size + 1
+            score = self.scores[state]
+            if size == 1:
+                single[at] = np.logaddexp(single[at], score)
             else:
-                best = max(paths)
-                here = best + math.log(sum(math.exp(p - best) for p in paths))
-            arriving[i] = [here]
-            arriving[i + 1].append(here + sum(self.bytes.get(b, self.floor) for b in text[i].encode("utf-8", "replace")))
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                piece = text[i:j]
-                if piece not in starts:
-                    break
-                if piece in subwords:
-                    arriving[j].append(here + subwords[piece])
-        best = max(arriving[n])
-        return best + math.log(sum(math.exp(p - best) for p in arriving[n]))
-
-    def of_words(self, words: Iterable[bytes]) -> list[float]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known, found = self.known, []
-        for word in words:
-            score = known.get(word)
-            if score is None:
-                score = known[word] = self.log_probability(word)
-            found.append(score)
-        return found
+                whole = score > -np.inf
+                starts.append(at[whole])
+                sizes.append(np.full(whole.sum(), size))
+                scores.append(score[whole])
+            further = left[at] > size
+            at, state = at[further], state[further]
+
+        start, size, score = map(np.concatenate, (starts, sizes, scores))
+        order = np.argsort(place[start], kind="stable")
+        source, target, score = node[start[order]], (node[start] + size)[order], score[order]
+        forward = np.full(len(codes) + len(texts), -np.inf)
+        forward[node[first]] = 0
+        low = 0
+        for high in np.cumsum(np.bincount(place[start])).tolist():
+            to = target[low:high]
+            forward[to] = np.logaddexp(forward[to], forward[source[low:high]] + score[low:high])
+            low = high
+        return forward[node[first] + lengths]
 
 
 _lattices: dict[str, Lattice] = {}
 
 
 def _lattice(key: str, vocabulary: str, counts: dict[int, int]) -> Lattice:
-    """One lattice per worker and model, as its memory of words serves all tasks."""
+    """One lattice per worker and model."""
     if key not in _lattices:
         _lattices.clear()
         _lattices[key] = Lattice(vocabulary, counts)
@@ -153,7 +171,7 @@ def _scores(batches: Iterable[pa.RecordBatch], lattice: Lattice, frequent: np.nd
         at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
         is_frequent = frequent[at] == hashes if len(frequent) else np.zeros(len(codes), bool)
         base = np.where(is_frequent, log_counts[at] if len(frequent) else 0.0, 0.0)
-        logs = np.array(lattice.of_words(codes), np.float64)
+        logs = np.concatenate([np.zeros(0), *(lattice.log_probabilities(some) for some in batched(codes, 50_000))])
         n_words, known, base_sums, sums, others = [], [], [], [], []
         for row in rows:
             at_row = np.array(row, np.int64)
@@ -191,7 +209,14 @@ def score_documents(docs: DataFrame, training: DataFrame, vocabulary: str, id_co
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     tokens, distinct = totals["n"] + texts, totals["distinct"] + (texts > 0)
 
-    top = sorted(map(tuple, words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).collect()))
+    # The lowest count that few enough words reach.
+    above, least = 0, None
+    for n, having in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        above += having
+        if above > FREQUENT_WORDS:
+            break
+        least = n
+    top = sorted(map(tuple, words.where(F.col("n") >= least).collect())) if least else []
     frequent, frequent_counts = np.array([k for k, _ in top], np.int64), np.array([n for _, n in top], np.int64)
     shared = spark.sparkContext.broadcast((subwords, frequent, frequent_counts))
     key = uuid.uuid4().hex

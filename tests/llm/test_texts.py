@@ -173,9 +173,10 @@ def test_lattice_sums_over_all_segmentations(tokenizers):
         spelt = math.exp(sum(lattice.bytes[b] for b in text[0].encode()))
         return spelt * total(text[1:]) + sum(math.exp(lattice.subwords[text[:n]]) * total(text[n:]) for n in range(1, len(text) + 1) if text[:n] in lattice.subwords)
 
-    for word in ("a", "the", "weather", "größe", "中文", "x1_y"):
-        assert lattice.log_probability(word.encode()) == pytest.approx(math.log(total(subword_lm.WORD_START + word)))
-    assert math.isfinite(lattice.log_probability(b"ab" * 20000))
+    words = ["a", "the", "weather", "größe", "中文", "x1_y"]
+    expected = [math.log(total(subword_lm.WORD_START + word)) for word in words]
+    assert lattice.log_probabilities([w.encode() for w in words]).tolist() == pytest.approx(expected)
+    assert np.isfinite(lattice.log_probabilities([b"ab" * 20000, b"\xff"])).all()
 
 
 def test_scoring_prefers_text_like_what_was_learnt(docs_of, tokenizers):
