@@ -127,7 +127,7 @@ def as_written(v: Column, payload: Column, key: str) -> Column:
     """
     k = F.schema_of_variant(v)
     number = F.regexp_extract(payload, rf'(?s).*"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when((k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL")) & (number != ""), number).otherwise(as_text(v))
+    return F.when(k.rlike("^(DECIMAL|DOUBLE|FLOAT|[A-Z]*INT)"), number).otherwise(as_text(v))
 
 
 def as_string_only(v: Column) -> Column:
