@@ -1,6 +1,7 @@
 """Linking trip-stage events into trips.
 
-The events carry no trip id, so stages are linked by rule: within one
+Events of newer app versions carry a trip id (``trips_by_id``).  For all others
+(``trip_stage_stitching``) stages are linked by rule: within one
 (rider, driver) pair, ordered by time, every ``trip_requested`` opens a trip,
 and the assignment, start and completion that follow it (before the next
 request of the pair) belong to it if they happen within ``max_span`` of the
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.timestamps import parse_event_ts
 from ridelake.schemas import TRIP_EVENT_TYPES
 
 
@@ -58,3 +60,26 @@ def trip_stage_stitching(silver: DataFrame, max_span: str = "2 hours") -> DataFr
                secs(F.col("started_ts"), F.col("completed_ts"))).alias("ride_seconds"),
         (F.col("assigned_ts").isNotNull() & F.col("started_ts").isNotNull()
          & F.col("completed_ts").isNotNull()).alias("complete"))
+
+
+def trips_by_id(events: DataFrame) -> DataFrame:
+    """One row per trip id: when each stage began, the furthest stage and its driver, wait and ride in seconds.
+
+    The earliest row of a stage counts.  The driver is that of the latest row
+    of the furthest stage that names one.  One aggregation, so repeated rows
+    and their order don't matter.
+    """
+    rows = events.select("trip_id", "event_id", "event_type", "driver_id", parse_event_ts(F.col("timestamp")).alias("ts")).dropna(subset=["trip_id", "event_id", "event_type", "ts"])
+    latest = F.struct((-F.unix_micros("ts")).alias("k"), "driver_id")
+    of = lambda stage: F.col("event_type") == stage
+    times = [F.min(F.when(of(s), F.col("ts"))).alias(s) for s in TRIP_EVENT_TYPES]
+    drivers = [F.min(F.when(of(s) & F.col("driver_id").isNotNull(), latest))["driver_id"].alias(f"{s}_driver") for s in TRIP_EVENT_TYPES]
+    trips = rows.where(F.col("event_type").isin(*TRIP_EVENT_TYPES)).groupBy("trip_id").agg(*times, *drivers)
+    furthest = TRIP_EVENT_TYPES[::-1]
+    last_stage = F.coalesce(*(F.when(F.col(s).isNotNull(), s) for s in furthest))
+    driver = F.coalesce(*(F.when(last_stage == s, F.col(f"{s}_driver")) for s in furthest))
+    seconds = lambda a, b: (F.unix_micros(b) - F.unix_micros(a)) / F.lit(1e6)
+    names = ("requested_at", "assigned_at", "started_at", "completed_at")
+    return trips.select(
+        "trip_id", *(F.col(s).alias(n) for s, n in zip(TRIP_EVENT_TYPES, names)), last_stage.alias("last_stage"), driver.alias("driver_id"),
+        seconds("trip_requested", "trip_started").alias("wait_seconds"), seconds("trip_started", "trip_completed").alias("ride_seconds"))

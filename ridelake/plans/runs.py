@@ -464,9 +464,10 @@ def pickup_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_stage_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stitch trips from deduplicated silver, so replayed copies do not open phantom trips."""
-    from ridelake.operators.trips import trip_stage_stitching as stitch
-    return stitch(silver_ops.silver_dedup(silver(spark, base_dir)))
+    """Whole trips from their stages: when each began, how long riders waited and rode."""
+    from ridelake.operators.trips import trips_by_id
+    use_utc(spark)
+    return trips_by_id(read_table(spark, base_dir, "trip_events"))
 
 
 def surge_exposure_daily(spark: SparkSession, base_dir: str) -> DataFrame:

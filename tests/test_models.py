@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import models as M
 from ridelake.operators.silver import silver_dedup
-from ridelake.operators.trips import trip_stage_stitching
+from ridelake.operators.trips import trip_stage_stitching, trips_by_id
 from ridelake.plans import runs
 from tests.support import assert_same_rows, data_dir
 
@@ -82,3 +82,14 @@ def test_stitching_matches_python_rule(spark):
             r.completed_ts, r.wait_seconds, r.ride_seconds, r.complete)
            for r in trip_stage_stitching(s).collect()]
     assert_same_rows(got, want)
+
+
+def test_trips_by_id(spark):
+    rows = [
+        (1, "a", "trip_requested", None, "2025-12-01T10:00:00Z"), (1, "b", "trip_started", "d2", "2025-12-01T10:05:00.5Z"), (1, "c", "trip_started", "d1", "2025-12-01T10:05:00.5Z"),
+        (1, "c", "trip_started", "d1", "2025-12-01T10:05:00.5Z"), (1, "d", "trip_started", None, "2025-12-01T10:06:00Z"), (2, "e", "trip_completed", None, "2025-12-01T11:00:00Z"),
+        (2, "f", "driver_assigned", "d3", "2025-12-01T10:00:00Z"), (3, "g", "surge_pricing", "d", "2025-12-01T10:00:00Z"), (4, "h", "trip_started", "d", "never"), (None, "i", "trip_started", "d", "2025-12-01T10:00:00Z"),
+    ]
+    events = spark.createDataFrame(rows, "trip_id long, event_id string, event_type string, driver_id string, timestamp string")
+    got = {r.trip_id: (r.last_stage, r.driver_id, r.wait_seconds, r.ride_seconds) for r in trips_by_id(events).collect()}
+    assert got == {1: ("trip_started", "d1", 300.5, None), 2: ("trip_completed", None, None, None)}
