@@ -417,3 +417,18 @@ def surge_exposure_daily(silver: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.count_if(surged).alias("surged_trips"),
                  F.avg("surge_multiplier").alias("avg_multiplier"))
             .withColumn("surged_share", F.col("surged_trips") / F.col("trips")))
+
+
+def revenue_as_known(arrivals: DataFrame) -> DataFrame:
+    """How much of each day's trips and revenue was known at the end of every later day on which more came in.
+
+    ``arrivals`` are silver rows with ``broker_ts, part_no, msg_offset``.  Of
+    several messages with one event id the first to arrive counts.
+    """
+    first = F.min(F.struct("broker_ts", "part_no", "msg_offset", "event_ts", "fare_amount")).alias("first")
+    trips = completed_rows(arrivals).groupBy("event_id").agg(first).select("first.*")
+    daily = trips.groupBy(utc_day(F.col("event_ts")).alias("event_day"), utc_day(F.col("broker_ts")).alias("known_day")).agg(F.count("*").alias("n"), F.sum("fare_amount").alias("fares"))
+    day = Window.partitionBy("event_day")
+    so_far = day.orderBy("known_day")
+    return daily.select("event_day", "known_day", F.sum("n").over(so_far).alias("trips_known"), F.sum("fares").over(so_far).alias("revenue_known"),
+                        (F.sum("n").over(so_far) / F.sum("n").over(day)).alias("share_known"))

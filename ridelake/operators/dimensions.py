@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.keys import date_key, md5_key
@@ -91,3 +91,30 @@ SELECT md5(s.driver_id) AS driver_sk, s.driver_id, r.vehicle_type AS roster_vehi
 FROM (SELECT driver_id, count(DISTINCT vehicle_type) AS n FROM silver WHERE driver_id IS NOT NULL GROUP BY driver_id) s
 LEFT JOIN driver_roster r ON r.driver_id = s.driver_id
 """
+
+
+def dim_driver_history(silver: DataFrame) -> DataFrame:
+    """Which vehicle type each driver drove from when to when, one row per period.
+
+    Of several types at one time the smallest counts.  Changes are found within
+    days first, so that only they, not all events, of a driver come together.
+    """
+    seen = silver.where(F.col("driver_id").isNotNull() & F.col("vehicle_type").isNotNull())
+    changes = seen.groupBy("driver_id", "event_ts").agg(F.min("vehicle_type").alias("vehicle_type")).withColumn("day", utc_day(F.col("event_ts")))
+    for span in (["driver_id", "day"], ["driver_id"]):
+        before = F.lag("vehicle_type").over(Window.partitionBy(*span).orderBy("event_ts"))
+        changes = changes.withColumn("before", before).where(~F.col("vehicle_type").eqNullSafe(F.col("before")))
+    driver = Window.partitionBy("driver_id").orderBy("event_ts")
+    until = F.lead("event_ts").over(driver)
+    return changes.select(md5_key(F.col("driver_id")).alias("driver_sk"), "driver_id", F.row_number().over(driver).alias("version"), "vehicle_type",
+                          F.col("event_ts").alias("valid_from"), until.alias("valid_to"), until.isNull().alias("is_current"))
+
+
+DIM_DRIVER_HISTORY_SQL = """
+WITH t AS (SELECT driver_id, event_ts, min(vehicle_type) AS vehicle_type FROM silver
+           WHERE driver_id IS NOT NULL AND vehicle_type IS NOT NULL GROUP BY ALL),
+c AS (SELECT * FROM t QUALIFY vehicle_type IS DISTINCT FROM lag(vehicle_type) OVER (PARTITION BY driver_id ORDER BY event_ts))
+SELECT md5(driver_id) AS driver_sk, driver_id, CAST(row_number() OVER w AS INTEGER) AS version, vehicle_type, event_ts AS valid_from,
+       lead(event_ts) OVER w AS valid_to, lead(event_ts) OVER w IS NULL AS is_current
+FROM c WINDOW w AS (PARTITION BY driver_id ORDER BY event_ts)
+"""

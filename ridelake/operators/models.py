@@ -14,7 +14,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.timestamps import utc_hour
 from ridelake.operators.facts import completed_rows
 from ridelake.schemas import SURGE_EVENT
 
@@ -57,38 +56,31 @@ def trip_minutes_model(silver: DataFrame) -> DataFrame:
                                         "predicted_minutes", "split")
 
 
-def surge_forecast_next_hour(silver: DataFrame) -> DataFrame:
+def surge_forecast_next_hour(silver: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Forecast each region's average surge for the next hour from recent history.
 
-    Per region and UTC hour: average surge and requested trips.  Features are
-    the last three hourly surge averages and the last hour's requests (missing
-    hours count as no data and use the region mean); a linear model fitted on
-    all regions predicts the next hour.  Returns, per region and hour, the
-    actual next-hour average (NULL for the newest hour) and the forecast.
+    A linear model on the surge averages of this hour and the two before it, the
+    region's average so far, and this hour's requests.  An hour without
+    surge rows counts as the average so far.  The model learns from the first
+    ``train_share`` of the hours; ``split`` marks the later ones as ``test``.
+    ``actual_next_surge`` is NULL where the next hour has no surge rows.
     """
-    surge = (silver.where((F.col("event_type") == SURGE_EVENT) & F.col("region").isNotNull())
-             .groupBy("region", utc_hour(F.col("event_ts")).alias("hour"))
-             .agg(F.avg("surge_multiplier").alias("avg_surge"))
-             .where(F.col("avg_surge").isNotNull()))
-    demand = (silver.where((F.col("event_type") == "trip_requested") & F.col("region").isNotNull())
-              .groupBy("region", utc_hour(F.col("event_ts")).alias("hour"))
-              .agg(F.count(F.lit(1)).alias("requests")))
-    hours = surge.join(demand, ["region", "hour"], "left").fillna(0, ["requests"])
-    w = Window.partitionBy("region").orderBy("hour")
-    mean = F.avg("avg_surge").over(Window.partitionBy("region"))
-    feats = (hours.withColumn("lag1", F.coalesce(F.lag("avg_surge", 1).over(w), mean))
-             .withColumn("lag2", F.coalesce(F.lag("avg_surge", 2).over(w), mean))
-             .withColumn("lag3", F.coalesce(F.lag("avg_surge", 3).over(w), mean))
-             .withColumn("next_hour", F.col("hour") + F.expr("INTERVAL 1 HOUR"))
-             .withColumn("actual_next", F.lead("avg_surge", 1).over(w))
-             .withColumn("next_is_adjacent", F.lead("hour", 1).over(w) == F.col("next_hour")))
-    feats = feats.withColumn("label", F.when(F.col("next_is_adjacent"), F.col("actual_next")))
-    assembler = VectorAssembler(inputCols=["avg_surge", "lag1", "lag2", "requests"], outputCol="features")
-    data = assembler.transform(feats)
-    model = LinearRegression(featuresCol="features", labelCol="label",
-                             predictionCol="forecast_surge").fit(data.where(F.col("label").isNotNull()))
-    return model.transform(data).select("region", "hour", "next_hour", "avg_surge", "requests",
-                                        F.col("label").alias("actual_next_surge"), "forecast_surge")
+    hour = F.floor(F.unix_seconds("event_ts") / 3600)
+    rows = silver.where(F.col("event_type").isin(SURGE_EVENT, "trip_requested") & F.col("region").isNotNull())
+    surge = F.avg(F.when(F.col("event_type") == SURGE_EVENT, F.col("surge_multiplier")))
+    hours = rows.groupBy("region", hour.alias("h")).agg(surge.alias("avg_surge"), F.count_if(F.col("event_type") == "trip_requested").alias("requests"))
+    by_hour = Window.partitionBy("region").orderBy("h")
+    shifted = lambda by: F.max("avg_surge").over(by_hour.rangeBetween(by, by))
+    hours = hours.withColumns({"mean": F.avg("avg_surge").over(by_hour), "lag1": shifted(-1), "lag2": shifted(-2), "label": shifted(1)})
+    hours = hours.where("avg_surge is not null").withColumns({c: F.coalesce(c, "mean") for c in ("lag1", "lag2")})
+    data = VectorAssembler(inputCols=["avg_surge", "lag1", "lag2", "mean", "requests"], outputCol="features").transform(hours)
+    first, last = data.agg(F.min("h"), F.max("h")).first()
+    until = first + (last - first) * train_share if first is not None else 0
+    data = data.withColumn("split", F.when(F.col("h") < until, "train").otherwise("test"))
+    model = LinearRegression(featuresCol="features", labelCol="label", predictionCol="forecast_surge").fit(data.where("split = 'train' and label is not null"))
+    at = lambda h: F.timestamp_seconds(h * 3600)
+    return model.transform(data).select("region", at(F.col("h")).alias("hour"), at(F.col("h") + 1).alias("next_hour"), "avg_surge", "requests",
+                                        F.col("label").alias("actual_next_surge"), "forecast_surge", "split")
 
 
 def pickup_hotspot_clusters(silver: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

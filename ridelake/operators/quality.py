@@ -50,36 +50,44 @@ def _check_rows(df: DataFrame, table: str, pairs: list[tuple[str, F.Column, F.Co
 def quality_report(bronze: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
     """Rows failing each silver rule, surplus rows per gold key, NULL and orphaned fact keys.
 
-    Each table is scanned once for its counting checks; orphan checks are
-    anti-joins of a fact's distinct key values against the dimension.
+    Each table is read once.  The keys of all tables are counted per value
+    together, so that one grouping shows repeated keys as well as those that
+    their dimension lacks.
     """
-    ts = parse_event_ts(F.col("timestamp"))
     n = F.count(F.lit(1))
-    parts = [_check_rows(bronze, "bronze", [
+    rules = _check_rows(bronze, "bronze", [
         ("null_event_id", n, F.count_if(F.col("event_id").isNull())),
         ("null_event_type", n, F.count_if(F.col("event_type").isNull())),
-        ("bad_timestamp", n, F.count_if(ts.isNull())),
-    ])]
-    for table, key in GOLD_PRIMARY_KEYS:
-        k = F.col(key)
-        parts.append(_check_rows(gold[table], table, [
-            ("duplicate_key", F.count(k), F.count(k) - F.count_distinct(k))]))
-    for table, fks in FACT_FOREIGN_KEYS:
-        fact = gold[table]
-        parts.append(_check_rows(fact, table, [(f"null_{c}", n, F.count_if(F.col(c).isNull())) for c in fks]))
-        for c in fks:
-            dim = (gold[DIMENSION_OF[c]].select(F.col(c).alias("_k")).distinct()
-                   .withColumn("_hit", F.lit(True)))
-            vals = (fact.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_k"))
-                    .agg(F.count(F.lit(1)).alias("_n")))
-            counted = (vals.join(dim, "_k", "left")
-                       .agg(F.sum("_n").alias("c"),
-                            F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))).alias("o")))
-            parts.append(counted.select(
-                F.lit(table).alias("table_name"), F.lit(f"orphan_{c}").alias("check_name"),
-                F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("checked"),
-                F.coalesce(F.col("o"), F.lit(0)).cast("bigint").alias("failed")))
-    return reduce(DataFrame.unionByName, parts)
+        ("bad_timestamp", n, F.count_if(parse_event_ts(F.col("timestamp")).isNull())),
+    ])
+    own, foreign = dict(GOLD_PRIMARY_KEYS), dict(FACT_FOREIGN_KEYS)
+
+    def keys(table: str) -> DataFrame:
+        entries = [F.struct(F.lit(c).alias("key_name"), F.col(c).cast("string").alias("value")) for c in (own[table], *foreign.get(table, ()))]
+        return gold[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
+
+    values = reduce(DataFrame.unionByName, map(keys, own)).groupBy("key_name", "value").agg(*(F.count_if(F.col("table_name") == t).alias(t) for t in own))
+    present = F.col("value").isNotNull()
+    orphaned = present & reduce(lambda a, b: a | b, ((F.col("key_name") == k) & (F.col(t) == 0) for k, t in DIMENSION_OF.items()))
+    per_table = [F.struct(F.lit(t).alias("table_name"), F.sum(t).alias("all_rows"), F.sum(F.when(present, F.col(t)).otherwise(0)).alias("with_value"),
+                          F.count_if(present & (F.col(t) > 0)).alias("different"), F.sum(F.when(orphaned, F.col(t)).otherwise(0)).alias("orphans")) for t in own]
+    measured = values.groupBy("key_name").agg(F.array(*per_table).alias("m")).select("key_name", F.inline("m"))
+
+    checks = [(t, "duplicate_key", k) for t, k in GOLD_PRIMARY_KEYS]
+    checks += [(t, f"{kind}_{c}", c) for t, columns in FACT_FOREIGN_KEYS for c in columns for kind in ("null", "orphan")]
+    listed = bronze.sparkSession.createDataFrame(checks, "table_name string, check_name string, key_name string")
+    nulls, name = F.col("check_name").startswith("null_"), F.col("check_name")
+    checked = F.when(nulls, F.col("all_rows")).otherwise(F.col("with_value"))
+    failed = (F.when(nulls, F.col("all_rows") - F.col("with_value")).when(name == "duplicate_key", F.col("with_value") - F.col("different")).otherwise(F.col("orphans")))
+    rows = listed.join(measured, ["table_name", "key_name"], "left")
+    return rules.unionByName(rows.select("table_name", "check_name", F.coalesce(checked, F.lit(0)).alias("checked"), F.coalesce(failed, F.lit(0)).alias("failed")))
+
+
+def repeated_keys(df: DataFrame, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """One row like those of :func:`quality_report`: rows beyond the first for the same values of ``columns``, NULLs being equal."""
+    n = F.count(F.lit(1))
+    return _check_rows(df.groupBy(*columns).agg(n.alias("n")), table, [
+        ("duplicate_" + "_".join(columns), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)) - n)])
 
 
 def duplicate_event_report(bronze: DataFrame) -> DataFrame:

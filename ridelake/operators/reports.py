@@ -279,3 +279,33 @@ SELECT * FROM (
   FROM {_DONE} WHERE user_id IS NOT NULL GROUP BY user_id)
 WHERE rank <= 100
 """
+
+
+#: What a dashboard's trip totals can be sliced by.
+SLICERS = ("day", "region", "vehicle_type", "payment_type")
+
+
+def dashboard_cube(silver: DataFrame) -> DataFrame:
+    """Completed trips, riders and revenue for every combination of the slicers, from the grand total to all four.
+
+    ``grouped_by`` names the slicers of a row, since a NULL may be a missing
+    value as well as a slicer left out.  Trips are summed per rider first, and
+    only these sums are repeated for the 16 combinations.
+    """
+    trips = completed_rows(silver).withColumn("day", utc_day(F.col("event_ts")))
+    per_rider = trips.groupBy(*SLICERS, "user_id").agg(F.count("*").alias("n"), F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("fare_n"))
+    sets = [[c for i, c in enumerate(SLICERS) if bits >> i & 1] for bits in range(1 << len(SLICERS))]
+    names = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in SLICERS))
+    sums = [F.sum(c).alias(c) for c in ("n", "fares", "fare_n")]
+    cube = per_rider.groupingSets([[*s, "user_id"] for s in sets], *SLICERS, "user_id").agg(names.alias("grouped_by"), *sums)
+    totals = cube.groupBy("grouped_by", *SLICERS).agg(F.count("user_id").alias("riders"), *sums)
+    return totals.select("grouped_by", *SLICERS, F.col("n").alias("trips"), "riders", F.col("fares").alias("revenue"), F.try_divide("fares", "fare_n").alias("avg_fare"))
+
+
+DASHBOARD_CUBE_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(vehicle_type) = 0 THEN 'vehicle_type' END, CASE WHEN grouping(payment_type) = 0 THEN 'payment_type' END) AS grouped_by,
+       day, region, vehicle_type, payment_type, count(*) AS trips, count(DISTINCT user_id) AS riders, sum(fare_amount) AS revenue, avg(fare_amount) AS avg_fare
+FROM (SELECT CAST(event_ts AS DATE) AS day, * FROM silver WHERE event_type = 'trip_completed')
+GROUP BY CUBE (day, region, vehicle_type, payment_type)
+"""

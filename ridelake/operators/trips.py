@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.timestamps import parse_event_ts
+from ridelake.functions.text import region_key_udf
+from ridelake.functions.timestamps import parse_event_ts, utc_day
 from ridelake.schemas import TRIP_EVENT_TYPES
 
 
@@ -62,6 +63,12 @@ def trip_stage_stitching(silver: DataFrame, max_span: str = "2 hours") -> DataFr
          & F.col("completed_ts").isNotNull()).alias("complete"))
 
 
+def _stage_rows(events: DataFrame, *keep: str) -> DataFrame:
+    """Rows of the four trip stages that have a trip id, an event id and a readable time (``ts``)."""
+    rows = events.select("trip_id", "event_id", "event_type", *keep, parse_event_ts(F.col("timestamp")).alias("ts")).dropna(subset=["trip_id", "event_id", "ts"])
+    return rows.where(F.col("event_type").isin(*TRIP_EVENT_TYPES))
+
+
 def trips_by_id(events: DataFrame) -> DataFrame:
     """One row per trip id: when each stage began, the furthest stage and its driver, wait and ride in seconds.
 
@@ -69,12 +76,12 @@ def trips_by_id(events: DataFrame) -> DataFrame:
     of the furthest stage that names one.  One aggregation, so repeated rows
     and their order don't matter.
     """
-    rows = events.select("trip_id", "event_id", "event_type", "driver_id", parse_event_ts(F.col("timestamp")).alias("ts")).dropna(subset=["trip_id", "event_id", "event_type", "ts"])
+    rows = _stage_rows(events, "driver_id")
     latest = F.struct((-F.unix_micros("ts")).alias("k"), "driver_id")
     of = lambda stage: F.col("event_type") == stage
     times = [F.min(F.when(of(s), F.col("ts"))).alias(s) for s in TRIP_EVENT_TYPES]
     drivers = [F.min(F.when(of(s) & F.col("driver_id").isNotNull(), latest))["driver_id"].alias(f"{s}_driver") for s in TRIP_EVENT_TYPES]
-    trips = rows.where(F.col("event_type").isin(*TRIP_EVENT_TYPES)).groupBy("trip_id").agg(*times, *drivers)
+    trips = rows.groupBy("trip_id").agg(*times, *drivers)
     furthest = TRIP_EVENT_TYPES[::-1]
     last_stage = F.coalesce(*(F.when(F.col(s).isNotNull(), s) for s in furthest))
     driver = F.coalesce(*(F.when(last_stage == s, F.col(f"{s}_driver")) for s in furthest))
@@ -83,3 +90,40 @@ def trips_by_id(events: DataFrame) -> DataFrame:
     return trips.select(
         "trip_id", *(F.col(s).alias(n) for s, n in zip(TRIP_EVENT_TYPES, names)), last_stage.alias("last_stage"), driver.alias("driver_id"),
         seconds("trip_requested", "trip_started").alias("wait_seconds"), seconds("trip_started", "trip_completed").alias("ride_seconds"))
+
+
+def trip_wait_by_region(events: DataFrame) -> DataFrame:
+    """Per day and region of the request: trips that reach each stage, and the median and 90th percentile wait for the pickup.
+
+    Region names are normalised once per spelling.  Waits are counted per value
+    before they are ranked, so no task holds all trips of a region.
+    """
+    asked = _stage_rows(events, "region").where((F.col("event_type") == "trip_requested") & F.col("region").isNotNull())
+    spellings = asked.select("region").distinct().withColumn("region_key", region_key_udf()(F.col("region")))
+    regions = asked.join(spellings, "region").groupBy("trip_id").agg(F.min(F.struct("ts", "region_key"))["region_key"].alias("region_key"))
+    stage = F.array_position(F.array(*map(F.lit, TRIP_EVENT_TYPES)), F.col("last_stage"))
+    trips = trips_by_id(events).where("requested_at is not null").join(regions, "trip_id", "left")
+    keys = [utc_day(F.col("requested_at")).alias("day"), "region_key"]
+    reached = {name: F.count_if(stage >= i) for i, name in enumerate(("requested", "assigned", "started", "completed"), 1)}
+    per_wait = trips.groupBy(*keys, "wait_seconds").agg(*(n.alias(name) for name, n in reached.items()))
+    group = Window.partitionBy("day", "region_key")
+    waits = F.when(F.col("wait_seconds").isNotNull(), F.col("requested"))
+    ranked = per_wait.withColumns({"upto": F.sum(waits).over(group.orderBy("wait_seconds")), "waits": F.sum(waits).over(group)})
+    at = lambda tenths: F.min(F.when(F.col("upto") * 10 >= F.col("waits") * tenths, F.col("wait_seconds")))
+    return ranked.groupBy("day", "region_key").agg(*(F.sum(name).alias(name) for name in reached), at(5).alias("median_wait"), at(9).alias("p90_wait"))
+
+
+def trip_stage_times(events: DataFrame) -> DataFrame:
+    """Per trip id the earliest time of each stage, and the latest of all; may be folded over parts of the events."""
+    times = [F.min(F.when(F.col("event_type") == s, F.col("ts"))).alias(s) for s in TRIP_EVENT_TYPES]
+    return _stage_rows(events).groupBy("trip_id").agg(*times, F.max("ts").alias("latest"))
+
+
+def open_trips(times: DataFrame) -> DataFrame:
+    """Trips without a completion: the stage each is in, since when, and for how long up to the newest event of any trip."""
+    trips = times.groupBy("trip_id").agg(*(F.min(s).alias(s) for s in TRIP_EVENT_TYPES)).where("trip_completed is null")
+    stages = TRIP_EVENT_TYPES[2::-1]
+    since = F.coalesce(*stages)
+    newest = times.agg(F.max("latest")).scalar()
+    return trips.select("trip_id", F.coalesce(*(F.when(F.col(s).isNotNull(), s) for s in stages)).alias("stage"), since.alias("since"),
+                        ((F.unix_micros(newest) - F.unix_micros(since)) / F.lit(1e6)).alias("open_seconds"))

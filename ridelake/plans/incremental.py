@@ -23,6 +23,7 @@ from ridelake.functions.timestamps import utc_day, utc_hour
 from ridelake.operators import dimensions as D
 from ridelake.operators import drivers as DR
 from ridelake.operators import facts as FA
+from ridelake.operators import trips as TR
 from ridelake.operators.silver import silver_events
 from ridelake.plans import storage
 from ridelake.schemas import SILVER_NAMES
@@ -90,6 +91,8 @@ DRIVER_LOCATIONS = StoredTable("driver_locations", DR.driver_last_location, lamb
 DRIVER_SESSIONS = StoredTable("driver_sessions", DR.session_pings, lambda pings: DR.chain_pieces(DR.session_pieces(pings)))
 HOURLY_COUNTS = additive(
     "event_type_hourly_counts", lambda silver: silver.groupBy(utc_hour(F.col("event_ts")).alias("hour"), "event_type").agg(F.count("*").alias("events")), ("hour", "event_type"), ("events",))
+#: Needs trip events, whose rows have a ``trip_id``.
+OPEN_TRIPS = StoredTable("open_trips", TR.trip_stage_times, TR.open_trips, raw=True)
 #: Needs bronze rows with their ``arrival`` (see ``bronze_stream``), of which the smallest wins.
 FIRST_ARRIVALS = StoredTable(
     "silver_dedup", lambda bronze: _first_arrivals(silver_events(bronze, ("arrival",))), lambda parts: _first_arrivals(parts).select(*SILVER_NAMES), raw=True)
@@ -99,10 +102,10 @@ def add_batch(bronze: DataFrame, tables: Iterable[StoredTable], store: str, batc
     """Store what one batch of bronze rows adds to each table; ``batch`` names it, and the same name replaces it."""
     created: list[str] = []
     tables = tuple(tables)
-    silver = silver_events(bronze)
+    silver = None if all(table.raw for table in tables) else silver_events(bronze)
     if len(tables) > 1:
         bronze = materialize(bronze, "batch", created)
-        silver = materialize(silver_events(bronze), "batch-silver", created)
+        silver = silver and materialize(silver_events(bronze), "batch-silver", created)
     for table in tables:
         table.part(bronze if table.raw else silver).write.mode("overwrite").parquet(f"{store.rstrip('/')}/{table.name}/batch={batch}")
     storage.remove_created(bronze.sparkSession, created)

@@ -53,7 +53,7 @@ def silver_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bronze row that silver drops, unchanged, with the rules it breaks."""
-    return silver_ops.silver_reject_quarantine(bronze(spark, base_dir))
+    return materialize(silver_ops.silver_reject_quarantine(bronze(spark, base_dir)), "silver-rejects")
 
 
 def silver_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_malformed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line of a .json object that the bronze load skips, with the reason."""
     use_utc(spark)
-    return LA.landing_malformed_quarantine(_lines(spark, base_dir))
+    return materialize(LA.landing_malformed_quarantine(_lines(spark, base_dir)), "landing-rejects")
 
 
 # ------------------------------------------------------------------------
@@ -417,12 +417,17 @@ def gold_refresh_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality checks of bronze and of the gold tables built from it."""
-    from ridelake.plans.gold import BUILDERS
-    b = bronze(spark, base_dir)
-    s = materialize(silver_ops.silver_events(b), "quality-silver")
-    gold = {name: build(s) for name, build in BUILDERS.items()}
-    return QU.quality_report(b, gold)
+    """Quality checks of bronze and of the gold tables written from it, stored beside those tables."""
+    from ridelake.plans import gold
+    b, target = bronze(spark, base_dir), _scratch(spark, "gold")
+    gold.gold_refresh(spark, b, target)
+    return gold.check_tables(b, f"{target}/{gold.current_version(spark, target)}")
+
+
+def gold_publish_checked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold with quality enforced: where each day's bronze rows went before the tables were tested and published."""
+    from ridelake.plans.gold import publish_checked
+    return publish_checked(spark, bronze(spark, base_dir), _scratch(spark, "gold_checked"))
 
 
 def silver_partitioned_write(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,3 +483,45 @@ def surge_exposure_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def event_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event type: how far broker arrival lags event time, for accepted messages with a valid time."""
     return QU.event_lag_profile(TP.events_decode(_messages(spark, base_dir)))
+
+
+def trip_wait_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and region: how many requested trips reach each stage, and how long riders wait for the pickup."""
+    from ridelake.operators.trips import trip_wait_by_region as waits
+    use_utc(spark)
+    return waits(read_table(spark, base_dir, "trip_events"))
+
+
+def open_trips_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The board of trips not yet completed, kept current from the stream of trip events."""
+    from ridelake.plans.incremental import OPEN_TRIPS, keep_current, read_stored
+    from ridelake.session import table_path
+    from ridelake.streaming.common import stream_glob, trip_event_stream
+    use_utc(spark)
+    work = _scratch(spark, "open_trips")
+    keep_current(trip_event_stream(spark, stream_glob(table_path(base_dir, "trip_events"))), [OPEN_TRIPS], work, f"{work}-checkpoint")
+    return read_stored(spark, work, OPEN_TRIPS)
+
+
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed trips, riders and revenue for every combination of day, region, vehicle and payment type."""
+    return RP.dashboard_cube(silver(spark, base_dir))
+
+
+def revenue_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete each day's trips and revenue were as late messages came in."""
+    use_utc(spark)
+    arrival = ("broker_ts", "part_no", "msg_offset")
+    accepted = TP.events_decode(_messages(spark, base_dir)).select(*arrival, F.col("message").alias("payload"))
+    return AN.revenue_as_known(silver_ops.silver_events(LA.bronze_conform(accepted, keep=arrival), arrival))
+
+
+def dim_driver_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The driver dimension with history, written as a table: which vehicle type each driver drove when."""
+    return materialize(dims.dim_driver_history(silver(spark, base_dir)), "dim-driver-history")
+
+
+def nearest_driver_at_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each trip request: the free drivers within 5 km, and the nearest."""
+    from ridelake.operators.nearby import nearest_driver_at_request as nearest
+    return nearest(silver(spark, base_dir))

@@ -19,12 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a shared file system folder and is read as
-    is.  Only when it is unset (a local session, as in tests) does this create a
-    private temporary folder and register it, so later calls agree.
+    is.  Only a local session, as in tests, may leave it unset: a private
+    temporary folder is then created and registered, so later calls agree.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ridelake-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -37,6 +37,12 @@ def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return rows.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("arrival")) if arrival else rows
 
 
+def trip_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """What the stages of trips need of a table of trip events, as a stream of appended files."""
+    reader = spark.readStream.schema("trip_id long, event_id string, event_type string, timestamp string")
+    return reader.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input, raising if it failed."""
     query.awaitTermination()

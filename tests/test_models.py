@@ -2,6 +2,8 @@
 
 import collections
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,12 +32,35 @@ def test_trip_minutes_model_beats_mean_on_held_out_rows(silver):
                                         "and trip_distance is not null").count()
 
 
-def test_surge_forecast_beats_region_mean(silver):
-    fc = M.surge_forecast_next_hour(silver).where(F.col("actual_next_surge").isNotNull())
-    assert fc.count() > 50
-    mae = fc.agg(F.avg(F.abs(F.col("forecast_surge") - F.col("actual_next_surge")))).first()[0]
-    spread = fc.agg(F.stddev_pop("actual_next_surge")).first()[0]
-    assert mae < 1.5 * spread
+def _surge_rows(spark, levels):
+    """Made-up surge events: one an hour in one region, the third hour of every fifty left out."""
+    start = dt.datetime(2025, 12, 1, 0, 30)
+    rows = [("surge_pricing", start + dt.timedelta(hours=h), "north", level) for h, level in enumerate(levels) if h % 50 != 3]
+    return spark.createDataFrame(rows, "event_type string, event_ts timestamp, region string, surge_multiplier double")
+
+
+def _held_out_errors(forecast):
+    """Mean errors on later hours of the forecast and of repeating the last value."""
+    test = forecast.where("split = 'test' and actual_next_surge is not null")
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual_next_surge")))
+    return test.agg(error("forecast_surge"), error("avg_surge")).first()
+
+
+def test_surge_forecast_learns_a_wave_but_not_noise(spark):
+    wave = [1.5 + 0.5 * math.sin(h / 3) for h in range(400)]
+    forecast = M.surge_forecast_next_hour(_surge_rows(spark, wave))
+    model, last_value = _held_out_errors(forecast)
+    assert model < last_value / 3
+    assert forecast.where("actual_next_surge is null").count() == 8 + 1  # before each gap, and at the end
+    random.Random(5).shuffle(wave)
+    shuffled, _ = _held_out_errors(M.surge_forecast_next_hour(_surge_rows(spark, wave)))
+    assert shuffled > 5 * model
+
+
+def test_surge_forecast_on_events(silver):
+    forecast = M.surge_forecast_next_hour(silver)
+    model, last_value = _held_out_errors(forecast)
+    assert model < last_value
 
 
 def test_hotspot_clusters_cover_every_pickup(silver):

@@ -3,6 +3,7 @@
 import pytest
 
 from ridelake.operators import analytics as AN
+from ridelake.operators import dimensions as D
 from ridelake.operators import drivers as DR
 from ridelake.operators import quality as QU
 from ridelake.operators import reports as RP
@@ -45,6 +46,8 @@ CASES = [
     ("user_weekly_retention", AN.USER_WEEKLY_RETENTION_SQL),
     ("surge_demand_correlation", AN.SURGE_DEMAND_CORRELATION_SQL),
     ("trip_surge_asof", AN.TRIP_SURGE_ASOF_SQL),
+    ("dashboard_cube", RP.DASHBOARD_CUBE_SQL),
+    ("dim_driver_history", D.DIM_DRIVER_HISTORY_SQL),
     ("surge_sliding_windows", SURGE_SLIDING_WINDOWS_SQL),
 ]
 BRONZE_CASES = [
