@@ -72,14 +72,13 @@ def heavy_hitter_drivers(silver: DataFrame, share: float = 0.05) -> DataFrame:
     """Drivers holding at least ``share`` of all driver rows, with their counts and shares.
 
     A per-driver count with partial aggregation is exact and cheap (a hot driver
-    becomes one partial count per task), so the counts reported are exact.
+    becomes one partial count per task), so the counts reported are exact.  The
+    total is a subquery over the same counts, for which Spark reuses their shuffle.
     """
-    rows = silver.where(F.col("driver_id").isNotNull())
-    # N is one number: a global count (no shuffle) computed first, then used as a literal.
-    n = rows.count()
-    per_driver = rows.groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    return (per_driver.where(F.col("est_rows") >= F.lit(share * n))
-            .select("driver_id", "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")))
+    per_driver = silver.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    n = per_driver.agg(F.sum("est_rows")).scalar()
+    return (per_driver.withColumn("est_share", F.col("est_rows") / n).where(F.col("est_rows") >= share * n)
+            .select("driver_id", "est_rows", "est_share"))
 
 
 def fare_rate_regression(silver: DataFrame) -> DataFrame:

@@ -84,11 +84,9 @@ def revenue_by_payment_type(silver: DataFrame) -> DataFrame:
     done = completed_rows(silver)
     agg = (done.groupBy("payment_type")
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
-    # The total is one number: a global aggregate computed first (no join of any kind).
-    total = done.agg(F.sum("fare_amount")).first()[0]
-    share = (F.try_divide(F.col("revenue"), F.lit(total)) if total not in (None, 0)
-             else F.lit(None).cast("double"))
-    return agg.select("payment_type", "trips", "revenue", share.alias("revenue_share"))
+    # One row per payment type is left here, so a window over all of them stays small.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return agg.select("payment_type", "trips", "revenue", F.try_divide(F.col("revenue"), total).alias("revenue_share"))
 
 
 def revenue_by_vehicle_type(silver: DataFrame) -> DataFrame:
