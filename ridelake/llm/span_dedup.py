@@ -1,7 +1,9 @@
 """Removing passages that a corpus repeats, sentence by sentence.
 
 A text is cut into sentences, and sentences at their commas, so that a
-passage lines up wherever it was pasted.  From each of them starts a run of
+passage lines up wherever it was pasted.  A long sentence is also cut behind
+certain words, the same ones everywhere, so that it can repeat on its own or
+in part.  From each of these sentences starts a run of
 consecutive sentences, the shortest that is long enough to matter.  Runs with
 equal hashes are found over the whole corpus; the first occurrence stays, and
 sentences covered by any later one are removed.
@@ -24,7 +26,10 @@ from ridelake.llm.batches import text_slices, texts_of, type_of
 
 MIN_SENTENCES = 2
 MIN_WORDS = 15
+#: Characters beyond which a sentence is cut behind one in ``WORDS_PER_CUT`` words, chosen by their hash.
+LONG_SENTENCE, WORDS_PER_CUT = 120, 8
 _END = re.compile(r"[.!?:;,…。！？、]+\s+|\s*\n\s*")
+_WORD = re.compile(r"\S+\s+")
 #: Odd, so that its powers have inverses modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -35,7 +40,11 @@ def sentence_bounds(text: str) -> list[int]:
     bounds = [0, *(m.end() for m in _END.finditer(text))]
     if bounds[-1] < len(text) or len(bounds) == 1:
         bounds.append(len(text))
-    return bounds
+    cuts = [
+        m.end() for a, b in zip(bounds, bounds[1:]) if b - a > LONG_SENTENCE
+        for m in _WORD.finditer(text, a, b) if m.end() < b and zlib.crc32(m.group().rstrip().encode("utf-8", "replace")) % WORDS_PER_CUT == 0
+    ]
+    return sorted(bounds + cuts) if cuts else bounds
 
 
 def sentence_runs(text: str, bounds: list[int], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

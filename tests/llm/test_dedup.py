@@ -99,6 +99,17 @@ def test_runs_are_equal_exactly_when_their_sentences_are():
             assert by_hash.setdefault(int(key), run) == run and by_text.setdefault(run, int(key)) == int(key)
 
 
+def test_a_long_sentence_repeats_on_its_own_or_in_part(docs_of):
+    rng = random.Random(10)
+    plain = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    sentence = plain(60)
+    whole = f"{prose(rng, 30)} {sentence}. {prose(rng, 30)}"
+    docs = docs_of([(1, whole), (2, f"{prose(rng, 30)} {sentence}. {prose(rng, 30)}"), (3, f"{plain(40)} {sentence} {plain(40)}")])
+    found = {r["doc_id"]: r["clean_text"] for r in span_dedup.remove_repeated_spans(docs).collect()}
+    assert found[1] == whole and sentence[:20] not in found[2] and sentence[-20:] not in found[2]
+    assert " ".join(sentence.split()[25:35]) not in found[3]
+
+
 def test_documents_of_which_nothing_is_left_are_dropped(docs_of):
     text = prose(random.Random(9), 18)
     kept = span_dedup.without_repeats(docs_of([(1, text), (2, text), (3, ""), (4, None)]))
