@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.timestamps import parse_event_ts, utc_hour
@@ -106,37 +106,22 @@ def duplicate_event_report(bronze: DataFrame) -> DataFrame:
 def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
     """For ids whose copies disagree: each differing column and its number of distinct values.
 
-    Step 1 keeps ids present in several rows and finds, in one aggregation per
-    id, those where some column holds two values (min != max, or NULL mixed
-    with a value).  Step 2 unpivots only
-    the rows of those ids and counts distinct values (NULL counted) per
-    (id, column).  Doubles are compared through their exact text form.
+    Equal rows are merged first, map-side too, so an id that was loaded over
+    and over arrives as one row.  Ids left with several rows are unpivoted, and
+    the distinct values (NULL counted) of each column are counted where the
+    rows already are.  Doubles are compared through their exact text form.
     """
     others = [c for c in BRONZE_NAMES if c != "event_id"]
-    rows = bronze.where(F.col("event_id").isNotNull())
-    # Most ids occur once: a cheap hash count keeps only repeated ids, so the
-    # string minimum/maximum below (a sort-based aggregate) sees few rows.
-    repeated = (rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("_c"))
-                .where(F.col("_c") >= 2).select("event_id"))
-    rows = rows.join(repeated, "event_id", "left_semi")
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in others:
-        aggs += [F.min(c).alias(f"mn_{c}"), F.max(c).alias(f"mx_{c}"),
-                 F.count(c).alias(f"nn_{c}")]
-    per_id = rows.groupBy("event_id").agg(*aggs)
-    differs = reduce(lambda a, b: a | b, [
-        (F.col(f"mn_{c}") != F.col(f"mx_{c}"))
-        | ((F.col(f"nn_{c}") > 0) & (F.col(f"nn_{c}") < F.col("_n"))) for c in others])
-    ids = per_id.where(differs).select("event_id")
-    long = (rows.join(ids, "event_id", "left_semi")
+    versions = bronze.where(F.col("event_id").isNotNull()).select(*BRONZE_NAMES).distinct()
+    per_id = Window.partitionBy("event_id")
+    long = (versions.withColumn("_versions", F.count(F.lit(1)).over(per_id)).where(F.col("_versions") > 1)
             .select("event_id", F.explode(F.array(*[
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
                 for c in others])).alias("e"))
-            .select("event_id", "e.column_name", "e.v"))
+            .select("event_id", "e.column_name", "e.v").distinct())
     return (long.groupBy("event_id", "column_name")
-            .agg((F.count_distinct("v") + F.max(F.col("v").isNull().cast("int"))).alias("distinct_values"))
-            .where(F.col("distinct_values") > 1)
-            .select("event_id", "column_name", F.col("distinct_values").cast("bigint")))
+            .agg(F.count(F.lit(1)).alias("distinct_values"))
+            .where(F.col("distinct_values") > 1))
 
 
 def timestamp_format_profile(bronze: DataFrame) -> DataFrame:

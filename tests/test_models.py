@@ -32,6 +32,28 @@ def test_trip_minutes_model_beats_mean_on_held_out_rows(silver):
                                         "and trip_distance is not null").count()
 
 
+def _trip_errors(spark, minutes_of):
+    """Mean errors on held-out trips of the model and of the mean; the trips are made up."""
+    rng = random.Random(11)
+    start = dt.datetime(2025, 12, 1)
+    rows = []
+    for i in range(1500):
+        km, region, vehicle = rng.uniform(1, 30), rng.choice(["north", "south", None]), rng.choice(["sedan", "bike"])
+        rows.append((f"e{i}", "trip_completed", start + dt.timedelta(minutes=17 * i), km, minutes_of(rng, km, region), region, vehicle))
+    pred = M.trip_minutes_model(spark.createDataFrame(
+        rows, "event_id string, event_type string, event_ts timestamp, trip_distance double, trip_minutes double, region string, vehicle_type string"))
+    mean = pred.where("split = 'train'").agg(F.avg("trip_minutes")).first()[0]
+    error = lambda c: F.avg(F.abs(c - F.col("trip_minutes")))
+    return pred.where("split = 'test'").agg(error(F.col("predicted_minutes")), error(F.lit(mean))).first()
+
+
+def test_trip_minutes_model_learns_distance_and_region_but_not_noise(spark):
+    model, mean = _trip_errors(spark, lambda rng, km, region: 2.0 * km + (15 if region == "south" else 0) + rng.uniform(-1, 1))
+    assert model < mean / 10
+    model, mean = _trip_errors(spark, lambda rng, km, region: rng.uniform(5, 60))
+    assert model > mean * 0.9
+
+
 def _surge_rows(spark, levels):
     """Made-up surge events: one an hour in one region, the third hour of every fifty left out."""
     start = dt.datetime(2025, 12, 1, 0, 30)
