@@ -50,7 +50,7 @@ class ItemIndex:
     """Postings of the items, sorted by term; weights are shares of an item's total."""
 
     ids: list
-    parts: list[tuple[set, set]]  # word triples of question and answer
+    parts: list[tuple[set, set]]  # word triples of question and answer; of an item without an answer all are in the first
     passage_words: int
     terms: dict[bytes, int]
     first: np.ndarray  # of each term's postings
@@ -61,14 +61,19 @@ class ItemIndex:
 
 
 def build_index(rows: list[tuple]) -> ItemIndex | None:
-    """An index over ``(id, question, answer)``; a null answer stands for the last third of the question.  None if there are no words."""
-    kept = []
+    """An index over ``(id, question, answer)``; with a null answer the question is the whole item.  None if there are no words."""
+    kept, parts = [], []
     for item, question, answer in rows:
         q, a = words_of(question or ""), words_of(answer or "")
+        if not q and not a:
+            continue
+        kept.append((item, q, a))
         if answer is None:
-            q, a = q[: len(q) - len(q) // 3], q[len(q) - len(q) // 3 :]
-        if q or a:
-            kept.append((item, q, a))
+            # Without the triples across the cut, an item is found whenever each of its two pieces would be.
+            cut = len(q) - len(q) // 3
+            parts.append((_triples(q[:cut]) | _triples(q[cut:]), set()))
+        else:
+            parts.append((_triples(q), _triples(a)))
     if not kept:
         return None
     terms: dict[bytes, int] = {}
@@ -82,7 +87,7 @@ def build_index(rows: list[tuple]) -> ItemIndex | None:
     blocks = np.zeros((len(terms), -(-len(kept) // BLOCK_ITEMS)))
     np.maximum.at(blocks, (term, item // BLOCK_ITEMS), weights)
     first = np.append(np.searchsorted(term, np.arange(len(terms))), len(term))
-    return ItemIndex([k[0] for k in kept], [(_triples(q), _triples(a)) for _, q, a in kept], int(lengths.max()), terms, first, item, weights, np.append(blocks.max(1), 0), blocks)
+    return ItemIndex([k[0] for k in kept], parts, int(lengths.max()), terms, first, item, weights, np.append(blocks.max(1), 0), blocks)
 
 
 def _retrieve(index: ItemIndex, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
@@ -133,7 +138,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``<id_col>, <item_col>, score, question_overlap, answer_overlap, first_word``: one row per document and item found in it.
 
-    Without ``answer_col`` the last third of an item counts as its answer.
+    With ``answer_col``, question and answer must each overlap with the
+    passage.  Without it, or where the answer is null, the item is compared as
+    a whole, so that a changed word weighs the same wherever it stands, and the
+    answer's overlap is 1.
     The benchmark is indexed ``INDEX_ITEMS`` items at a time, which bounds
     what is broadcast; each index is searched with all passages.
 

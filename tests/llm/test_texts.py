@@ -139,6 +139,16 @@ def test_benchmark_search_equals_scoring_every_item():
         assert found == pytest.approx(expected)
 
 
+def test_a_short_item_is_found_with_any_one_word_changed():
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(500)}" for _ in range(15)] for _ in range(40)]
+    index = decontaminate.build_index([(i, " ".join(item), None) for i, item in enumerate(items)])
+    for i, item in enumerate(items):
+        for place in range(15):
+            text = ["before"] * 20 + item[:place] + ["changed"] + item[place + 1 :] + ["after"] * 20
+            assert [hit[0] for hit in decontaminate.search_text(" ".join(text), index)] == [i]
+
+
 def test_benchmark_items_in_documents(spark, docs_of):
     question, answer = "which metal is liquid at room temperature and was once used in many thermometers", "it is mercury also called quicksilver"
     items = spark.createDataFrame([(1, question, answer), (2, None, None), (3, "", "")], "item_id long, question string, answer string")
