@@ -1,12 +1,18 @@
 """Removing passages that a corpus repeats, sentence by sentence.
 
 A text is cut into sentences, and sentences at their commas, so that a
-passage lines up wherever it was pasted.  A long sentence is also cut behind
-certain words, the same ones everywhere, so that it can repeat on its own or
-in part.  From each of these sentences starts a run of
-consecutive sentences, the shortest that is long enough to matter.  Runs with
-equal hashes are found over the whole corpus; the first occurrence stays, and
-sentences covered by any later one are removed.
+passage lines up wherever it was pasted.  Of any ``WINDOW`` words within a
+sentence, it is also cut behind the one with the smallest hash.  That depends
+on these words alone, so a passage is cut alike between any neighbours, and no
+two cuts are further apart.  From each cut starts a run of consecutive
+sentences, the shortest that is long enough to matter; its hash is that of its
+words, wherever else they are cut.  Runs with equal hashes are found over the
+whole corpus; the first occurrence stays, and sentences covered by any later
+one are removed.
+
+A shared passage has a common cut within its first ``WINDOW`` words, and is cut
+alike up to its last ``WINDOW``.  So ``3 * WINDOW + MIN_WORDS - 2`` shared words,
+49 of them, always hold a whole run.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,47 +33,58 @@ from ridelake.llm.batches import text_slices, texts_of, type_of
 
 MIN_SENTENCES = 2
 MIN_WORDS = 15
-#: Characters beyond which a sentence is cut behind one in ``WORDS_PER_CUT`` words, chosen by their hash.
-LONG_SENTENCE, WORDS_PER_CUT = 120, 8
+#: Words of a sentence among which there is always a cut.
+WINDOW = 12
 _END = re.compile(r"[.!?:;,…。！？、]+\s+|\s*\n\s*")
-_WORD = re.compile(r"\S+\s+")
+_WORD = re.compile(r"\S+\s*")
 #: Odd, so that its powers have inverses modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+@lru_cache(maxsize=1)
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word and the white space behind it end, and the words' hashes."""
+    words = _WORD.findall(text)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) + len(text) - sum(map(len, words))
+    plain = "\n".join(map(str.rstrip, words)).encode("utf-8", "replace").split(b"\n")
+    return ends, np.fromiter(map(xxhash.xxh64_intdigest, plain), np.uint64, len(plain))[: len(words)]
+
+
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and the text's length."""
     bounds = [0, *(m.end() for m in _END.finditer(text))]
     if bounds[-1] < len(text) or len(bounds) == 1:
         bounds.append(len(text))
-    cuts = [
-        m.end() for a, b in zip(bounds, bounds[1:]) if b - a > LONG_SENTENCE
-        for m in _WORD.finditer(text, a, b) if m.end() < b and zlib.crc32(m.group().rstrip().encode("utf-8", "replace")) % WORDS_PER_CUT == 0
-    ]
-    return sorted(bounds + cuts) if cuts else bounds
+    ends, hashes = _words(text)
+    if len(ends) <= WINDOW:
+        return bounds
+    closing = np.concatenate([[0], np.cumsum(np.isin(ends, bounds))])
+    inside = np.flatnonzero(closing[WINDOW:] == closing[:-WINDOW])
+    cuts = inside + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[inside].argmin(1)
+    return sorted({*bounds, *ends[cuts].tolist()}) if len(cuts) else bounds
 
 
 def sentence_runs(text: str, bounds: list[int], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First sentence, sentence after the last, and hash of every run.
 
-    White space between sentences doesn't count.  The last sentences of a text
+    White space between words doesn't count.  The last sentences of a text
     start no run of their own if too few words follow.
     """
-    sentences = [text[a:b].strip() for a, b in zip(bounds, bounds[1:])]
-    n = len(sentences)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(s.encode("utf-8", "replace")) for s in sentences), np.uint64, n)
-    words = np.concatenate([[0], np.cumsum(np.fromiter((len(s.split()) for s in sentences), np.int64, n))])
+    word_ends, hashes = _words(text)
+    n = len(bounds) - 1
+    words = np.searchsorted(word_ends, bounds, "right")  # before each bound
     starts = np.arange(n)
     ends = np.maximum(np.searchsorted(words, words[:-1] + min_words), starts + min_sentences)
     fits = ends <= n
     starts, ends = starts[fits], ends[fits]
-    powers = np.full(n, _BASE, np.uint64)
+    first, last = words[starts], words[ends]
+    powers = np.full(len(hashes) + 1, _BASE, np.uint64)
     powers[0] = 1
-    back = np.full(n, _INVERSE, np.uint64)
+    back = np.full(len(hashes) + 1, _INVERSE, np.uint64)
     back[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers))])
-    return starts, ends, (sums[ends] - sums[starts]) * np.cumprod(back)[starts] + (ends - starts).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(powers)[:-1])])
+    return starts, ends, (sums[last] - sums[first]) * np.cumprod(back)[first] + (last - first).astype(np.uint64)
 
 
 def _runs(batches: Iterable[pa.RecordBatch], min_sentences: int, min_words: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +127,8 @@ def _without_later_runs(docs: DataFrame, row_cols: list[str], id_col: str, text_
     """``row, clean_text, removed`` for each row of ``docs``, with ``row_cols`` in ``row``."""
     kind = type_of(docs, id_col)
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.struct(*row_cols).alias("row"))
-    runs = plain.select("id", "text").mapInArrow(lambda batches: _runs(batches, min_sentences, min_words), f"run long, id {kind}, place long")
+    runs = plain.select("id", "text").mapInArrow(lambda batches: _runs(batches, min_sentences, min_words), f"run long not null, id {kind}, place long not null")
+    runs = runs.repartition("run")  # Both uses below share this shuffle.
     place = F.struct("id", "place")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select(F.col("run").alias("of"), "first")
     later = runs.join(first, F.col("run") == F.col("of")).where(~place.eqNullSafe(F.col("first")))

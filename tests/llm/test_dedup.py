@@ -110,6 +110,23 @@ def test_a_long_sentence_repeats_on_its_own_or_in_part(docs_of):
     assert " ".join(sentence.split()[25:35]) not in found[3]
 
 
+def test_fifty_shared_words_hold_a_common_run_wherever_they_are_pasted():
+    rng = random.Random(11)
+
+    def text(n, every):
+        """Words with a mark behind one in ``every``."""
+        return [rng.choice(WORDS) + (rng.choice(".,") if rng.random() * every < 1 else "") for _ in range(n)]
+
+    for i in range(1500):
+        every = (4, 8, 17, 60, 10**9)[i % 5]
+        passage = text(50, every)
+        runs = []
+        for _ in range(2):
+            whole = " ".join(text(rng.randrange(40), every) + passage + text(rng.randrange(40), every))
+            runs.append(set(span_dedup.sentence_runs(whole, span_dedup.sentence_bounds(whole))[2].tolist()))
+        assert runs[0] & runs[1], passage
+
+
 def test_documents_of_which_nothing_is_left_are_dropped(docs_of):
     text = prose(random.Random(9), 18)
     kept = span_dedup.without_repeats(docs_of([(1, text), (2, text), (3, ""), (4, None)]))
