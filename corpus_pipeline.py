@@ -36,9 +36,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that hold a benchmark item."""
-    found = decontaminate.find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = found.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["_leaked"], "left_anti")
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # Ids can be null or occur with several texts.
+    found = decontaminate.find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_row")
+    leaked = found.select(F.col("_row").alias("_leaked")).distinct()
+    return keyed.join(leaked, keyed["_row"] == leaked["_leaked"], "left_anti").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

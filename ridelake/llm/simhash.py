@@ -150,10 +150,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Repeated rows with one id count as one document.  Rows with a null id
-    can't be told apart and all stay.
+    Repeated rows with one id and text count as one document, and different
+    texts under one id as several.  Rows with a null id all stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words)
-    chosen = groups.where(F.col(id_col) == F.col("component")).select(F.col(id_col).alias("_chosen"))
-    kept = docs.join(chosen, docs[id_col] == chosen["_chosen"], "left_semi").dropDuplicates([id_col])
+    row = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(keyed, "_row", text_col, shingle_words)
+    chosen = groups.where(F.col("_row") == F.col("component")).select(F.col("_row").alias("_chosen"))
+    kept = keyed.join(chosen, keyed["_row"] == chosen["_chosen"], "left_semi").dropDuplicates(["_row"]).drop("_row")
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

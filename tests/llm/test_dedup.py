@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from ridelake.llm import simhash, span_dedup
 from ridelake.llm.components import connected_components
 
@@ -64,6 +65,22 @@ def test_one_document_of_each_group_stays(docs_of):
     assert simhash.one_per_group(docs_of([])).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(docs_of):
+    rng = random.Random(13)
+    one, two, three = (prose(rng, 100) for _ in range(3))
+    kept = simhash.one_per_group(docs_of([(3, one), (3, two), (3, two), (1, two), (7, one), (3, three)]))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(3, one), (1, two), (3, three)])
+
+
+def test_leaks_are_removed_by_id_and_text(spark, docs_of, tmp_path):
+    rng = random.Random(14)
+    item, clean = prose(rng, 20), prose(rng, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs_of([(None, f"{clean} {item}"), (None, clean), (5, f"{item} {clean}"), (5, clean)])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {(r["doc_id"], r["text"]) for r in kept.collect()} == {(None, clean), (5, clean)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
