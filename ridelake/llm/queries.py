@@ -7,16 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontaminate, language_id, license_scan, line_rules, packing, simhash, span_dedup, subword_lm, url_rules
+from ridelake.llm import centroids, decontaminate, language_id, license_scan, line_rules, packing, simhash, span_dedup, subword_lm, toxicity, url_rules, vector_codes
 from ridelake.session import read_table
 
 #: Verdict, host and path of the written URL rules.
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
-def _held_out(parts: int):
+def _held_out(parts: int, share: int = 2):
     """True for the documents that a model must not learn from: one of ``parts`` shares, chosen by id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == share, F.lit(False))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +76,22 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which pages may be used, judged by their URL?"""
     return url_rules.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How toxic is each document, by a model learnt from four fifths of the labelled ones?"""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, base_dir, "labels").where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which of 40 clusters is each embedding in?"""
+    return centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is each embedding's code of eight bytes, and how much does the code lose?"""
+    return vector_codes.encode_vectors(read_table(spark, base_dir, "embeddings"))

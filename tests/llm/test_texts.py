@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ridelake.llm import decontaminate, language_id, license_scan, line_rules, packing, subword_lm
+from ridelake.llm import decontaminate, language_id, license_scan, line_rules, packing, subword_lm, toxicity
 
 ODD_TEXTS = ["", None, " \n\t", "a", "A b c", "x " * 3000, "1 2 3 4 5 6 7 8 9 10 11", "line\nline\n\nline", "Ünï©ode ’t was 中文。", "ab" * 20000, "*** $$$ %%%"]
 
@@ -194,3 +194,37 @@ def test_scoring_prefers_text_like_what_was_learnt(docs_of, tokenizers):
     texts = docs_of([(1, "the dog sat on the mat"), (2, "xq zvk jjw pfh qqx kzz"), (None, None)])
     found = {r["doc_id"]: r["score"] for r in subword_lm.score_documents(texts, learnt, f"{tokenizers}/piece_bpe_32k.model").collect()}
     assert found[1] > found[2] + 5 and found[None] > found[1]
+
+
+def test_toxic_texts_are_told_from_others(docs_of):
+    # Made up for the test: nonsense words, some of which only occur in texts labelled as toxic.
+    rng = random.Random(4)
+    plain, bad = [f"w{i}" for i in range(500)], ["grobnik", "Zlurt", "vexel"]
+
+    def text(toxic):
+        words = rng.choices(plain, k=rng.randint(5, 120))
+        return " ".join(words[:3] + [rng.choice(bad)] * toxic + words[3:])
+
+    texts = [(text(i % 5 == 0), int(i % 5 == 0)) for i in range(900)]
+    odd = [(None, 1), ("", 0), ("zlurt " + "w1 " * 400_000, 1), ("w1 " * 400_000 + "w2, vexel!", 1), ("w3 " * 900_000, 0), ("x" * 3_000_000, 0)]
+    labelled = docs_of([(i, t) for i, (t, _) in enumerate(texts[:700])]).join(docs_of([]).sparkSession.createDataFrame(list(enumerate(y for _, y in texts[:700])), "doc_id long, toxic int"), "doc_id")
+    model = toxicity.fit(labelled)
+    assert 0 < len(model.features) < 40
+    held_out = texts[700:] + odd[2:] + texts[700:710]
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(docs_of(list(enumerate(t for t, _ in held_out + odd[:2]))), model).collect()}
+    assert all((found[i] >= 0.5) == bool(label) for i, (_, label) in enumerate(held_out))
+    assert found[len(held_out)] == found[len(held_out) + 1] < 0.5
+    assert toxicity.score(docs_of([]), model).collect() == []
+    assert toxicity.score(docs_of([(1, "zlurt")]), toxicity.fit(labelled.limit(0))).first()["score"] < 1e-9
+
+
+def test_toxicity_features_equal_those_of_each_word():
+    texts = ["Ab, ab cd-EF ab", "", "é1 é1 é1 x"]
+    owner, feature = toxicity.text_features(texts)
+    expected = []
+    for t in texts:
+        words = re.findall(r"\w+", t.lower())
+        expected.append(len(set(words)) + len(set(zip(words, words[1:]))) + len(set(zip(words, words[2:]))))
+    assert np.bincount(owner, minlength=3).tolist() == expected
+    alone = {w: set(toxicity.text_features([w])[1]) for w in ("ab", "cd", "é1", "x")}
+    assert alone["ab"] | alone["cd"] <= set(feature[owner == 0]) and alone["é1"] | alone["x"] <= set(feature[owner == 2])
