@@ -120,13 +120,16 @@ def as_text(v: Column) -> Column:
 
 
 def as_written(v: Column, payload: Column, key: str) -> Column:
-    """Like :func:`as_text`, but a number keeps the spelling it has in the object (``7.0``, ``1e3``).
+    """Like :func:`as_text`, but a number keeps the spelling it has in the object (``7.0``, ``1e3``, ``NaN``).
 
-    A key inside a string has escaped quotes, so it is not mistaken for one;
-    of a repeated key the last value counts.
+    A key inside a string has escaped quotes, so it is not mistaken for one.
+    Nested objects may repeat the key, so the spelling must have the value that
+    was parsed; of several the last counts, as it does for repeated keys.
     """
     k = F.schema_of_variant(v)
-    number = F.regexp_extract(payload, rf'(?s).*"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    spelt = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*(-?(?:[0-9][0-9.eE+-]*|NaN|Infinity))'), 1)
+    value = F.try_variant_get(v, "$", "double")
+    number = F.try_element_at(F.filter(spelt, lambda s: s.try_cast("double") == value), F.lit(-1))
     return F.when(k.rlike("^(DECIMAL|DOUBLE|FLOAT|[A-Z]*INT)"), number).otherwise(as_text(v))
 
 

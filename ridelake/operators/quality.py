@@ -146,11 +146,11 @@ def unknown_event_types(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose event_type is not one of the six known types, per raw value.
 
     NULL is its own row.  near_type is the known type equal to the value after
-    trimming and lower-casing (so ' Surge_Pricing' resembles surge_pricing),
+    removing surrounding white space and lower-casing (so ' Surge_Pricing' resembles surge_pricing),
     else NULL.
     """
     known = F.array(*[F.lit(k) for k in KNOWN_EVENT_TYPES])
-    norm = F.lower(F.trim(F.col("event_type")))
+    norm = F.lower(J.strip_ws(F.col("event_type")))
     return (bronze.where(F.col("event_type").isNull()
                          | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES))
             .groupBy("event_type").agg(F.count(F.lit(1)).alias("rows"))
@@ -246,11 +246,11 @@ SELECT CASE WHEN t IS NULL THEN 'null' WHEN ts IS NULL THEN 'invalid'
        count(*) AS rows
 FROM c GROUP BY 1
 """
-UNKNOWN_EVENT_TYPES_SQL = """
+UNKNOWN_EVENT_TYPES_SQL = r"""
 SELECT event_type, count(*) AS rows,
-       CASE WHEN lower(trim(event_type)) IN ('trip_requested', 'driver_assigned', 'trip_started', 'trip_completed',
+       CASE WHEN lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) IN ('trip_requested', 'driver_assigned', 'trip_started', 'trip_completed',
                                              'surge_pricing', 'driver_location_update')
-            THEN lower(trim(event_type)) END AS near_type
+            THEN lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) END AS near_type
 FROM bronze_events
 WHERE event_type IS NULL OR event_type NOT IN ('trip_requested', 'driver_assigned', 'trip_started',
                                                'trip_completed', 'surge_pricing', 'driver_location_update')

@@ -60,16 +60,17 @@ def read_gold(spark: SparkSession, target: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{version}/{table}")
 
 
-def gold_refresh(spark: SparkSession, bronze: DataFrame, target: str, dedup: bool = False) -> DataFrame:
+def gold_refresh(spark: SparkSession, bronze: DataFrame, target: str, dedup: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Write silver, four dimensions and five facts as a new version; report row counts.
 
     With ``dedup`` silver is first reduced to one row per event_id, and every
-    table is built from that.  Returns (table_name, row_count) for the ten
+    table is built from that.  Silver also gets the bronze columns in ``keep``.
+    Returns (table_name, row_count) for the ten
     tables written.
     """
     version = f"run-{uuid.uuid4().hex[:16]}"
     base = f"{target.rstrip('/')}/{version}"
-    silver = silver_events(bronze)
+    silver = silver_events(bronze, keep)
     if dedup:
         silver = silver_dedup(silver)
     counts = _write_tables(silver, base)

@@ -388,6 +388,12 @@ def topic_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_partitioned(spark, base_dir)
 
 
+def topic_landing_to_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole scheduled job from topic to gold: what became of the messages of each arrival hour."""
+    from ridelake.plans.pipeline import topic_landing_to_gold as job
+    return job(_topic_stream(spark, base_dir), _scratch(spark, "topic_landing_to_gold"))
+
+
 def topic_to_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic straight into a bronze table and read the table back."""
     from ridelake.sources.bronze import read_bronze
@@ -512,7 +518,7 @@ def revenue_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
     """How complete each day's trips and revenue were as late messages came in."""
     use_utc(spark)
     arrival = ("broker_ts", "part_no", "msg_offset")
-    accepted = TP.events_decode(_messages(spark, base_dir)).select(*arrival, F.col("message").alias("payload"))
+    accepted = TP.event_payloads(_messages(spark, base_dir), arrival)
     return AN.revenue_as_known(silver_ops.silver_events(LA.bronze_conform(accepted, keep=arrival), arrival))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ridelake.schemas import BRONZE_NAMES, BRONZE_SCHEMA
-from ridelake.sources.landing import accept_lines, bronze_conform, qualified, split_objects
+from ridelake.sources.landing import bronze_conform, folder_hour
+from ridelake.sources.topic import event_payloads
 
 
 def bronze_rows(conformed: DataFrame) -> DataFrame:
@@ -35,13 +37,14 @@ def bronze_append(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame
     return spark.createDataFrame([(int(obs.get["n"]),)], "appended bigint")
 
 
-def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(BRONZE_SCHEMA).parquet(table_path)
+def read_bronze(spark: SparkSession, table_path: str, arrival_hour: bool = False) -> DataFrame:
+    schema = StructType([*BRONZE_SCHEMA.fields, StructField("arrival_hour", TimestampType())]) if arrival_hour else BRONZE_SCHEMA
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def bronze_incremental(spark: SparkSession, root: str, table_path: str, checkpoint: str,
                        prefix: str = "landing", suffix: str = ".json",
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, arrival_hour: bool = False):
     """Load landing objects not loaded before into bronze; each object exactly once.
 
     A file-source stream over the landing prefix records every object it has
@@ -49,21 +52,23 @@ def bronze_incremental(spark: SparkSession, root: str, table_path: str, checkpoi
     any number of runs and restarts load each object once and a run without
     new objects adds nothing.  Runs as ``availableNow``: it drains what is
     there and stops, in micro-batches of at most ``max_files_per_trigger``
-    objects when given (bounding each batch after a long outage).  Returns
-    the finished query.
+    objects when given (bounding each batch after a long outage).  Objects are
+    read line by line, so a large one is split among tasks.
+
+    With ``arrival_hour`` each row also gets the UTC hour of its object's
+    folder.  Returns the finished query.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (reader
-             .option("wholetext", "true")
              .option("pathGlobFilter", f"*{suffix}")
              .option("recursiveFileLookup", "true")
              .option("maxFileAge", "36500d")
-             .load(f"{root.rstrip('/')}/{prefix}")
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    lines = split_objects(files, qualified(spark, root))
-    rows = bronze_rows(bronze_conform(accept_lines(lines)))
+             .load(f"{root.rstrip('/')}/{prefix}"))
+    keep = ("arrival_hour",) if arrival_hour else ()
+    lines = files.select(F.col("value").alias("message"), folder_hour(F.col("_metadata.file_path")).alias("arrival_hour"))
+    rows = bronze_conform(event_payloads(lines, keep), keep=keep).select(*BRONZE_NAMES, *keep)
     q = (rows.writeStream.format("parquet")
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True)

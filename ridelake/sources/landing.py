@@ -14,6 +14,8 @@ from ridelake.plans import storage
 from ridelake.schemas import BRONZE_DOUBLE_COLUMNS, BRONZE_NAMES
 
 LINES_SCHEMA = "object_key string, line_no int, line string"
+#: Lines of an object that is meant to be read in bulk.
+LINES_PER_OBJECT = 1_000_000
 _KEY_PARTS = r"date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{1,2})/"
 
 
@@ -39,8 +41,8 @@ def split_objects(files: DataFrame, root: str) -> DataFrame:
             .select("object_key", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str = "landing", suffix: str = ".json") -> DataFrame:
-    """Every object under ``root/prefix`` whose name ends in ``suffix``, as numbered lines.
+def read_objects(spark: SparkSession, root: str, prefix: str | list[str] = "landing", suffix: str = ".json") -> DataFrame:
+    """Every object under ``root/prefix`` (or several prefixes) whose name ends in ``suffix``, as numbered lines.
 
     The listing is recursive and unpaged; ``pathGlobFilter`` keeps the suffix
     exactly (``.json.tmp`` and ``.txt`` objects are not read).
@@ -49,7 +51,7 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "landing", suffix
     files = (spark.read.format("text").option("wholetext", "true")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", f"*{suffix}")
-             .load(f"{root.rstrip('/')}/{prefix}")
+             .load([f"{root.rstrip('/')}/{p}" for p in ([prefix] if isinstance(prefix, str) else prefix)])
              .select(F.col("_metadata.file_path").alias("path"), "value"))
     return split_objects(files, qualified(spark, root))
 
@@ -124,62 +126,72 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
                     "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected")))
 
 
-def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10, clock: Column | None = None):
-    """Stream accepted messages into NDJSON objects by arrival date and hour.
+def write_by_hour(lines: DataFrame, path: str, name: str, max_rows: int) -> None:
+    """Write ``value, date, hour`` as text files of at most ``max_rows`` lines in a folder per date, hour and ``name``.
+
+    Rows are gathered by hour first, and a busy hour is dealt to several tasks.
+    Whole folders are put into place when all are written, and writing the same
+    rows under the same name again replaces them, so nothing is there twice.
+    """
+    (lines.withColumn("batch", F.lit(name)).hint("rebalance", "date", "hour").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", max_rows)
+     .partitionBy("date", "hour", "batch").text(path))
 
-    Each message is one line under ``date=YYYY-MM-DD/hour=HH`` of its arrival
-    time (``clock``, by default the broker timestamp), at most ``max_rows``
-    lines per object; short objects are written, not held back.  A line break
-    between JSON tokens becomes a space, all else is unchanged.
 
-    Spark's text writer can't name its files ``.json``, as the loader wants
-    them.  So a batch is first written to a folder that readers skip, and its
-    files are then moved into place.  A batch that is run again goes on where
-    the first attempt stopped, so nothing lands twice.  Returns the started query.
+def write_objects_by_hour(lines: DataFrame, path: str, name: str, max_rows: int = LINES_PER_OBJECT, suffix: str = ".json") -> None:
+    """Like :func:`write_by_hour`, for readers that go by a file's suffix.
+
+    Spark names text files ``.txt``.  So they are written to a folder that
+    readers skip and moved into place one by one, which suits few, large files.
+    Repeating a call goes on where the first one stopped.
     """
-    arrival = clock if clock is not None else F.col("broker_ts")
-    lines = messages.select(
-        F.translate("message", "\n", " ").alias("value"), F.date_format(arrival, "yyyy-MM-dd").alias("date"), F.date_format(arrival, "HH").alias("hour"))
+    spark = lines.sparkSession
+    staged = f"{path.rstrip('/')}/_staged/{name}"
+    if not storage.exists(spark, f"{staged}/_SUCCESS"):
+        lines.hint("rebalance", "date", "hour").write.mode("overwrite").option("maxRecordsPerFile", max_rows).partitionBy("date", "hour").text(staged)
+    place = lambda file: file.replace(f"/_staged/{name}/", "/").replace("/part-", f"/{name}-").removesuffix(".txt") + suffix
+    storage.move_files(spark, f"{staged}/date=*/hour=*/part-*", place)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        staged = f"{path.rstrip('/')}/_staged/{name}"
-        if not storage.exists(spark, f"{staged}/_SUCCESS"):
-            batch.write.mode("overwrite").option("maxRecordsPerFile", max_rows).partitionBy("date", "hour").text(staged)
-        place = lambda file: file.replace(f"/_staged/{name}/", "/").replace("/part-", f"/{name}-").removesuffix(".txt") + ".json"
-        storage.move_files(spark, f"{staged}/date=*/hour=*/part-*", place)
 
-    return lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def by_arrival_hour(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+    """``value, date, hour``: each message as one line, with the UTC date and hour of its arrival.
 
+    A line break between JSON tokens becomes a space; all else is unchanged.
+    """
+    arrival = clock if clock is not None else F.col("broker_ts")
+    return messages.select(F.translate("message", "\n", " ").alias("value"), F.date_format(arrival, "yyyy-MM-dd").alias("date"), F.date_format(arrival, "HH").alias("hour"))
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Lines written by :func:`land_partitioned` or :func:`landing_compaction`: date, hour, line."""
-    df = spark.read.format("text").option("lineSep", "\n").option("basePath", path).load(path)
-    return df.select(F.col("date").cast("date"), F.col("hour").cast("int"), F.col("value").alias("line"))
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a micro-batch keeps when it is run again: the stream's id is stored in its checkpoint."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
-def landing_compaction(spark: SparkSession, root: str, target: str, prefix: str = "landing",
-                       suffix: str = ".json", lines_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite the small .json objects of each date/hour folder into few large files.
 
-    The compacted copy is written under ``target`` (one folder per date and
-    hour, files renamed to end in ``suffix`` so the loader reads them); the
-    source objects are not modified, and readers switch to ``target`` once the
-    write has committed, which makes the replacement atomic.  Lines are kept
-    byte for byte, blank and malformed ones included.  Returns the compacted
-    lines read back.
+def land_partitioned(messages: DataFrame, path: str, checkpoint: str, max_rows: int = 10, clock: Column | None = None):
+    """Stream accepted messages into NDJSON files by arrival date and hour.
+
+    Each message is one line under ``date=YYYY-MM-DD/hour=HH`` of its arrival
+    time (``clock``, by default the broker timestamp), at most ``max_rows``
+    lines per file; short files are written, not held back.  Spark's tasks
+    write and name the files (``.txt``), so their number doesn't matter.
+    Returns the started query.
     """
-    lines = read_objects(spark, root, prefix, suffix)
-    out = lines.select(F.col("line").alias("value"),
-                       F.regexp_extract("object_key", _KEY_PARTS, 1).alias("date"),
-                       F.lpad(F.regexp_extract("object_key", _KEY_PARTS, 2), 2, "0").alias("hour"))
-    # REBALANCE lets adaptive execution split a hot folder and merge small ones.
-    # The target is a fresh folder that readers use only after this returns, so
-    # the single-rename (v2) committer is safe and halves the file moves.
-    (out.hint("rebalance", "date", "hour").write.mode("errorifexists")
-     .option("maxRecordsPerFile", lines_per_file)
-     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-     .partitionBy("date", "hour").format("text").save(target))
-    storage.move_files(spark, f"{target}/*/*/part-*.txt", lambda file: file.removesuffix(".txt") + suffix)
-    return read_landed(spark, target)
+    land = lambda batch, batch_id: write_by_hour(batch, path, batch_name(batch, batch_id), max_rows)
+    return by_arrival_hour(messages, clock).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def folder_parts(path: Column) -> tuple[Column, Column]:
+    """``date`` and ``hour`` of a landing folder."""
+    return F.regexp_extract(path, _KEY_PARTS, 1).cast("date").alias("date"), F.regexp_extract(path, _KEY_PARTS, 2).cast("int").alias("hour")
+
+
+def folder_hour(path: Column) -> Column:
+    """The hour that a landing folder stands for, as a UTC time."""
+    part = lambda i: F.regexp_extract(path, _KEY_PARTS, i)
+    return F.try_to_timestamp(F.concat(part(1), F.lit(" "), F.lpad(part(2), 2, "0")), F.lit("yyyy-MM-dd HH"))
+
+
+def read_landed(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines below date and hour folders, as written by the functions above: date, hour, line."""
+    files = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path)
+    return files.select(*folder_parts(F.col("_metadata.file_path")), F.col("value").alias("line"))

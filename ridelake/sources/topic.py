@@ -78,6 +78,12 @@ def events_decode(messages: DataFrame) -> DataFrame:
     return rows.select(*keep, *[J.as_string_only(F.col("_o")[k]).alias(k) for k in keys])
 
 
+def event_payloads(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``payload`` of each accepted message, without surrounding white space, after the columns in ``keep``."""
+    rows = J.object_rows(messages, J.strip_ws(F.col("message")), ("_",), keep)
+    return rows.select(*keep, F.col("_t").alias("payload"))
+
+
 def decode_driver_ratings(messages: DataFrame) -> DataFrame:
     """Accepted messages with driver_id (JSON string) and driver_rating (JSON number)."""
     rows = J.object_rows(messages, J.strip_ws(F.col("message")), ("driver_id", "driver_rating"), ("broker_ts",))

@@ -18,7 +18,7 @@ from ridelake.operators.silver import silver_events
 from ridelake.plans.incremental import DIMENSIONS, FACTS, FIRST_ARRIVALS, ROWS, additive, keep_current
 from ridelake.schemas import SURGE_EVENT
 from ridelake.sources.landing import bronze_conform, land_partitioned
-from ridelake.sources.topic import events_decode
+from ridelake.sources.topic import event_payloads, events_decode
 from ridelake.sources.bronze import bronze_rows
 from ridelake.streaming.common import run_available
 
@@ -36,8 +36,7 @@ def topic_to_landing(messages: DataFrame, landing_path: str, checkpoint: str, ma
 
 def topic_to_bronze(messages: DataFrame, bronze_path: str, checkpoint: str):
     """Decode, conform to the 19 bronze columns and append to the bronze table."""
-    accepted = events_decode(messages).select(F.col("message").alias("payload"))
-    rows = bronze_rows(bronze_conform(accepted, keep=()))
+    rows = bronze_rows(bronze_conform(event_payloads(messages), keep=()))
     return _parquet_sink(rows, bronze_path, checkpoint)
 
 
@@ -79,8 +78,7 @@ def silver_dedup_stream(bronze_stream: DataFrame, store: str, checkpoint: str):
 
 def topic_to_gold(messages: DataFrame, store: str, checkpoint: str):
     """Decode and conform the topic, and keep bronze, silver and all gold tables current."""
-    accepted = events_decode(messages).select(F.col("message").alias("payload"))
-    rows = bronze_rows(bronze_conform(accepted, keep=()))
+    rows = bronze_rows(bronze_conform(event_payloads(messages), keep=()))
     return keep_current(rows, TOPIC_TABLES, store, checkpoint)
 
 

@@ -83,7 +83,7 @@ def test_conformed_values_match_python_json(spark, folder):
                 if isinstance(v, (str, bool)) or v is None:
                     assert row[c] == py_text(v), (c, v, row[c])
                 else:
-                    assert row[c] is not None
+                    assert row[c] == json.loads(r.line.strip(WS), parse_float=str, parse_int=str, parse_constant=str)[c], (c, v, row[c])
         n += 1
     assert n == len(got)
 

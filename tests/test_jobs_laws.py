@@ -88,19 +88,20 @@ def test_topic_to_bronze_restarts_add_nothing(spark, scratch):
     for _ in range(2):
         topic_to_bronze(TP.message_table_stream(spark, stream_glob(src)), f"{scratch}/b", f"{scratch}/ck")
     got = rows_of(BR.read_bronze(spark, f"{scratch}/b"))
-    decoded = TP.events_decode(spark.read.parquet(src)).select(F.col("message").alias("payload"))
+    decoded = TP.events_decode(spark.read.parquet(src)).select(F.regexp_replace("message", r"^\s+|\s+$", "").alias("payload"))
     want = rows_of(BR.bronze_rows(LA.bronze_conform(decoded, keep=())))
     assert_same_rows(got, want)
 
 
 def test_odd_values_survive_landing_and_loading(spark, scratch):
     # Made-up messages: line breaks between tokens, numbers as ids, NaN, and a time that ends in a line break.
-    texts = ['{"event_id":\n "a",\n "user_id": 7.0, "region": 1.50, "status": 1e3, "lat": NaN}\n', '{"event_id": "b", "timestamp": "2025-12-01T00:00:00Z\\n", "user_id": "x \\"user_id\\": 5"}']
+    texts = ['{"event_id":\n "a",\n "user_id": 7.0, "region": 1.50, "status": 1e3, "lat": NaN}\n', '{"event_id": "b", "timestamp": "2025-12-01T00:00:00Z\\n", "user_id": "x \\"user_id\\": 5"}', ' {"event_id": "c", "user_id": 5, "debug": {"user_id": 7, "region": 1}, "region": NaN, "status": 7, "status": -1.50e2}']
     rows = [("t", 0, i, dt.datetime(2025, 12, 1, 5), text) for i, text in enumerate(texts)]
     spark.createDataFrame(rows, TP.MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic")
     topic_to_landing(TP.message_table_stream(spark, f"{scratch}/topic"), f"{scratch}/zone/landing", f"{scratch}/ck")
-    loaded = {r.event_id: r for r in LA.bronze_conform(LA.scan_landing(spark, f"{scratch}/zone")).collect()}
+    loaded = {r.event_id: r for r in LA.bronze_conform(LA.scan_landing(spark, f"{scratch}/zone", suffix=".txt")).collect()}
     assert (loaded["a"].user_id, loaded["a"].region, loaded["a"].status) == ("7.0", "1.50", "1e3") and math.isnan(loaded["a"].lat)
+    assert (loaded["c"].user_id, loaded["c"].region, loaded["c"].status) == ("5", "NaN", "-1.50e2")
     assert loaded["b"].user_id == 'x "user_id": 5'
     bronze = spark.createDataFrame([r[2:] for r in loaded.values()], BRONZE_SCHEMA)
     assert silver_events(bronze.withColumn("event_type", F.lit("x"))).count() == 0

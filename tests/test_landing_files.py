@@ -2,12 +2,17 @@
 
 import collections
 import datetime as dt
+import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.silver import silver_events
 from ridelake.plans.gold import gold_refresh, read_gold
+from ridelake.plans import pipeline as PI
 from ridelake.sources import bronze as BR
+from ridelake.sources import compaction as CO
 from ridelake.sources import landing as LA
 from ridelake.sources import topic as TP
 from ridelake.streaming.common import stream_glob
@@ -23,6 +28,12 @@ def objects_of(spark, folder):
     return objs
 
 
+def lines_by_hour(objs):
+    """Date, hour and line of every line in .json objects."""
+    hours = {k: (dt.date.fromisoformat(k.split("/")[1][5:]), int(k.split("/")[2][5:])) for k in objs if k.endswith(".json")}
+    return [(*hour, line) for k, hour in hours.items() for line in objs[k]]
+
+
 def test_scan_landing_reads_json_objects_only(spark, scratch):
     objs = objects_of(spark, "sf0.001")
     write_objects(scratch, objs)
@@ -77,16 +88,94 @@ def test_land_partitioned_by_arrival_hour(spark, scratch):
 def test_landing_compaction_keeps_lines(spark, scratch):
     objs = objects_of(spark, "sf0.001")
     write_objects(f"{scratch}/root", objs)
-    out = LA.landing_compaction(spark, f"{scratch}/root", f"{scratch}/compacted")
-    want = []
-    for key, lines in objs.items():
-        if key.endswith(".json"):
-            d, h = key.split("/")[1][5:], int(key.split("/")[2][5:])
-            want += [(dt.date.fromisoformat(d), h, line) for line in lines]
-    assert_same_rows(rows_of(out), want)
-    before = [r[2:] for r in rows_of(LA.scan_landing(spark, f"{scratch}/root"))]
-    after = [r[2:] for r in rows_of(LA.scan_landing(spark, f"{scratch}", prefix="compacted"))]
+    root, keys = f"{scratch}/root", sorted(objs)
+    want = lines_by_hour(objs)
+    assert_same_rows(rows_of(CO.current_lines(spark, root)), want)
+    assert CO.compact_landing(spark, root) and not CO.compact_landing(spark, root)
+    assert CO.waiting_objects(spark, root).isEmpty()
+    assert_same_rows(rows_of(CO.current_lines(spark, root)), want)
+    assert len(glob.glob(f"{root}/compacted/run-*/*/*/*.json")) == len({k.rsplit("/", 1)[0] for k in keys if k.endswith(".json")})
+    before = [r[2:] for r in rows_of(LA.scan_landing(spark, root))]
+    after = [r[2:] for r in rows_of(LA.scan_landing(spark, root, "compacted"))]
     assert sorted(before) == sorted(after)
+    # Landed objects may go once they are compacted; new ones in the same hour still count.
+    for key in keys[::2]:
+        os.remove(f"{root}/{key}")
+    write_objects(root, {keys[0].rsplit("/", 1)[0] + "/later.json": ["{}", "", "x\r"]})
+    want = want + lines_by_hour({keys[0].rsplit("/", 1)[0] + "/later.json": ["{}", "", "x\r"]})
+    assert_same_rows(rows_of(CO.current_lines(spark, root)), want)
+    assert CO.compact_landing(spark, root)
+    assert_same_rows(rows_of(CO.current_lines(spark, root)), want)
+
+
+def test_a_failed_compaction_changes_nothing(spark, scratch, monkeypatch):
+    objs = objects_of(spark, "sf0.001")
+    write_objects(scratch, objs)
+
+    def fail(*_):
+        raise OSError("no more space")
+
+    monkeypatch.setattr(CO.storage, "publish", fail)
+    with pytest.raises(OSError):
+        CO.compact_landing(spark, scratch)
+    monkeypatch.undo()
+    assert_same_rows(rows_of(CO.current_lines(spark, scratch)), lines_by_hour(objs))
+    assert CO.compact_landing(spark, scratch)
+    assert_same_rows(rows_of(CO.current_lines(spark, scratch)), lines_by_hour(objs))
+
+
+def test_topic_to_gold_accounts_for_every_message(spark, scratch, monkeypatch):
+    messages = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
+    feed, store = f"{scratch}/topic", f"{scratch}/store"
+
+    def run():
+        return rows_of(PI.topic_landing_to_gold(TP.message_table_stream(spark, feed, 1), store))
+
+    def arrive(part):
+        messages.where(F.col("msg_offset") % 3 == part).repartition(2).write.mode("append").parquet(feed)
+
+    arrive(0)
+    run()
+    arrive(1)
+    # The second run stops after some objects have landed, and then once more before gold.
+    moved = LA.storage.move_files
+
+    def stop_half_way(spark, pattern, target, threads=1):
+        moved(spark, pattern.replace("part-*", "part-*0-*"), target, threads)
+        raise OSError("lost")
+
+    monkeypatch.setattr(LA.storage, "move_files", stop_half_way)
+    with pytest.raises(Exception, match="lost"):
+        run()
+    monkeypatch.undo()
+    monkeypatch.setattr(PI, "gold_refresh", lambda *a, **k: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run()
+    monkeypatch.undo()
+    run()
+    arrive(2)
+    got = run()
+    assert run() == got or sorted(map(str, run())) == sorted(map(str, got))
+
+    hour = F.date_trunc("hour", "broker_ts").alias("arrival_hour")
+    per = collections.defaultdict(lambda: [0, 0, 0, 0, 0, None])
+    for r in messages.select(hour).collect():
+        per[r[0]][0] += 1
+        per[r[0]][1] += 1
+    bronze = LA.bronze_conform(TP.event_payloads(messages, ("broker_ts",)), keep=("broker_ts",))
+    for r in bronze.select(hour).collect():
+        per[r[0]][1] -= 1
+        per[r[0]][2] += 1
+    for r in silver_events(bronze, ("broker_ts",)).select(hour, "event_type", "fare_amount").collect():
+        per[r[0]][3] += 1
+        if r[1] == "trip_completed":
+            per[r[0]][4] += 1
+            per[r[0]][5] = per[r[0]][5] if r[2] is None else (per[r[0]][5] or 0) + r[2]
+    assert_same_rows(got, [(h, *v) for h, v in per.items()])
+    assert sum(r[4] for r in got) == read_gold(spark, f"{store}/gold", "silver").count()
+    assert sum(r[5] for r in got) == read_gold(spark, f"{store}/gold", "fact_trips").count()
+    assert sum(r[2] for r in got) == spark.read.parquet(f"{store}/quarantine").count() > 0
+    assert all(f.endswith(".json") for f in glob.glob(f"{store}/landing/date=*/hour=*/*"))
 
 
 def test_gold_refresh_laws(spark, scratch):
