@@ -13,6 +13,7 @@ skipped; only what is left is scored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -60,8 +61,44 @@ class ItemIndex:
     block_highest: np.ndarray  # by term and block of items
 
 
-def build_index(rows: list[tuple]) -> ItemIndex | None:
-    """An index over ``(id, question, answer)``; with a null answer the question is the whole item.  None if there are no words."""
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What an item's weights depend on besides its own words, over all items with a word."""
+
+    items: int
+    words: int
+    longest: int
+    having: dict[bytes, int]  # items that have a word
+
+
+def _word_statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many items have each word; a null word has the number of items, of their words, and of the longest one's."""
+    having: Counter = Counter()
+    items, total, longest = 0, 0, 0
+    for part in batches:
+        for question, answer in zip(texts_of(part, "question"), texts_of(part, "answer"), strict=True):
+            words = words_of(question) + words_of(answer)
+            having.update(set(words))
+            items, total, longest = items + bool(words), total + len(words), max(longest, len(words))
+    yield pa.RecordBatch.from_arrays([pa.array([*having, None], pa.binary()), pa.array([*having.values(), items]), pa.array([0] * len(having) + [total]), pa.array([0] * len(having) + [longest])], ["word", "items", "words", "longest"])
+
+
+def item_statistics(items: DataFrame) -> ItemStatistics:
+    """Statistics over ``question, answer``; the driver gets one row for each word of the benchmark."""
+    parts = items.select("question", "answer").mapInArrow(_word_statistics, "word binary, items long, words long, longest long")
+    rows = {r["word"] and bytes(r["word"]): r for r in parts.groupBy("word").agg(F.sum("items").alias("items"), F.sum("words").alias("words"), F.max("longest").alias("longest")).collect()}
+    if None not in rows:
+        return ItemStatistics(0, 0, 0, {})
+    whole = rows.pop(None)
+    return ItemStatistics(whole["items"], whole["words"], whole["longest"], {w: r["items"] for w, r in rows.items()})
+
+
+def build_index(rows: list[tuple], whole: ItemStatistics) -> ItemIndex | None:
+    """An index over ``(id, question, answer)``; with a null answer the question is the whole item.  None if there are no words.
+
+    ``whole`` has the statistics of the benchmark that the rows are part of,
+    so an item's weights don't depend on how the benchmark is divided.
+    """
     kept, parts = [], []
     for item, question, answer in rows:
         q, a = words_of(question or ""), words_of(answer or "")
@@ -79,15 +116,15 @@ def build_index(rows: list[tuple]) -> ItemIndex | None:
     terms: dict[bytes, int] = {}
     postings = [(terms.setdefault(w, len(terms)), i, (q + a).count(w)) for i, (_, q, a) in enumerate(kept) for w in dict.fromkeys(q + a)]
     term, item, count = np.array(sorted(postings), np.int64).T
-    having = np.bincount(term, minlength=len(terms))
+    having = np.array([whole.having[w] for w in terms])
     lengths = np.array([len(q) + len(a) for _, q, a in kept])
-    idf = np.log(1 + (len(kept) - having + 0.5) / (having + 0.5))
-    weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    idf = np.log(1 + (whole.items - having + 0.5) / (having + 0.5))
+    weights = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] * whole.items / whole.words))
     weights /= np.bincount(item, weights, len(kept))[item]
     blocks = np.zeros((len(terms), -(-len(kept) // BLOCK_ITEMS)))
     np.maximum.at(blocks, (term, item // BLOCK_ITEMS), weights)
     first = np.append(np.searchsorted(term, np.arange(len(terms))), len(term))
-    return ItemIndex([k[0] for k in kept], parts, int(lengths.max()), terms, first, item, weights, np.append(blocks.max(1), 0), blocks)
+    return ItemIndex([k[0] for k in kept], parts, whole.longest, terms, first, item, weights, np.append(blocks.max(1), 0), blocks)
 
 
 def _retrieve(index: ItemIndex, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
@@ -142,8 +179,9 @@ def find_benchmark_items(
     passage.  Without it, or where the answer is null, the item is compared as
     a whole, so that a changed word weighs the same wherever it stands, and the
     answer's overlap is 1.
-    The benchmark is indexed ``INDEX_ITEMS`` items at a time, which bounds
-    what is broadcast; each index is searched with all passages.
+    The benchmark is indexed about ``INDEX_ITEMS`` items at a time, which
+    bounds what is broadcast; each index is searched with all passages.  Words
+    are weighted over the whole benchmark, so this changes no result.
 
     Null or empty texts and items find nothing, and empty tables give no rows.
     Repeated documents are reported once each, repeated items under each of
@@ -152,13 +190,14 @@ def find_benchmark_items(
     spark = docs.sparkSession
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
     items = benchmark.select(F.col(item_col).alias("item"), F.col(question_col).cast("string").alias("question"), answer.alias("answer"))
-    shards = max(1, -(-items.count() // INDEX_ITEMS))
+    whole = item_statistics(items)
+    shards = max(1, -(-whole.items // INDEX_ITEMS))
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     columns = f"id {type_of(docs, id_col)}, item {type_of(benchmark, item_col)}, score double, question_overlap double, answer_overlap double, first_word long"
     found = None
-    for shard in range(shards):
+    for shard in range(shards):  # Without items the one index is empty.
         rows = items.where(F.pmod(F.xxhash64("item", "question"), F.lit(shards)) == shard).collect() if shards > 1 else items.collect()
-        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows]))
+        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows], whole))
 
         def search(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches):

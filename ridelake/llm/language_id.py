@@ -112,7 +112,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", centroi
     """A model of the languages in ``lang_col``.
 
     N-gram weights come from all texts.  Centroids come from about ``sample``
-    texts of each language, chosen by a hash; this bounds what a task holds.
+    different texts of each language, chosen by a hash and each taken once, so
+    that copies can't fill the task that clusters them.
     Rows without a text or a language are left out.
     """
     known = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("language")).dropna()
@@ -120,12 +121,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", centroi
     having = np.array([counts.get(i, 0) for i in range(DIMENSIONS)])
     idf = np.log((1 + counts.get(DIMENSIONS, 0)) / (1 + having)).astype(np.float32) + np.float32(0.1)
 
-    sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
+    sizes = {r["language"]: r["count"] for r in known.groupBy("language").agg(F.approx_count_distinct("text").alias("count")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0), idf)
     share = F.create_map(*(F.lit(x) for language, n in sizes.items() for x in (language, min(1.0, sample / n))))
     key = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    chosen = known.select("text", "language", key.alias("key")).where(F.col("key") < share[F.col("language")] * (1 << 30))
+    chosen = known.select("text", "language", key.alias("key")).where(F.col("key") < share[F.col("language")] * (1 << 30)).distinct()
     rows = chosen.groupBy("language").applyInPandas(_centroids(idf, centroids), "language string, centroid binary, least double").collect()
     rows = sorted(rows, key=lambda r: (r["language"], bytes(r["centroid"])))
     return LanguageModel([r["language"] for r in rows], np.array([np.frombuffer(r["centroid"], np.float32) for r in rows]).reshape(-1, DIMENSIONS), np.array([r["least"] for r in rows]), idf)

@@ -22,10 +22,17 @@ MAX_REPEATED_PERCENT = 20
 MAX_LOST = 0.5
 #: A line of more words than this should hold a sentence mark somewhere.
 UNPUNCTUATED_WORDS = 12
+#: Phrases of web pages' frames, in English, German, French and Spanish.
 BOILERPLATE = (
     "all rights reserved", "accept all cookies", "we use cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "javascript is disabled", "subscribe to our newsletter", "sign up for our newsletter", "click here to", "skip to content",
     "share on facebook", "share on twitter", "read more", "lorem ipsum",
+    "alle rechte vorbehalten", "alle cookies akzeptieren", "wir verwenden cookies", "datenschutzerklärung", "nutzungsbedingungen", "javascript aktivieren",
+    "newsletter abonnieren", "zum inhalt springen", "auf facebook teilen", "mehr lesen", "weiterlesen",
+    "tous droits réservés", "accepter tous les cookies", "nous utilisons des cookies", "politique de confidentialité", "conditions d'utilisation", "activer javascript",
+    "inscrivez-vous à notre newsletter", "aller au contenu", "partager sur facebook", "lire la suite", "en savoir plus",
+    "todos los derechos reservados", "aceptar todas las cookies", "utilizamos cookies", "política de privacidad", "política de cookies", "condiciones de uso", "habilitar javascript",
+    "suscríbete a nuestro boletín", "saltar al contenido", "compartir en facebook", "leer más",
 )
 
 
@@ -39,7 +46,7 @@ def line_fails(line: Column) -> Column:
     no_mark = (words > UNPUNCTUATED_WORDS) & ~line.rlike(r"[.!?:;,…。！？]")
     navigation = _count(line, r"(?:^|\s)[|>»•·](?=\s|$)") * 4 >= F.greatest(words, F.lit(8))
     symbols = _count(line, r"[#*$%&|<>{}\[\]\\^~=_@]") * 8 > F.length(line)
-    boilerplate = (words <= 25) & line.rlike("(?i)" + "|".join(BOILERPLATE))
+    boilerplate = (words <= 25) & line.rlike("(?iu)" + "|".join(BOILERPLATE))
     return no_mark | navigation | symbols | boilerplate
 
 

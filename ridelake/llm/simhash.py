@@ -154,8 +154,8 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts under one id as several.  Rows with a null id all stay.
     """
     row = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
-    keyed = docs.withColumn("_row", row)
-    groups = near_duplicate_groups(keyed, "_row", text_col, shingle_words)
-    chosen = groups.where(F.col("_row") == F.col("component")).select(F.col("_row").alias("_chosen"))
-    kept = keyed.join(chosen, keyed["_row"] == chosen["_chosen"], "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), row.alias("row"))  # Names of columns can't clash.
+    groups = near_duplicate_groups(keyed, "row", "text", shingle_words)
+    chosen = groups.where(F.col("row") == F.col("component")).select(F.col("row").alias("chosen"))
+    kept = keyed.join(chosen, keyed["row"] == chosen["chosen"], "left_semi").dropDuplicates(["row"]).select("doc.*")
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -28,6 +28,8 @@ SHARD = 6_000
 PASSES = 3
 #: Learning rate, its offset, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 3.0, 1.0, 6.0, 0.1
+#: Hash values that texts are chosen by.
+KEYS = 1 << 40
 #: Characters that are hashed at once.
 PIECE = 1 << 20
 
@@ -160,19 +162,20 @@ def _learn_shard(group: pd.DataFrame) -> pd.DataFrame:
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """A model of ``label_col`` (1 is toxic, 0 isn't).
 
-    About ``sample`` rows, chosen by chance but the same in every run, are
-    dealt to tasks of at most about ``SHARD`` rows.  Each task learns weights
-    of its own, and Spark averages them by feature; only weights that aren't
-    zero reach the driver.  Rows without a text or a label are left out, and
-    without any rows every text scores practically 0.
+    About ``sample`` different texts, chosen by a hash and each taken once, are
+    dealt to tasks of at most about ``SHARD``.  Each task learns weights of its
+    own, and Spark averages them by feature; only weights that aren't zero
+    reach the driver.  Rows without a text or a label are left out, and without
+    any rows every text scores practically 0.
     """
     known = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    rows = known.count()
-    if not rows:
+    texts = known.agg(F.approx_count_distinct("text").alias("n")).first()["n"]
+    if not texts:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float("-inf"))
-    shards = max(1, -(-min(rows, sample) // SHARD))
-    dealt = known.select("text", "toxic", F.rand(7).alias("key")).where(F.col("key") < min(1.0, sample / rows))
-    dealt = dealt.withColumn("shard", F.floor(F.col("key") * (shards * rows / min(rows, sample))))
+    share, shards = min(1.0, sample / texts), max(1, -(-min(texts, sample) // SHARD))
+    key = F.pmod(F.xxhash64("text"), F.lit(KEYS))
+    dealt = known.select("text", "toxic", key.alias("key")).where(F.col("key") < share * KEYS).distinct()
+    dealt = dealt.withColumn("shard", F.col("key") % shards)
     learnt = dealt.groupBy("shard").applyInPandas(_learn_shard, "feature long, weight double")
     mean = sorted(learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).collect())
     return ToxicityModel(np.array([r["feature"] for r in mean[1:]], np.int64), np.array([r["weight"] for r in mean[1:]]), mean[0]["weight"])

@@ -10,15 +10,15 @@ share one with it.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import materialize
+
 ALLOW, BLOCK = "allow", "block"
 #: Share of labelled URLs, and number of them, that a combination must occur in.
 MIN_SUPPORT, MIN_URLS = 0.001, 5
 MIN_CONFIDENCE = 0.8
-#: Tokens of a host (from its end) and of a path (from its start) that are combined; this bounds the combinations.
-HOST_TOKENS, PATH_TOKENS = 5, 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,11 +48,31 @@ def written_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def url_tokens(host: Column, path: Column) -> Column:
     """Distinct tokens of a URL; numbers are left out."""
     worded = lambda parts: F.filter(parts, lambda p: p.rlike("[^0-9]"))
-    hosts = F.transform(F.slice(F.reverse(worded(F.split(host, r"\."))), 1, HOST_TOKENS), lambda p: F.concat(F.lit("host:"), p))
-    folders = F.transform(F.slice(worded(F.split(path, r"[/.]")), 1, PATH_TOKENS), lambda p: F.concat(F.lit("path:"), p))
+    hosts = F.transform(worded(F.split(host, r"\.")), lambda p: F.concat(F.lit("host:"), p))
+    folders = F.transform(worded(F.split(path, r"[/.]")), lambda p: F.concat(F.lit("path:"), p))
     return F.array_distinct(F.concat(hosts, folders))
 
 
+def _least_share(labelled: int, min_support: float) -> float:
+    return max(min_support, MIN_URLS / max(labelled, MIN_URLS))
+
+
+def merge_tokens(urls: DataFrame, min_urls: float) -> DataFrame:
+    """``tokens, merged``: each set of tokens in ``urls`` with one token for all that always come together.
+
+    Labelled URLs decide which do: those that occur in as many of them, with
+    the same sum of hashes.  The smallest one stands for the others, so a long
+    path that is always the same counts as one token, and combinations don't
+    multiply.  Tokens of fewer than ``min_urls`` labelled URLs can't be part of
+    a rule and are left out.
+    """
+    sets = urls.groupBy("tokens").agg(F.count("label").alias("n"))
+    placed = sets.select("tokens", "n", F.xxhash64("tokens").cast("decimal(38,0)").alias("h"), F.explode("tokens").alias("token"))
+    seen = placed.groupBy("token").agg(F.sum("n").alias("freq"), F.sum(F.col("h") * F.col("n")).alias("sign")).where(F.col("freq") >= min_urls)
+    named = seen.select("token", F.min("token").over(Window.partitionBy("freq", "sign")).alias("name"))
+    return placed.select("tokens", "token").join(named, "token").groupBy("tokens").agg(F.sort_array(F.collect_set("name")).alias("merged"))
+
+
 def learn_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``tokens, confidence, support, rarest`` of each combination that means ``block``.
 
@@ -61,7 +81,7 @@ def learn_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confi
     tokens or label are left out, and few rows may give no rules.
     """
     known = labelled.where("label is not null and size(tokens) > 0").select(F.array_append("tokens", F.concat(F.lit("="), "label")).alias("items"))
-    share = max(min_support, MIN_URLS / max(known.count(), MIN_URLS))
+    share = _least_share(known.count(), min_support)
     model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=min_confidence).fit(known)
     rules = model.associationRules.where(F.col("consequent")[0] == f"={BLOCK}").select(F.col("antecedent").alias("tokens"), "confidence", "support")
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
@@ -75,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     The longest written rule decides where one fits.  Its verdicts are also the
     labels that association rules are learnt from, and these judge all other
     URLs: the surest one that fits blocks, and without any a URL is allowed.
-    ``because`` has that rule's tokens.
+    ``because`` has that rule's tokens, one for all that always come together.
 
     A null URL, or one without ``://``, has empty parts and is allowed.
     Repeated rows get equal results; other columns are ignored.
@@ -83,12 +103,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     parts = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     rule, label = written_rule(F.col("host"), F.col("path"), rules)
     urls = parts.select("id", "host", "path", rule.alias("rule"), label.alias("label"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
-    learnt = learn_rules(urls.select("tokens", "label")).select(F.col("tokens").alias("because"), "confidence", "support", "rarest")
+    labelled = urls.where("label is not null").count()
+    merged = materialize(merge_tokens(urls, _least_share(labelled, MIN_SUPPORT) * labelled), "url-tokens")
+    of_set = merged.select(F.col("tokens").alias("of"), "merged")
+    known = urls.where("label is not null").join(of_set, F.col("tokens") == F.col("of"), "left")
+    learnt = learn_rules(known.select(F.coalesce("merged", F.array().cast("array<string>")).alias("tokens"), "label")).select(F.col("tokens").alias("because"), "confidence", "support", "rarest")
 
     # One row for each set of tokens, so a host with many pages is judged once.
-    open_sets = urls.where("label is null").select("tokens").distinct()
-    met = open_sets.select("tokens", F.explode("tokens").alias("token")).join(learnt, F.col("token") == F.col("rarest"))
-    fitting = met.where(F.size(F.array_except("because", "tokens")) == 0)
+    met = merged.select("tokens", "merged", F.explode("merged").alias("token")).join(learnt, F.col("token") == F.col("rarest"))
+    fitting = met.where(F.size(F.array_except("because", "merged")) == 0)
     best = fitting.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "because")).alias("best")).select(F.col("tokens").alias("of"), "best")
     judged = urls.join(best, F.col("label").isNull() & (F.col("tokens") == F.col("of")), "left")
     verdict = F.coalesce("label", F.when(F.col("best").isNotNull(), BLOCK), F.lit(ALLOW))

@@ -61,3 +61,13 @@ def test_learnt_rules_have_support_and_confidence(spark):
     rows = [(["host:bad", f"path:{i % 3}"], "block") for i in range(20)] + [(["host:good", f"path:{i % 3}"], "allow") for i in range(20)] + [(["host:rare"], "block"), (None, "block"), (["host:bad"], None)]
     rules = {tuple(sorted(r["tokens"])): r for r in url_rules.learn_rules(spark.createDataFrame(rows, "tokens array<string>, label string")).collect()}
     assert ("host:bad",) in rules and rules[("host:bad",)]["confidence"] == 1 and not any("host:good" in k or "host:rare" in k for k in rules)
+
+
+def test_a_rule_can_depend_on_the_sixth_folder(spark):
+    # Made up for the test: pages that differ only in their sixth folder, and long paths that are always the same.
+    url = lambda i, last: f"http://h{i // 2 % 4}.example.net/a/b/c/d/e/{last}/{i}/" + "/".join(f"same{k}" for k in range(30)) + f"/{i}"
+    rows = [(i, url(i, "spam" if i % 2 else "ham")) for i in range(80)]
+    rules = [("block", f"h{h}.example.net", "/a/b/c/d/e/spam/") for h in range(3)] + [("allow", f"h{h}.example.net", "/a/b/c/d/e/ham/") for h in range(3)]
+    found = {r["page_id"]: r for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert all(found[i]["verdict"] == ("block" if i % 2 else "allow") for i in range(80))
+    assert found[7]["rule"] is None and "path:spam" in found[7]["because"]

@@ -116,11 +116,27 @@ def test_packing_returns_every_token_once(some_docs, tokenizers):
     assert packing.pack_documents(some_docs.where("false"), path).count() == 0
 
 
-def test_benchmark_search_equals_scoring_every_item():
+def index_of(spark, items):
+    return decontaminate.build_index(items, decontaminate.item_statistics(spark.createDataFrame(items, "item long, question string, answer string")))
+
+
+def test_dividing_the_benchmark_changes_no_result(spark, docs_of, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, " ".join(rng.choices([f"w{k}" for k in range(300)], k=rng.randint(8, 40)))) for i in range(120)] + [(200, None), (201, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = docs_of([(i, " ".join(w if rng.random() > 0.1 else "x" for w in (items[i][1] + " and " + items[i + 60][1]).split())) for i in range(60)] + [(99, None)])
+    search = lambda: sorted((*r[:2], *(round(x, 9) for x in r[2:])) for r in decontaminate.find_benchmark_items(docs, benchmark).collect())
+    whole = search()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 25)
+    assert search() == whole and len(whole) > 80
+    assert decontaminate.find_benchmark_items(docs, benchmark.limit(0)).collect() == decontaminate.find_benchmark_items(docs.limit(0), benchmark).collect() == []
+
+
+def test_benchmark_search_equals_scoring_every_item(spark):
     rng = random.Random(2)
     words = [f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(20000)]
     items = [(i, " ".join(words[i * 30 : i * 30 + 12 + i % 25]), None) for i in range(150)]
-    index = decontaminate.build_index(items)
+    index = index_of(spark, items)
     texts = [" ".join(rng.choices(words, k=rng.randrange(400))) for _ in range(60)]
     for i in range(0, 60, 2):  # put an item with some words changed into every other text
         item = [w if rng.random() > 0.15 else "other" for w in items[i][1].split()]
@@ -139,10 +155,10 @@ def test_benchmark_search_equals_scoring_every_item():
         assert found == pytest.approx(expected)
 
 
-def test_a_short_item_is_found_with_any_one_word_changed():
+def test_a_short_item_is_found_with_any_one_word_changed(spark):
     rng = random.Random(12)
     items = [[f"w{rng.randrange(500)}" for _ in range(15)] for _ in range(40)]
-    index = decontaminate.build_index([(i, " ".join(item), None) for i, item in enumerate(items)])
+    index = index_of(spark, [(i, " ".join(item), None) for i, item in enumerate(items)])
     for i, item in enumerate(items):
         for place in range(15):
             text = ["before"] * 20 + item[:place] + ["changed"] + item[place + 1 :] + ["after"] * 20
