@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontaminate, line_rules, packing, simhash, span_dedup
+from ridelake.plans.storage import remove_created
 from ridelake.session import materialize, read_table
 
 
@@ -26,6 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
     return simhash.one_per_group(docs)
 
 
@@ -36,13 +38,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without documents that hold a benchmark item."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # Ids can be null or occur with several texts.
-    found = decontaminate.find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_row")
-    leaked = found.select(F.col("_row").alias("_leaked")).distinct()
-    return keyed.join(leaked, keyed["_row"] == leaked["_leaked"], "left_anti").drop("_row")
+    row = F.xxhash64("doc_id", "text")  # Ids can be null or occur with several texts.
+    keyed = docs.select(row.alias("row"), "text")
+    found = decontaminate.find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row")
+    leaked = found.select(F.col("row").alias("leaked_row")).distinct()
+    return docs.join(leaked, row == F.col("leaked_row"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -58,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents in a folder of tables."""
     docs = read_table(spark, sf_dir, "documents")
+    created: list[str] = []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"), created)
+        remove_created(spark, created[:-1])  # What the stage has read.
+        del created[:-1]
     return docs
