@@ -42,3 +42,22 @@ def report_region_demand_conformed(silver: DataFrame, mapping: DataFrame) -> Dat
     return (canon.groupBy("region")
             .agg(F.sum("n").cast("bigint").alias("trips"), F.count("user_id").alias("riders"),
                  F.sum("rev").alias("revenue")))
+
+
+def repair_region_names(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """``typed_name, region_key, edits, rows``: the known names at most one edit away from each typed one.
+
+    ``typed`` has ``typed_name, rows``, and ``known`` has ``region_key``.  An
+    edit inserts, deletes or replaces one character.  Names one edit apart have
+    a text in common among themselves and all they become without one of their
+    characters; they are joined on those texts and then compared.  So all pairs
+    are found, and names that have nothing in common never meet.  A typed name
+    without a match has one row with nulls.
+    """
+    left_out = lambda c: F.transform(F.sequence(F.lit(1), F.char_length(c)), lambda i: F.concat(F.substr(c, F.lit(1), i - 1), F.substr(c, i + 1)))
+    texts = lambda c: F.explode(F.array_distinct(F.array_append(F.when(F.char_length(c) > 0, left_out(c)).otherwise(F.array().cast("array<string>")), c)))
+    a = typed.select("typed_name", texts(F.col("typed_name")).alias("text"))
+    b = known.select("region_key", texts(F.col("region_key")).alias("text"))
+    edits = F.levenshtein("typed_name", "region_key")
+    near = a.join(b, "text").select("typed_name", "region_key").distinct().withColumn("edits", edits).where("edits <= 1")
+    return typed.join(near, "typed_name", "left").select("typed_name", "region_key", "edits", "rows")

@@ -12,13 +12,16 @@ spread over all its partners.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import region_key_udf
 from ridelake.functions.timestamps import parse_event_ts, utc_day
 from ridelake.schemas import TRIP_EVENT_TYPES
 
+#: Minutes after which a trip should have left a stage.
+STAGE_MINUTES = {"trip_requested": 10, "driver_assigned": 20, "trip_started": 40}
+
 
 def trip_stage_stitching(silver: DataFrame, max_span: str = "2 hours") -> DataFrame:
     """One row per linked trip: stage times, wait (request to assignment) and ride (start to completion).
@@ -119,6 +122,28 @@ def trip_stage_times(events: DataFrame) -> DataFrame:
     return _stage_rows(events).groupBy("trip_id").agg(*times, F.max("ts").alias("latest"))
 
 
+def merge_stage_times(times: DataFrame) -> DataFrame:
+    """One row per trip id from those of several parts."""
+    return times.groupBy("trip_id").agg(*(F.min(s).alias(s) for s in TRIP_EVENT_TYPES), F.max("latest").alias("latest"))
+
+
+def stalled_trips(times: DataFrame, newest: Column) -> DataFrame:
+    """``trip_id, stage, since, due_at, resumed_at`` of every stage that a trip stayed in for too long.
+
+    A stage is due some minutes after its earliest row (``STAGE_MINUTES``).  A
+    trip stalled in it if ``newest``, the latest event of any trip, is later
+    than that and no later stage had begun by then.
+    """
+    stages = []
+    for i, (stage, minutes) in enumerate(STAGE_MINUTES.items()):
+        due = F.col(stage) + F.expr(f"INTERVAL {minutes} MINUTES")
+        after = [F.col(s) for s in TRIP_EVENT_TYPES[i + 1 :]]
+        resumed = F.least(*after) if len(after) > 1 else after[0]
+        stalled = (due < newest) & (resumed.isNull() | (resumed > due))
+        stages.append(F.when(stalled, F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("since"), due.alias("due_at"), resumed.alias("resumed_at"))))
+    return merge_stage_times(times).select("trip_id", F.inline(F.array_compact(F.array(*stages))))
+
+
 def open_trips(times: DataFrame) -> DataFrame:
     """Trips without a completion: the stage each is in, since when, and for how long up to the newest event of any trip."""
     trips = times.groupBy("trip_id").agg(*(F.min(s).alias(s) for s in TRIP_EVENT_TYPES)).where("trip_completed is null")

@@ -509,6 +509,43 @@ def open_trips_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_stored(spark, work, OPEN_TRIPS)
 
 
+def stalled_trip_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips that stayed in one stage for too long, and when they went on, from the stream of trip events."""
+    from ridelake.plans.incremental import read_stored
+    from ridelake.session import table_path
+    from ridelake.streaming import alerts
+    from ridelake.streaming.common import stream_glob, trip_event_stream
+    use_utc(spark)
+    work = _scratch(spark, "stalled_trips")
+    alerts.stalled_trip_alerts(trip_event_stream(spark, stream_glob(table_path(base_dir, "trip_events"))), work, f"{work}-checkpoint")
+    return read_stored(spark, work, alerts.ALERTS)
+
+
+def _region_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored daily summaries of all regions."""
+    from ridelake.operators.summaries import region_day_summaries
+    return materialize(region_day_summaries(silver(spark, base_dir)), "region-days")
+
+
+def region_rolling_28day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders, trips and fare percentiles per region over the 28 days up to each day, from daily summaries."""
+    from ridelake.operators.summaries import region_rolling_days
+    return region_rolling_days(_region_days(spark, base_dir))
+
+
+def rider_overlap_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many riders any two regions share in each week, from daily summaries."""
+    from ridelake.operators.summaries import rider_overlap
+    return rider_overlap(_region_days(spark, base_dir))
+
+
+def gold_version_changes(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Every gold row that messages arriving from ``since`` on add, remove or change."""
+    from ridelake.plans.changes import gold_version_changes as job
+    rows = materialize(LA.bronze_conform(TP.event_payloads(_messages(spark, base_dir), ("broker_ts",)), keep=("broker_ts",)), "arrived")
+    return job(spark, rows.where(F.col("broker_ts") < F.lit(since)), rows, _scratch(spark, "gold_versions"))
+
+
 def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed trips, riders and revenue for every combination of day, region, vehicle and payment type."""
     return RP.dashboard_cube(silver(spark, base_dir))

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def publish(spark: SparkSession, folder: str, name: str) -> None:
     """Record ``name`` as the newest published entry of ``folder`` without touching older ones.
 

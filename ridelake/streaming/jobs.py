@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.keys import composite_key, date_key, hour_text, md5_key
 from ridelake.functions.timestamps import utc_day
 from ridelake.operators.silver import silver_events
-from ridelake.plans.incremental import DIMENSIONS, FACTS, FIRST_ARRIVALS, ROWS, additive, keep_current
+from ridelake.operators.surge import merge_surge_and_requests, surge_and_requests, surge_response
+from ridelake.plans.incremental import DIMENSIONS, FACTS, FIRST_ARRIVALS, ROWS, StoredTable, additive, keep_current
 from ridelake.schemas import SURGE_EVENT
 from ridelake.sources.landing import bronze_conform, land_partitioned
 from ridelake.sources.topic import event_payloads, events_decode
@@ -105,6 +106,9 @@ SURGE_WINDOWS = additive(
     "surge_sliding_windows", surge_window_sums, ("region", "window_start", "window_end"), ("events", "surge_sum", "surge_n"), surge_windows_from_sums, ("max_surge",))
 
 
+#: Trip requests around each surge announcement, kept current from a stream; late rows count like others.
+SURGE_RESPONSE = StoredTable("surge_response", surge_and_requests, surge_response, merge=merge_surge_and_requests)
+
 # Reference SQL (DuckDB dialect) for the sliding windows, over a view named silver.
 SURGE_SLIDING_WINDOWS_SQL = """
 WITH r AS (SELECT region, surge_multiplier,
