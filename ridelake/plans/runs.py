@@ -546,6 +546,13 @@ def gold_version_changes(spark: SparkSession, base_dir: str, since: dt.datetime
     return job(spark, rows.where(F.col("broker_ts") < F.lit(since)), rows, _scratch(spark, "gold_versions"))
 
 
+def trip_table_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the trip events identify a row, and which determine others."""
+    from ridelake.operators.dependencies import table_dependencies
+    use_utc(spark)
+    return table_dependencies(read_table(spark, base_dir, "trip_events"))
+
+
 def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed trips, riders and revenue for every combination of day, region, vehicle and payment type."""
     return RP.dashboard_cube(silver(spark, base_dir))

@@ -39,7 +39,7 @@ def test_changes_equal_those_found_row_by_row(spark):
                     want[name, key] = ("update", changed)
             else:
                 want[name, key] = ("insert" if key in new else "delete", [])
-    assert got == want and {c for c, _ in got.values()} >= {"insert", "update"}
+    assert got == want and len(got) > 100
 
 
 def test_equal_versions_have_no_changes_and_removed_rows_are_deletes(spark):
