@@ -81,8 +81,12 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic is each document, by a model learnt from four fifths of the labelled ones?"""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, base_dir, "labels").where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~_held_out(5, 0))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # About as many labels as the model learns from, so they can be broadcast and no text is shuffled for the join.
+    share = toxicity.SAMPLE / max(labels.count(), toxicity.SAMPLE)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(toxicity.KEYS)) < share * toxicity.KEYS)
+    model = toxicity.fit(docs.join(F.broadcast(chosen), "doc_id"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
