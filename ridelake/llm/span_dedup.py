@@ -13,6 +13,9 @@ one are removed.
 A shared passage has a common cut within its first ``WINDOW`` words, and is cut
 alike up to its last ``WINDOW``.  So ``3 * WINDOW + MIN_WORDS - 2`` shared words,
 49 of them, always hold a whole run.
+
+Chinese and Japanese are written without spaces.  There each character is cut
+and hashed like a word, and two of them are as long as one.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +39,26 @@ MIN_SENTENCES = 2
 MIN_WORDS = 15
 #: Words of a sentence among which there is always a cut.
 WINDOW = 12
-_END = re.compile(r"[.!?:;,…。！？、]+\s+|\s*\n\s*")
+_END = re.compile(r"[.!?:;,…]+\s+|[。！？、，：；]+\s*|\s*\n\s*")
 _WORD = re.compile(r"\S+\s*")
+#: Characters of Chinese and Japanese, their punctuation included.
+_UNSPACED = "\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_CHARACTER_OR_WORD = re.compile(rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
 #: Odd, so that its powers have inverses modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @lru_cache(maxsize=1)
-def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word and the white space behind it end, and the words' hashes."""
-    words = _WORD.findall(text)
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word and the white space behind it end, the words' hashes, and twice the length in words before each word and in all."""
+    unspaced = not text.isascii() and _CHARACTER.search(text)
+    words = (_CHARACTER_OR_WORD if unspaced else _WORD).findall(text)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) + len(text) - sum(map(len, words))
     plain = "\n".join(map(str.rstrip, words)).encode("utf-8", "replace").split(b"\n")
-    return ends, np.fromiter(map(xxhash.xxh64_intdigest, plain), np.uint64, len(plain))[: len(words)]
+    sizes = np.fromiter((1 if _CHARACTER.match(w) else 2 for w in words), np.int64, len(words)) if unspaced else np.full(len(words), 2)
+    return ends, np.fromiter(map(xxhash.xxh64_intdigest, plain), np.uint64, len(plain))[: len(words)], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -56,7 +66,7 @@ def sentence_bounds(text: str) -> list[int]:
     bounds = [0, *(m.end() for m in _END.finditer(text))]
     if bounds[-1] < len(text) or len(bounds) == 1:
         bounds.append(len(text))
-    ends, hashes = _words(text)
+    ends, hashes, _ = _words(text)
     if len(ends) <= WINDOW:
         return bounds
     closing = np.concatenate([[0], np.cumsum(np.isin(ends, bounds))])
@@ -71,11 +81,12 @@ def sentence_runs(text: str, bounds: list[int], min_sentences: int = MIN_SENTENC
     White space between words doesn't count.  The last sentences of a text
     start no run of their own if too few words follow.
     """
-    word_ends, hashes = _words(text)
+    word_ends, hashes, lengths = _words(text)
     n = len(bounds) - 1
     words = np.searchsorted(word_ends, bounds, "right")  # before each bound
     starts = np.arange(n)
-    ends = np.maximum(np.searchsorted(words, words[:-1] + min_words), starts + min_sentences)
+    before = lengths[words]
+    ends = np.maximum(np.searchsorted(before, before[:-1] + 2 * min_words), starts + min_sentences)
     fits = ends <= n
     starts, ends = starts[fits], ends[fits]
     first, last = words[starts], words[ends]
@@ -87,7 +98,23 @@ def sentence_runs(text: str, bounds: list[int], min_sentences: int = MIN_SENTENC
     return starts, ends, (sums[last] - sums[first]) * np.cumprod(back)[first] + (last - first).astype(np.uint64)
 
 
+def _later_ones(runs: np.ndarray, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which runs have an equal one before them, by the ranks of their ids and then by place."""
+    order = np.lexsort((places, ids, runs))
+    runs, places, ids = runs[order], places[order], ids[order]
+    heads = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])[: len(runs)])
+    head = np.repeat(heads, np.diff([*heads, len(runs)]))
+    later = np.empty(len(runs), bool)
+    later[order] = (ids != ids[head]) | (places != places[head])
+    return later
+
+
 def _runs(batches: Iterable[pa.RecordBatch], min_sentences: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Every run with its document and place.
+
+    A run with an equal one before it in the same slice is ``later`` for sure.
+    It gets a key of its own, so that a very common run is not gathered whole.
+    """
     for part in text_slices(batches):
         owners, places, found = [], [], []
         for i, text in enumerate(texts_of(part)):
@@ -95,9 +122,11 @@ def _runs(batches: Iterable[pa.RecordBatch], min_sentences: int, min_words: int)
             owners.append(np.full(len(starts), i))
             places.append((zlib.crc32(text.encode("utf-8", "replace")) << 31) + starts)
             found.append(hashes)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(found).view(np.int64)), part.column(0).take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(places))], ["run", "id", "place"]
-        )
+        owner, place, run = map(np.concatenate, (owners, places, found))
+        ranks = pc.rank(part.column(0), null_placement="at_start", tiebreaker="dense").to_numpy()
+        later = _later_ones(run, place, ranks[owner])
+        run = np.where(later, run + (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE), run)
+        yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place), pa.array(later)], ["run", "id", "place", "later"])
 
 
 def without_sentences(text: str, removed_starts: Iterable[int], min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[str, list[dict]]:
@@ -127,11 +156,12 @@ def _without_later_runs(docs: DataFrame, row_cols: list[str], id_col: str, text_
     """``row, clean_text, removed`` for each row of ``docs``, with ``row_cols`` in ``row``."""
     kind = type_of(docs, id_col)
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.struct(*row_cols).alias("row"))
-    runs = plain.select("id", "text").mapInArrow(lambda batches: _runs(batches, min_sentences, min_words), f"run long not null, id {kind}, place long not null")
+    runs = plain.select("id", "text").mapInArrow(lambda batches: _runs(batches, min_sentences, min_words), f"run long not null, id {kind}, place long not null, later boolean not null")
     runs = runs.repartition("run")  # Both uses below share this shuffle.
     place = F.struct("id", "place")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select(F.col("run").alias("of"), "first")
-    later = runs.join(first, F.col("run") == F.col("of")).where(~place.eqNullSafe(F.col("first")))
+    groups = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("later").alias("known"))
+    first = groups.where("known or first <> last").select(F.col("run").alias("of"), "first")
+    later = runs.join(first, F.col("run") == F.col("of")).where(F.col("later") | ~place.eqNullSafe(F.col("first")))
     # A document's own places only, so the list is bounded by its length.
     by_document = later.groupBy("id", F.shiftright("place", 31).alias("check")).agg(F.collect_set(F.col("place").bitwiseAND((1 << 31) - 1)).alias("repeated"))
     lists = by_document.select(F.col("id").alias("of_id"), "check", "repeated")
@@ -150,7 +180,9 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null id comes first), and within a document the earliest.  What repeats
     inside one document is removed as well.
 
-    Null texts stay null.  Rows that are equal in id and text count as one
+    Ids are numbers, texts or times.  Null texts stay null, a table without rows
+    gives none, and texts of any length are searched whole.  Store ``docs``
+    before if its rows can come in another order when a task is run again.  Rows that are equal in id and text count as one
     document, so none of them loses text to another.  Other columns are
     ignored.
     """

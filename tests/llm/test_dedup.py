@@ -148,3 +148,46 @@ def test_documents_of_which_nothing_is_left_are_dropped(docs_of):
     text = prose(random.Random(9), 18)
     kept = span_dedup.without_repeats(docs_of([(1, text), (2, text), (3, ""), (4, None)]))
     assert sorted(r["doc_id"] for r in kept.collect() if r["text"] is not None) == [1, 3]
+
+
+def brute_removal(rows):
+    """Each text without the sentences of every run that an earlier document, or the same one, has before."""
+    least, removed = {}, {}
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][0] is not None, rows[i][0] or 0))
+    for i in order:
+        starts, _, runs = span_dedup.sentence_runs(rows[i][1], span_dedup.sentence_bounds(rows[i][1]))
+        for start, run in zip(starts.tolist(), runs.tolist()):
+            if least.setdefault(run, (i, start)) != (i, start):
+                removed.setdefault(i, []).append(start)
+    return {row[0]: span_dedup.without_sentences(row[1], removed.get(i, []))[0] for i, row in enumerate(rows)}
+
+
+def test_removal_equals_brute_force_with_a_very_common_passage(spark, docs_of):
+    rng = random.Random(15)
+    common, rare = prose(rng, 60), [prose(rng, 50) for _ in range(5)]
+    rows = [(None, f"{common} {prose(rng, 20)}")]
+    rows += [(i, f"{prose(rng, 20)} {common if i % 3 else rng.choice(rare)} {prose(rng, 20)}") for i in range(300)]
+    rows += [(300, f"{rare[0]} {rare[0]} {common}"), (301, " ".join(prose(rng, 40) for _ in range(1000)) + common), (302, "")]
+    rng.shuffle(rows)
+    expected = brute_removal(rows)
+    for parts in (1, 7):
+        found = span_dedup.remove_repeated_spans(docs_of(rows).repartition(parts)).collect()
+        assert {r["doc_id"]: r["clean_text"] for r in found} == expected
+    assert span_dedup.remove_repeated_spans(docs_of([])).count() == 0
+
+
+def test_a_very_common_run_is_spread_over_many_keys(docs_of):
+    passage = prose(random.Random(16), 40)
+    docs = docs_of([(i, passage) for i in range(2000)]).coalesce(1).select("doc_id", "text")
+    runs = docs.mapInArrow(lambda batches: span_dedup._runs(batches, 2, 15), "run long, id long, place long, later boolean")
+    assert max(r["count"] for r in runs.groupBy("run").count().collect()) < 10
+
+
+def test_passages_without_spaces_are_removed(docs_of):
+    rng = random.Random(17)
+    chinese = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) + ("。" if i % 17 == 16 else "") for i in range(n))  # random characters, made up
+    passage = chinese(90)
+    docs = docs_of([(1, chinese(50) + passage + chinese(50)), (2, chinese(44) + passage + chinese(70)), (3, chinese(200))])
+    found = {r["doc_id"]: r for r in span_dedup.remove_repeated_spans(docs).collect()}
+    assert not found[1]["removed"] and not found[3]["removed"]
+    assert passage[30:-30] not in found[2]["clean_text"] and len(found[2]["clean_text"]) < 44 + 70 + 50
