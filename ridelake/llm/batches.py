@@ -21,6 +21,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # Workers live on, and so would what Arrow holds in reserve.
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -90,12 +90,14 @@ class WordTokenizer:
         codes: dict[bytes, int] = defaultdict(count().__next__)
         rows = [t.encode("utf-8", "replace").split() for t in texts]
         at = np.fromiter(map(codes.__getitem__, chain.from_iterable(rows)), np.int64)
+        row_ends = np.cumsum([len(r) for r in rows])
+        del rows  # one object per word
         if not len(at):
             return [np.zeros(0, np.uint32) for _ in texts]
         lengths, ids = self._ids_of([w.decode() for w in codes])
         flat = ids[_ranges((np.cumsum(lengths) - lengths)[at], lengths[at])]
         before = np.concatenate([[0], np.cumsum(lengths[at])])
-        return np.split(flat, before[np.cumsum([len(r) for r in rows])[:-1]])
+        return np.split(flat, before[row_ends[:-1]])
 
 
 @lru_cache(maxsize=2)
