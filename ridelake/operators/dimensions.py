@@ -97,11 +97,11 @@ def dim_driver_history(silver: DataFrame) -> DataFrame:
     """Which vehicle type each driver drove from when to when, one row per period.
 
     Of several types at one time the smallest counts.  Changes are found within
-    days first, so that only they, not all events, of a driver come together.
+    hours first, so that only they, not all events, of a driver come together.
     """
     seen = silver.where(F.col("driver_id").isNotNull() & F.col("vehicle_type").isNotNull())
-    changes = seen.groupBy("driver_id", "event_ts").agg(F.min("vehicle_type").alias("vehicle_type")).withColumn("day", utc_day(F.col("event_ts")))
-    for span in (["driver_id", "day"], ["driver_id"]):
+    changes = seen.groupBy("driver_id", "event_ts").agg(F.min("vehicle_type").alias("vehicle_type")).withColumn("hour", F.date_trunc("hour", "event_ts"))
+    for span in (["driver_id", "hour"], ["driver_id"]):
         before = F.lag("vehicle_type").over(Window.partitionBy(*span).orderBy("event_ts"))
         changes = changes.withColumn("before", before).where(~F.col("vehicle_type").eqNullSafe(F.col("before")))
     driver = Window.partitionBy("driver_id").orderBy("event_ts")

@@ -74,30 +74,30 @@ def driver_status_share(silver: DataFrame) -> DataFrame:
 
 
 def session_pings(silver: DataFrame) -> DataFrame:
-    """Location pings reduced to what sessions need: driver, time, on-trip flag and UTC day."""
+    """Location pings reduced to what sessions need: driver, time and on-trip flag."""
     return location_rows(silver).select(
-        "driver_id", "event_ts", F.when(_status_norm() == "on_trip", 1).otherwise(0).alias("on_trip"),
-        utc_day(F.col("event_ts")).alias("day"))
+        "driver_id", "event_ts", F.when(_status_norm() == "on_trip", 1).otherwise(0).alias("on_trip"))
 
 
 def session_pieces(pings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions inside each (driver, UTC day), flagged when they touch the day's first or last ping."""
-    pieces = (pings.groupBy("driver_id", "day", _session_window("event_ts", gap_minutes).alias("s"))
+    """Sessions inside each (driver, hour), flagged when they touch the hour's first or last ping."""
+    hour = F.date_trunc("hour", "event_ts").alias("hour")
+    pieces = (pings.groupBy("driver_id", hour, _session_window("event_ts", gap_minutes).alias("s"))
               .agg(F.count(F.lit(1)).alias("pings"), F.sum("on_trip").alias("on_trip_pings"))
-              .select("driver_id", "day", F.col("s.start").alias("session_start"),
+              .select("driver_id", "hour", F.col("s.start").alias("session_start"),
                       (F.col("s.end") + _one_us()).alias("session_end"), "pings", "on_trip_pings"))
-    in_day = Window.partitionBy("driver_id", "day")
-    return (pieces.withColumn("edge", (F.col("session_start") == F.min("session_start").over(in_day))
-                              | (F.col("session_start") == F.max("session_start").over(in_day))))
+    in_hour = Window.partitionBy("driver_id", "hour")
+    return (pieces.withColumn("edge", (F.col("session_start") == F.min("session_start").over(in_hour))
+                              | (F.col("session_start") == F.max("session_start").over(in_hour))))
 
 
 def chain_pieces(pieces: DataFrame) -> DataFrame:
-    """Whole sessions from per-day pieces: only edge pieces can continue across midnight.
+    """Whole sessions from per-hour pieces: only edge pieces can continue in another hour.
 
     One pass: the chaining window is keyed by (driver, group), where all edge
     pieces of a driver share one group and every inner piece is its own group,
     so inner pieces pass through untouched and only the (at most two per
-    driver-day) edge pieces are ordered together.
+    driver-hour) edge pieces are ordered together.
     """
     group = F.when(F.col("edge"), F.lit(None).cast("timestamp")).otherwise(F.col("session_start"))
     keyed = pieces.withColumn("_group", group)
@@ -121,10 +121,10 @@ def driver_online_sessions(silver: DataFrame, gap_minutes: int = SESSION_GAP_MIN
     Skew-safe in two levels, because one fleet account can hold a large share
     of all pings:
 
-    1. Sessions are first built inside each (driver, UTC day) with Spark's
-       ``session_window``, so a busy driver is spread over all its days.
-    2. Only the first and last piece of each driver-day can continue across
-       midnight.  Those edge pieces (at most two per driver-day) are chained
+    1. Sessions are first built inside each (driver, hour) with Spark's
+       ``session_window``, so a busy driver is spread over all its hours.
+    2. Only the first and last piece of each driver-hour can continue in
+       another.  Those edge pieces (at most two per driver-hour) are chained
        per driver: a piece continues the previous one when it starts before
        the previous piece's end.  Inner pieces are already complete.
 

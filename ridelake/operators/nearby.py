@@ -10,6 +10,8 @@ from ridelake.schemas import LOCATION_EVENT
 
 #: Edge of the cubes that space is cut into, as a multiple of the search radius.
 _CUBE = 4
+#: Time is cut into this many spans per greatest age of a ping.
+_SPANS = 6
 
 
 def _xyz(lat: Column, lng: Column) -> tuple[Column, Column, Column]:
@@ -36,20 +38,20 @@ def nearest_driver_at_request(silver: DataFrame, radius_km: float = 5.0, max_age
 
     A driver is where their latest ping of the last ``max_age_minutes`` says,
     and counts if it says ``online``.  Requests meet pings in cubes of space
-    and spans of time, so only neighbours are compared.  Requests without a
+    and short spans of time; a ping is in each span in which it is current.  Requests without a
     driver in reach have 0 and NULLs; repeated requests stay.
     """
     max_age = max_age_minutes * 60_000_000
     asked = silver.where((F.col("event_type") == "trip_requested") & F.col("pickup_lat").isNotNull() & F.col("pickup_lng").isNotNull())
     asked = asked.select("event_id", "event_ts", "pickup_lat", "pickup_lng")
-    places = asked.distinct().withColumns({"now": F.unix_micros("event_ts"), "span": F.floor(F.unix_micros("event_ts") / max_age)})
+    places = asked.distinct().withColumns({"now": F.unix_micros("event_ts"), "span": F.floor(F.unix_micros("event_ts") / (max_age / _SPANS))})
     edge = radius_km * _CUBE
     for name, axis in zip("xyz", _xyz(F.col("pickup_lat"), F.col("pickup_lng"))):
         places = places.withColumn(name, F.explode(F.sequence(F.floor((axis - radius_km * 1.001) / edge), F.floor((axis + radius_km * 1.001) / edge))))
 
     free = _last_positions(silver, max_age).where(F.lower(F.trim("status")) == "online")
     free = free.withColumns({name: F.floor(axis / edge) for name, axis in zip("xyz", _xyz(F.col("lat"), F.col("lng")))})
-    free = free.select("driver_id", "at", "until", "lat", "lng", "x", "y", "z", F.explode(F.array(F.col("span"), F.col("span") + 1)).alias("span"))
+    free = free.select("driver_id", "at", "until", "lat", "lng", "x", "y", "z", F.explode(F.sequence(*(F.floor(t / (max_age / _SPANS)) for t in (F.col("at"), F.least("until", F.col("at") + max_age))))).alias("span"))
 
     current = F.col("now").between(F.col("at"), F.col("at") + max_age) & (F.col("until").isNull() | (F.col("now") < F.col("until")))
     km = haversine_km(F.col("pickup_lat"), F.col("pickup_lng"), F.col("lat"), F.col("lng"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.timestamps import parse_event_ts, utc_hour
@@ -106,15 +106,16 @@ def duplicate_event_report(bronze: DataFrame) -> DataFrame:
 def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
     """For ids whose copies disagree: each differing column and its number of distinct values.
 
-    Equal rows are merged first, map-side too, so an id that was loaded over
-    and over arrives as one row.  Ids left with several rows are unpivoted, and
-    the distinct values (NULL counted) of each column are counted where the
-    rows already are.  Doubles are compared through their exact text form.
+    An id's copies disagree if the smallest and the largest hash of its rows
+    differ, which map-side partial results decide for an id of any size.  Only
+    the rows of such ids are unpivoted, and the distinct values (NULL counted)
+    of each column counted.  Doubles are compared through their exact text form.
     """
     others = [c for c in BRONZE_NAMES if c != "event_id"]
-    versions = bronze.where(F.col("event_id").isNotNull()).select(*BRONZE_NAMES).distinct()
-    per_id = Window.partitionBy("event_id")
-    long = (versions.withColumn("_versions", F.count(F.lit(1)).over(per_id)).where(F.col("_versions") > 1)
+    version = F.xxhash64(*others, *[F.col(c).isNull() for c in others])  # The hash alone skips NULLs.
+    conflicting = (bronze.where(F.col("event_id").isNotNull()).groupBy("event_id")
+                   .agg(F.min(version).alias("a"), F.max(version).alias("b")).where("a <> b").select("event_id"))
+    long = (bronze.join(conflicting, "event_id", "left_semi")
             .select("event_id", F.explode(F.array(*[
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
                 for c in others])).alias("e"))

@@ -48,7 +48,7 @@ def silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean bronze: parsed UTC event time, region last, rows missing id, type or time dropped."""
-    return silver(spark, base_dir)
+    return materialize(silver(spark, base_dir), "silver-events")
 
 
 def silver_reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,27 +58,27 @@ def silver_reject_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One silver row per event_id, chosen deterministically."""
-    return silver_ops.silver_dedup(silver(spark, base_dir))
+    return materialize(silver_ops.silver_dedup(silver(spark, base_dir)), "silver-dedup")
 
 
 def dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-NULL user_id of any event type, with user_sk = md5(user_id)."""
-    return dims.dim_user(silver(spark, base_dir))
+    return materialize(dims.dim_user(silver(spark, base_dir)), "dim-user")
 
 
 def dim_driver(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-NULL driver_id, including drivers seen only in location updates."""
-    return dims.dim_driver(silver(spark, base_dir))
+    return materialize(dims.dim_driver(silver(spark, base_dir)), "dim-driver")
 
 
 def dim_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-NULL region text, byte for byte (no trimming or case folding)."""
-    return dims.dim_region(silver(spark, base_dir))
+    return materialize(dims.dim_region(silver(spark, base_dir)), "dim-region")
 
 
 def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per observed UTC day (no gap filling) with calendar parts."""
-    return dims.dim_date(silver(spark, base_dir))
+    return materialize(dims.dim_date(silver(spark, base_dir)), "dim-date")
 
 
 def dim_driver_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,27 +89,27 @@ def dim_driver_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """fact_trips_completed without the natural user and driver ids."""
-    return facts.fact_trips(silver(spark, base_dir))
+    return materialize(facts.fact_trips(silver(spark, base_dir)), "fact-trips")
 
 
 def fact_trips_completed(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per completed silver row with four dimension keys and natural ids."""
-    return facts.fact_trips_completed(silver(spark, base_dir))
+    return materialize(facts.fact_trips_completed(silver(spark, base_dir)), "fact-trips-completed")
 
 
 def fact_driver_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed trips per driver, UTC day and region."""
-    return facts.fact_driver_daily_metrics(silver(spark, base_dir))
+    return materialize(facts.fact_driver_daily_metrics(silver(spark, base_dir)), "fact-driver-daily-metrics")
 
 
 def fact_user_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and UTC day over all event types."""
-    return facts.fact_user_daily_metrics(silver(spark, base_dir))
+    return materialize(facts.fact_user_daily_metrics(silver(spark, base_dir)), "fact-user-daily-metrics")
 
 
 def fact_surge_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surge rows per region and UTC event hour: average, maximum and count."""
-    return facts.fact_surge_events(silver(spark, base_dir))
+    return materialize(facts.fact_surge_events(silver(spark, base_dir)), "fact-surge-events")
 
 
 
