@@ -20,7 +20,7 @@ from ridelake.operators import quality as QU
 from ridelake.operators import regions as RG
 from ridelake.operators import reports as RP
 from ridelake.operators import silver as silver_ops
-from ridelake.session import materialize, read_table, spread, use_utc
+from ridelake.session import materialize, read_table, scratch_dir, spread, use_utc
 from ridelake.sources import landing as LA
 from ridelake.sources import topic as TP
 
@@ -333,8 +333,10 @@ def report_region_demand_conformed(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def events_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One JSON object per row holding every column by name, NULLs written as JSON null."""
-    return TP.events_encode(bronze(spark, base_dir))
+    """One JSON object per row holding every column by name, NULLs written as JSON null; published as text files and read from there."""
+    path = scratch_dir(spark, "messages")
+    TP.publish_text(TP.events_encode(bronze(spark, base_dir)), path)
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "message")
 
 
 def landing_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,6 +483,12 @@ def trip_stage_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips_by_id(read_table(spark, base_dir, "trip_events"))
 
 
+def driver_trip_time_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each driver is on trips per UTC day, overlaps counted once, and the most trips at one time."""
+    from ridelake.operators.trip_time import driver_trip_time_daily as trip_time
+    return trip_time(trip_stage_stitching(spark, base_dir))
+
+
 def surge_exposure_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per region and UTC day: completed trips, trips under an announced surge, share and mean multiplier."""
     return AN.surge_exposure_daily(silver(spark, base_dir))
