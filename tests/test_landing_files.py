@@ -202,3 +202,34 @@ def test_bronze_incremental_in_small_batches(spark, scratch):
     got = rows_of(BR.read_bronze(spark, f"{scratch}/bronze"))
     want = rows_of(BR.bronze_rows(LA.bronze_conform(LA.scan_landing(spark, f"{scratch}/root"))))
     assert_same_rows(got, want)
+
+
+def test_many_small_files_are_written_by_tasks_alone(spark, scratch):
+    # Made up for the test: 300 messages over three hours.
+    rows = [(f"line {i}" if i else None, "2025-01-01", f"{i % 3:02d}") for i in range(300)]
+    lines = spark.createDataFrame(rows, "value string, date string, hour string")
+    for _ in range(2):
+        LA.write_by_hour(lines, f"{scratch}/landing", "first", 10)
+    LA.write_by_hour(lines.limit(5), f"{scratch}/landing", "second", 10)
+    want = [(dt.date(2025, 1, 1), int(h), v or "") for v, _, h in rows + rows[:5]]
+    assert_same_rows(rows_of(LA.read_landed(spark, f"{scratch}/landing")), want)
+    assert_same_rows(rows_of(LA.read_landed(spark, f"{scratch}/landing", small=True)), want)
+    # Hadoop would put a checksum file beside each, and start processes for both.
+    files = [f for _, _, names in os.walk(f"{scratch}/landing/date=2025-01-01") for f in names]
+    assert 33 <= len(files) <= 60 and not [f for f in files if f.endswith(".crc")]
+
+
+def test_a_landing_that_stops_half_way_is_completed(spark, scratch, monkeypatch):
+    lines = spark.range(200).selectExpr("string(id) value", "'2025-01-01' date", "lpad(string(id % 4), 2, '0') hour")
+    moved = LA.storage.move_files
+
+    def stop_half_way(spark, pattern, target):
+        moved(spark, pattern.replace("hour=*", "hour=0[12]"), target)
+        raise OSError("lost")
+
+    monkeypatch.setattr(LA.storage, "move_files", stop_half_way)
+    with pytest.raises(OSError):
+        LA.write_by_hour(lines, scratch, "batch", 10)
+    monkeypatch.undo()
+    LA.write_by_hour(lines.repartition(3), scratch, "batch", 10)
+    assert sorted(int(r.line) for r in LA.read_landed(spark, scratch).collect()) == list(range(200))
