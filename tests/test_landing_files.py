@@ -233,3 +233,13 @@ def test_a_landing_that_stops_half_way_is_completed(spark, scratch, monkeypatch)
     monkeypatch.undo()
     LA.write_by_hour(lines.repartition(3), scratch, "batch", 10)
     assert sorted(int(r.line) for r in LA.read_landed(spark, scratch).collect()) == list(range(200))
+
+
+def test_bronze_load_looks_up_many_objects_with_few_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    write_objects(scratch, {f"landing/date=2025-01-01/hour=00/{i}.json": ['{"event_id":"a"}'] for i in range(most + 40)})
+    q = BR.bronze_incremental(spark, scratch, f"{scratch}/bronze", f"{scratch}/ck")
+    assert BR.read_bronze(spark, f"{scratch}/bronze").count() == most + 40
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup(str(q.runId)) for s in seen.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= most
