@@ -243,3 +243,13 @@ def test_bronze_load_looks_up_many_objects_with_few_tasks(spark, scratch):
     seen = spark.sparkContext.statusTracker()
     stages = [seen.getStageInfo(s) for j in seen.getJobIdsForGroup(str(q.runId)) for s in seen.getJobInfo(j).stageIds]
     assert stages and max(s.numTasks for s in stages if s) <= most
+
+
+def test_bronze_load_of_many_objects_writes_few_files(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    write_objects(scratch, {f"landing/date=2025-01-01/hour=00/{i}.json": ['{"event_id":"a"}'] for i in range(100 * cores)})
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    BR.bronze_incremental(spark, scratch, f"{scratch}/bronze", f"{scratch}/ck")
+    assert BR.read_bronze(spark, f"{scratch}/bronze").count() == 100 * cores
+    assert len(glob.glob(f"{scratch}/bronze/*.parquet")) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
