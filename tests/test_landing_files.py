@@ -245,6 +245,21 @@ def test_bronze_load_looks_up_many_objects_with_few_tasks(spark, scratch):
     assert stages and max(s.numTasks for s in stages if s) <= most
 
 
+def test_small_objects_are_read_by_few_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    want = {f"landing/date=2025-01-01/hour=00/{i}.json": [f'{{"event_id":"{i}"}}'] for i in range(most + 40)}
+    write_objects(scratch, want)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    try:
+        got = LA.scan_landing(spark, scratch)
+        assert got.rdd.getNumPartitions() <= most
+        assert CO.waiting_objects(spark, scratch).count() == len(want)
+        assert_same_rows(rows_of(got), [(key, 1, lines[0]) for key, lines in want.items()])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_bronze_load_of_many_objects_writes_few_files(spark, scratch):
     cores = spark.sparkContext.defaultParallelism
     write_objects(scratch, {f"landing/date=2025-01-01/hour=00/{i}.json": ['{"event_id":"a"}'] for i in range(100 * cores)})
