@@ -254,7 +254,8 @@ def test_small_objects_are_read_by_few_tasks(spark, scratch):
     try:
         got = LA.scan_landing(spark, scratch)
         assert got.rdd.getNumPartitions() <= most
-        assert CO.waiting_objects(spark, scratch).count() == len(want)
+        waiting = CO.waiting_objects(spark, scratch)
+        assert waiting.count() == len(want) and waiting.rdd.getNumPartitions() <= most
         assert_same_rows(rows_of(got), [(key, 1, lines[0]) for key, lines in want.items()])
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
